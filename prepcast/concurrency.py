@@ -1,7 +1,9 @@
 """Submitting independent Spark jobs side by side, so that short ones do not leave the cluster idle."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,3 +27,17 @@ def map_concurrently[T, R](
 def run_concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that do not depend on each other and return their results in order."""
     return map_concurrently(spark, lambda step: step(), steps)
+
+
+def shared_property(method: Callable) -> property:
+    """Like ``cached_property``, except that threads which ask at the same time share one computation."""
+    name = method.__name__
+
+    @wraps(method)
+    def get(self):
+        with vars(self).setdefault(f"{name}_lock", threading.Lock()):
+            if name not in vars(self):
+                vars(self)[name] = method(self)
+            return vars(self)[name]
+
+    return property(get)

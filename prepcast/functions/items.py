@@ -24,6 +24,10 @@ def items_from_text(text: Column) -> Column:
     return items_from_array(parse_string_array(text))
 
 
+def distinct_item_count(items: Column | str) -> Column:
+    return F.size(F.array_distinct(items))
+
+
 def word_count(items: Column | str) -> Column:
     """The number of runs without white space over all of an order's names."""
     return F.regexp_count(F.array_join(items, " "), F.lit(WORD_PATTERN))

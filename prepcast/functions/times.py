@@ -24,3 +24,8 @@ def day_name(day_of_week: Column) -> Column:
 
 def is_weekend(day_of_week: Column) -> Column:
     return day_of_week >= DAY_NAMES.index("Saturday")
+
+
+def start_of_hour(time: Column | str) -> Column:
+    """The whole hour of a time. ``date_trunc`` would go by way of the session's time zone."""
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))

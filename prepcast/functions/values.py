@@ -16,6 +16,11 @@ def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def fenced(value: Column) -> Column:
+    """The same value, but a later filter on it is not pushed below it, where it would be computed again."""
+    return F.explode(F.array(value))
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A literal array or map that reaches the JVM in one call; the optimiser folds the parsing away."""
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)

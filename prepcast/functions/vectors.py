@@ -5,33 +5,28 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from prepcast.functions.values import constant, let, record
+from prepcast.functions.values import constant, let
 
 
 def doubles(numbers: Iterable[float]) -> Column:
     return constant([float(number) for number in numbers], "array<double>")
 
 
-def _position(parts: Column, at: Column) -> Column:
-    """Where the ``at``-th stored value belongs; a dense vector has no indices and stores every one."""
-    return F.coalesce(parts["indices"][at], at)
-
-
 def stored_entries(vector: Column | str) -> Column:
     """An array of ``position`` and ``value``; entries that are not listed are 0."""
-    return let(
-        F.unwrap_udt(vector),
-        lambda parts: F.transform(
-            parts["values"], lambda value, at: record(position=_position(parts, at), value=value)
-        ),
-    )
+
+    def entries(parts: Column) -> Column:
+        # A dense vector has no indices and stores every value.
+        positions = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1))
+        return F.arrays_zip(positions.alias("position"), parts["values"].alias("value"))
+
+    return let(F.unwrap_udt(vector), entries)
 
 
-def dot(vector: Column | str, weights: Column) -> Column:
-    """The inner product of a vector with an array of weights."""
+def dot(vector: Column | str, weights: Column, missing: Column) -> Column:
+    """The inner product with an array of weights; a NaN entry takes its value from the array ``missing``."""
 
-    def total(parts: Column) -> Column:
-        products = F.transform(parts["values"], lambda value, at: value * weights[_position(parts, at)])
-        return F.aggregate(products, F.lit(0.0), lambda left, right: left + right)
+    def add(total: Column, entry: Column) -> Column:
+        return total + F.nanvl(entry["value"], missing[entry["position"]]) * weights[entry["position"]]
 
-    return let(F.unwrap_udt(vector), total)
+    return F.aggregate(stored_entries(vector), F.lit(0.0), add)

@@ -152,5 +152,5 @@ def slowdown_by_load(orders: DataFrame) -> DataFrame:
         "mean_seconds": F.sum("seconds") / F.sum("n"),
         "mean_ratio": F.sum(F.col("seconds") / F.col("usual")) / F.sum("n"),
     }
-    compared = Lookup(kitchens, "kitchen_id", "n_cells").attach(cells, salt_by="orders_in_progress")
+    compared = Lookup(kitchens, ["kitchen_id"], "n_cells").attach(cells, salt_by=["orders_in_progress"])
     return compared.groupBy("orders_in_progress").agg(*named(summary))

@@ -1,42 +1,60 @@
 """Joining a per-key table, such as kitchen means, onto rows among which a few keys are very frequent."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from prepcast.concurrency import shared_property
+
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
+_ROW_OVERHEAD_BYTES = 32
+
+
+def ways_to_split(rows: DataFrame, share: Column) -> Column:
+    """Over how many tasks to spread a key that holds this share of the rows, so that none gets more than its due."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.greatest(F.ceil(share * partitions), F.lit(1))
+
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row per text ``key``, and a ``weight`` that says how frequent the key is.
+    """A stored table with one row per key, and a ``weight`` that says how frequent the key is.
 
     Such tables grow with the data, so the table is measured first. A small one is broadcast. A large one
     is joined by a shuffle in which frequent keys are salted in proportion to their weight.
     """
 
     table: DataFrame
-    key: str
+    keys: Sequence[str]
     weight: str
-    bytes_per_row: int = 64
 
-    @cached_property
+    @shared_property
     def _totals(self) -> Row:
-        size = F.octet_length(self.key).cast("long") + self.bytes_per_row
+        size = F.octet_length(F.to_json(F.struct("*"))).cast("long") + _ROW_OVERHEAD_BYTES
         return self.table.agg(F.sum(size).alias("bytes"), F.sum(self.weight).alias("weight")).first()
 
-    def attach(self, rows: DataFrame, salt_by: str = "order_id") -> DataFrame:
-        """Left join the table onto rows that have its key; ``salt_by`` is a column that varies within a key."""
+    def attach(self, rows: DataFrame, salt_by: Sequence[str] = ("order_id",), how: str = "left") -> DataFrame:
+        """Join the table onto rows that have its keys; the columns to ``salt_by`` vary within a key."""
+        keys = list(self.keys)
         if (self._totals.bytes or 0) <= BROADCAST_LIMIT_BYTES:
-            return rows.join(F.broadcast(self.table), self.key, "left")
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        share = F.col(self.weight) / self._totals.weight
-        table = self.table.withColumn("_ways", F.greatest(F.ceil(share * partitions), F.lit(1)))
+            return rows.join(F.broadcast(self.table), keys, how)
+        share = F.try_divide(self.weight, F.lit(self._totals.weight))
+        table = self.table.withColumn("_ways", ways_to_split(rows, share))
         # Fewer keys than there are partitions can each weigh more than one partition's share.
-        hot = F.broadcast(table.where(F.col("_ways") > 1).select(self.key, "_ways"))
-        salt = F.pmod(F.xxhash64(salt_by), F.coalesce("_ways", F.lit(1)))
-        salted = rows.join(hot, self.key, "left").withColumn("_salt", salt).drop("_ways")
+        hot = F.broadcast(table.where(F.col("_ways") > 1).select(*keys, "_ways"))
+        salt = F.pmod(F.xxhash64(*salt_by), F.coalesce("_ways", F.lit(1)))
+        salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_ways")
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))).drop("_ways")
-        return salted.join(copies, [self.key, "_salt"], "left").drop("_salt")
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def unknown_to(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The stored ``rows`` whose key is not in the much larger table ``known``.
+
+    A plain anti join would shuffle all of ``known``. Narrowing it to the keys of ``rows`` first takes only
+    a scan of its key column whenever Spark finds ``rows`` small enough to broadcast.
+    """
+    return rows.join(known.select(key).join(rows.select(key), key, "left_semi"), key, "left_anti")

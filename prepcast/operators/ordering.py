@@ -28,6 +28,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def top_rows(rows: DataFrame, order: Sequence[Column | str], top: int) -> DataFrame:
+    """The first ``top`` rows along ``order``, led by their ``position``. Each task passes on only its own best."""
+    position = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(top).select(position.alias("position"), "*")
+
+
 def into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add a block number that never falls along ``order``.
 

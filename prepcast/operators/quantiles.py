@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prepcast.functions.values import as_column, named
+from prepcast.functions.values import as_column, finite, named
 from prepcast.operators.ordering import BLOCK, into_blocks
 from prepcast.sources.scratch import materialize
 
@@ -80,6 +80,21 @@ class Distribution:
             .drop("_size")
         )
 
+    def summaries(self) -> DataFrame:
+        """Per group, ``n_values``, the mean, the sample standard deviation, the extremes and the quartiles."""
+        # Distances from the median keep the sum of squares free of cancellation.
+        distance, weight, n = F.col("value") - F.col("median"), F.col("weight"), F.sum("weight")
+        squares = F.sum(weight * distance * distance) - F.sum(weight * distance) ** 2 / n
+        summary = {
+            "n_values": n,
+            "mean": finite(F.sum(weight * F.col("value")) / n),
+            "std": finite(F.sqrt(F.try_divide(squares, n - 1))),
+            "min": F.min("value"),
+            **{name: F.max(name) for name in QUARTILES},
+            "max": F.max("value"),
+        }
+        return self.rows.join(self.quantiles(QUARTILES), list(self.keys)).groupBy(*self.keys).agg(*named(summary))
+
     def fences(self) -> DataFrame:
         """Per group, the quartiles and the limits beyond which a value is an outlier."""
         reach = FENCE_WIDTH * (F.col("q3") - F.col("q1"))
@@ -102,9 +117,9 @@ class Distribution:
         return self.rows.join(self.fences(), list(self.keys)).groupBy(*self.keys).agg(*named(box))
 
 
-def quantiles_of(rows: DataFrame, value: Column | str, levels: Sequence[float]) -> list[float] | None:
-    """Exact quantiles of one column over all rows; None if it has no values."""
+def quantiles_of(rows: DataFrame, value: Column | str, levels: Sequence[float]) -> list[float | None]:
+    """Exact quantiles of one column over all rows; each is None if it has no values."""
     names = {f"level_{place}": level for place, level in enumerate(levels)}
     whole = Distribution.counted(rows.withColumn("_all", F.lit(0)), ["_all"], value)
     found = whole.quantiles(names).select(*names).collect()
-    return list(found[0]) if found else None
+    return list(found[0]) if found else [None] * len(levels)

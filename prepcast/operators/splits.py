@@ -6,7 +6,6 @@ or fold is a comparison on each order's own row and the orders themselves are ne
 
 import math
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,22 +46,17 @@ class Lineup:
         return self.orders.withColumn("split", split)
 
 
-@dataclass(frozen=True)
-class Fold:
-    number: int
-    is_train: Column
-    is_val: Column
-
-
 class Timeline(Lineup):
     """Orders by the time they were placed, those without one last, so that no model learns from the future."""
 
     def __init__(self, orders: DataFrame):
         super().__init__(orders, {"undated": F.isnull(PLACED), PLACED: F.col(PLACED)})
         self.n_train = math.floor(TRAIN_SHARE * self.size)
+        self._val_end = math.floor((TRAIN_SHARE + VAL_SHARE) * self.size)
+        self.split_sizes = dict(zip(SPLITS, (self.n_train, self._val_end - self.n_train, self.size - self._val_end)))
 
     def split(self) -> DataFrame:
-        return self.cut(self.n_train, math.floor((TRAIN_SHARE + VAL_SHARE) * self.size))
+        return self.cut(self.n_train, self._val_end)
 
     def _fold_edges(self, n_folds: int) -> list[int]:
         """Fold i trains up to edge i - 1 and validates from there up to edge i. None if orders are too few."""
@@ -71,14 +65,15 @@ class Timeline(Lineup):
         width = self.n_train // (n_folds + 1)
         return [self.n_train - later * width for later in range(n_folds, -1, -1)] if width else []
 
-    def folds(self, n_folds: int = FOLDS) -> list[Fold]:
-        """Expanding folds over the train split, each validating on equally many orders."""
-        edges = self._fold_edges(n_folds)
+    def in_folds(self, n_folds: int = FOLDS) -> DataFrame:
+        """The train split with the ``fold`` that validates on each order; no rows if the orders are too few.
+
+        A fold trains on all orders with a lower number. The earliest orders only ever train and have 0.
+        """
+        edges = self._fold_edges(n_folds) or [0]
         within = self.up_to(edges)
-        return [
-            Fold(number, within[start], within[end] & ~within[start])
-            for number, (start, end) in enumerate(zip(edges, edges[1:]), start=1)
-        ]
+        fold = F.coalesce(*(F.when(within[edge], number) for number, edge in enumerate(edges)))
+        return self.orders.where(within[edges[-1]]).withColumn("fold", fold)
 
     def fold_members(self, n_folds: int = FOLDS) -> DataFrame:
         """One row per fold and order in it, with the order's ``time_rank`` and ``role``."""

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+type PathLike = str | os.PathLike
 
 
 @dataclass(frozen=True)
@@ -16,6 +20,10 @@ class Folder:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: PathLike) -> Folder:
+        return cls(spark, os.fspath(path))
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -40,15 +48,17 @@ class Folder:
         rows.write.parquet(self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
-    def read_table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def read_table(self, schema: dict | None = None) -> DataFrame:
+        """The table here. Given its schema as JSON values, no file has to be opened to learn it."""
+        reader = self.spark.read.schema(StructType.fromJson(schema)) if schema else self.spark.read
+        return reader.parquet(self.path)
 
     def write_json(self, name: str, content: object) -> None:
         """Write a small new JSON file that appears whole or not at all."""
         system, draft = (self / f".{name}.{uuid.uuid4().hex}").hadoop()
         stream = system.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(json.dumps(content, indent=1, default=str).encode())
         finally:
             stream.close()
         _, target = (self / name).hadoop()
@@ -57,6 +67,8 @@ class Folder:
 
     def read_json(self, name: str) -> dict:
         system, path = (self / name).hadoop()
+        if not system.exists(path):
+            raise FileNotFoundError(f"there is no {name} in {self.path}")
         stream = system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))

@@ -17,6 +17,7 @@ from prepcast.sources.schemas import ORDER_FIELDS
 from prepcast.sources.scratch import materialize
 
 AUDIT_COLUMNS = ("file_id", "file_name", "status", "n_records", "missing_fields")
+AUDIT_SCHEMA = "file_id BIGINT, file_name STRING, status STRING, n_records BIGINT, missing_fields ARRAY<STRING>"
 
 _NAME_HASH_BITS = 20
 _FILES_NAMED_IN_ERROR = 5

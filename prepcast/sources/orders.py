@@ -12,7 +12,7 @@ from prepcast.errors import InputError
 from prepcast.sources.order_files import read_landed_files, unpack_files
 from prepcast.sources.order_json import parse_order, raw_order_columns
 from prepcast.sources.schemas import ARRIVAL, ORDER_FIELDS
-from prepcast.sources.scratch import materialize
+from prepcast.sources.scratch import materialize, materialize_with_id
 
 type OrderSource = DataFrame | str | os.PathLike | Mapping | Sequence[Mapping]
 
@@ -46,10 +46,7 @@ def read_orders(
     require_columns(orders.columns, required)
     if orders.isEmpty():
         raise InputError("the input holds no orders")
-    if ARRIVAL in orders.columns:
-        return orders
-    # Written down at once, so that a retried task cannot number the rows differently.
-    return materialize(orders.withColumn(ARRIVAL, F.monotonically_increasing_id()))
+    return orders if ARRIVAL in orders.columns else materialize_with_id(orders, ARRIVAL)
 
 
 def _read_path(spark: SparkSession, path: str, required: tuple[str, ...], file_format: str | None) -> DataFrame:

@@ -32,7 +32,14 @@ SCORING_FIELDS = tuple(name for name in UNLABELLED_FIELDS if name != COMPLETED)
 # A parsed order has the same fields, with the item list under a plainer name.
 PARSED_FIELDS = tuple("items" if name == RAW_ITEMS else name for name in ORDER_FIELDS)
 
+# What a parsed order says about itself from the moment it is placed.
+PLACING_FIELDS = tuple(name for name in PARSED_FIELDS if name not in ("order_id", COMPLETED, LABEL))
+
 ORDER_FEED_SCHEMA = "message_seq BIGINT, received_at TIMESTAMP_NTZ, payload STRING"
 PREDICTION_LOG_SCHEMA = (
     f"log_seq BIGINT, order_id STRING, model_version STRING, predicted_at TIMESTAMP_NTZ, {PREDICTION} DOUBLE"
 )
+PARSED_SCHEMA = (
+    f"order_id STRING, {PLACED} TIMESTAMP_NTZ, {PLACED_LOCAL} TIMESTAMP_NTZ, {COMPLETED} TIMESTAMP_NTZ, "
+    f"import_source STRING, kitchen_id STRING, items ARRAY<STRING>, subtotal DOUBLE, {LABEL} DOUBLE"
+)

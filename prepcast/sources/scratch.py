@@ -3,8 +3,11 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from prepcast.errors import PrepcastError
 from prepcast.sources.folders import Folder
@@ -46,10 +49,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scratch_folder(rows.sparkSession, "table").write_table(rows)
 
 
+def materialize_with_id(rows: DataFrame, name: str = "id") -> DataFrame:
+    """Also give each row a number of its own. It is written down at once, so no retried task can change it."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+@contextmanager
+def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but removed again on leaving, for jobs that run without end."""
+    folder = scratch_folder(spark, "table")
+    try:
+        yield folder.write_table(rows)
+    finally:
+        _remove(folder)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the folder that this run made for itself. DataFrames that read from it stop working."""
     with _lock:
         own = _own_folders.pop(spark.sparkContext.applicationId, None)
     if own:
-        system, path = Folder(spark, own).hadoop()
-        system.delete(path, True)
+        _remove(Folder(spark, own))
+
+
+def _remove(own: Folder) -> None:
+    system, path = own.hadoop()
+    system.delete(path, True)

@@ -1,8 +1,12 @@
 """Input tables that lie side by side in one folder as ``<name>.parquet``, each a file or a folder."""
 
 import re
+from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +29,15 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of few files out to all cores before costly per-row work; larger scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
+def small_table(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: str) -> DataFrame:
+    """A few rows, such as one per feature, as a table that is read without starting Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def read_parts(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The rows of several Parquet folders, of which there may be none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
