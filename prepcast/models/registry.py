@@ -4,8 +4,6 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from prepcast.concurrency import run_concurrently
@@ -14,6 +12,8 @@ from prepcast.models.model import PrepTimeModel
 from prepcast.sources.folders import Folder
 from prepcast.sources.journal import MANIFEST, Entry, Journal
 
+_INVENTORY = "inventory.json"
+
 
 @dataclass(frozen=True)
 class Registry:
@@ -41,6 +41,7 @@ class Registry:
         run_concurrently(self.folder.spark, lambda: model.save_to(version.folder), *writes)
         for name, report in (reports or {}).items():
             version.folder.write_json(f"{name}.json", report)
+        version.folder.write_json(_INVENTORY, version.folder.inventory())
         version.commit(
             version=version.number,
             model_type=model.model_type,
@@ -87,12 +88,13 @@ class Registry:
 
 
 def _load_version(folder: Folder) -> PrepTimeModel:
-    try:
-        return PrepTimeModel.load_from(folder)
-    except ModelError:
-        raise
-    except (OSError, ValueError, KeyError, PySparkException, Py4JJavaError) as error:
-        raise ModelError(f"the model at {folder.path} is incomplete or damaged") from error
+    """Check the files first: a table that has lost a part would load without complaint, and predict wrongly."""
+    present = folder.inventory()
+    saved = folder.read_json(_INVENTORY) if _INVENTORY in present else {_INVENTORY: None}
+    lost = sorted(name for name, _ in saved.items() - present.items())
+    if lost:
+        raise ModelError(f"the model at {folder.path} is incomplete: {lost[0]} is missing or cut short")
+    return PrepTimeModel.load_from(folder)
 
 
 def load_model(folder: Folder, version: int | None = None) -> PrepTimeModel:

@@ -43,6 +43,18 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def inventory(self) -> dict[str, int]:
+        """The size of each file below this folder, by relative path. Checksums and markers are left out."""
+        system, path = self.hadoop()
+        sizes = {}
+        for status in system.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory():
+                sizes |= {f"{name}/{inner}": size for inner, size in (self / name).inventory().items()}
+            elif not name.startswith((".", "_")):
+                sizes[name] = status.getLen()
+        return sizes
+
     def write_table(self, rows: DataFrame) -> DataFrame:
         """Write rows here as a new Parquet table and return them as read back from it."""
         rows.write.parquet(self.path)
