@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from functools import wraps
 
 from pyspark import inheritable_thread_target
@@ -14,11 +14,16 @@ MAX_THREADS = 8
 def map_concurrently[T, R](
     spark: SparkSession, function: Callable[[T], R], arguments: Iterable[T], threads: int = MAX_THREADS
 ) -> list[R]:
-    """Call ``function`` on every argument, each call in a thread that inherits the caller's job group."""
+    """Call ``function`` on every argument, each call in a thread that inherits the caller's job group.
+
+    The first failure is raised, and calls that have not begun by then are dropped.
+    """
     pool = ThreadPoolExecutor(threads)
     try:
         # Wrapped once per call: each thread needs its own copy of the caller's local properties.
         calls = [pool.submit(inheritable_thread_target(spark)(function), argument) for argument in arguments]
+        for call in as_completed(calls):
+            call.result()
         return [call.result() for call in calls]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from prepcast.config import KEYWORDS
 from prepcast.features.extractor import Extractor
 from prepcast.functions.items import distinct_item_count, word_count
-from prepcast.functions.values import flag, ratio_or_zero
+from prepcast.functions.values import flag, ratio_or_zero, reused
 
 
 @dataclass(frozen=True)
 class Complexity(Extractor):
     """How many items there are, how many differ and how long their names are. All 0 without items."""
 
+    @reused
     def columns(self) -> dict[str, Column]:
         count, distinct = F.size("items"), distinct_item_count("items")
         length = F.length(F.array_join("items", "")).cast("long")
@@ -36,8 +37,10 @@ class Keywords(Extractor):
     keywords: Sequence[str] = KEYWORDS
 
     def columns(self) -> dict[str, Column]:
+        lowered = F.transform("items", F.lower)
+
         def items_with(keyword: str) -> Column:
-            return F.size(F.filter("items", lambda name: F.lower(name).contains(keyword.lower())))
+            return F.size(F.filter(lowered, lambda name: name.contains(keyword.lower())))
 
         counts = {keyword: items_with(keyword) for keyword in self.keywords}
         return {

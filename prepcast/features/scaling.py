@@ -4,16 +4,17 @@ Orders keep their raw vector, which is sparse and has NaN for a missing value. C
 so the standardised form is computed where it is needed and is not shuffled.
 """
 
+import math
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from prepcast.functions.values import named
-from prepcast.functions.vectors import doubles, stored_entries
+from prepcast.functions.vectors import doubles, stored_positions, stored_values
 
 RAW = "raw_features"
 
@@ -21,6 +22,22 @@ RAW = "raw_features"
 NOISE = 1e-9
 
 
+def _with_zeros(stored: Row, n_rows: int) -> tuple[int, float, float]:
+    """A feature's count, mean and scale, from those of its stored values."""
+    n_present = n_rows - stored.n_missing
+    if not stored.n:
+        return n_present, 0.0, 1.0
+    mean, variance = (stored.lowest, 0.0) if stored.lowest == stored.highest else (stored.mean, stored.variance)
+    share = stored.n / n_present
+    return n_present, share * mean, math.sqrt(share * variance + share * (1 - share) * mean * mean) or 1.0
+
+
+def standardise(raw: np.ndarray, means: list[float], scales: list[float]) -> np.ndarray:
+    """(value - mean) / scale for raw vectors inside a task; 0 where the value is missing."""
+    scaled = (raw - means) / scales
+    return np.where(np.abs(scaled) > NOISE, scaled, 0.0)
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Per feature: how many of ``n_rows`` have a value, their mean and their population standard deviation.
@@ -36,37 +53,39 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, width: int) -> Self:
         """Aggregate the stored entries only; the zeros that sparse vectors leave out are added by their number."""
-        n_rows = rows.count()
         value = F.when(~F.isnan("value"), F.col("value"))
         of_stored = {
-            "n": n_rows - F.count_if(F.isnan("value")),
-            "n_stored": F.count(value),
+            "n_first": F.count_if(F.coalesce("at", F.lit(0)) == 0),
+            "n_missing": F.count_if(F.isnan("value")),
+            "n": F.count(value),
             "mean": F.avg(value),
             "variance": F.var_pop(value),
             "lowest": F.min(value),
             "highest": F.max(value),
         }
-        stored = rows.select(F.inline(stored_entries(RAW))).groupBy("position").agg(*named(of_stored))
-
-        share, all_equal = F.try_divide("n_stored", "n"), F.col("lowest") == F.col("highest")
-        mean = F.when(all_equal, F.col("lowest")).otherwise(F.col("mean"))
-        variance = share * F.when(all_equal, 0.0).otherwise(F.col("variance")) + share * (1 - share) * mean * mean
-        n_present, means, scales = [n_rows] * width, [0.0] * width, [1.0] * width
-        for position, n, centre, spread in stored.select("position", "n", share * mean, F.sqrt(variance)).collect():
-            n_present[position], means[position], scales[position] = n, centre or 0.0, spread or 1.0
-        return cls(n_rows, n_present, means, scales)
+        found = (
+            rows.select(stored_positions(RAW).alias("positions"), stored_values(RAW).alias("values"))
+            .select("positions", F.posexplode_outer("values").alias("at", "value"))
+            .groupBy(F.col("positions")[F.col("at")].alias("position"))
+            .agg(*named(of_stored))
+            .collect()
+        )
+        n_rows, stored = sum(row.n_first for row in found), {row.position: row for row in found}
+        features = [_with_zeros(stored[at], n_rows) if at in stored else (n_rows, 0.0, 1.0) for at in range(width)]
+        return cls(n_rows, *map(list, zip(*features)))
 
     @property
     def width(self) -> int:
         return len(self.means)
 
     def standardised(self) -> Column:
-        """The raw vector as an array of (value - mean) / scale, in which a missing value is 0."""
+        """The raw vector as a dense array; the same values as ``standardise`` gives."""
         means, scales = doubles(self.means), doubles(self.scales)
-        scaled = F.transform(vector_to_array(F.col(RAW)), lambda value, at: (value - means[at]) / scales[at])
-        return F.transform(scaled, lambda value: F.when(F.isnan(value) | (F.abs(value) <= NOISE), 0.0).otherwise(value))
+        of_zero = doubles(standardise(np.zeros(self.width), self.means, self.scales))
+
+        def entry(value: Column, at: Column) -> Column:
+            scaled = (value - means[at]) / scales[at]
+            counts = ~F.isnan(value) & (F.abs(scaled) > NOISE)
+            return F.when(value == 0.0, of_zero[at]).when(counts, scaled).otherwise(0.0)
 
-    def standardise(self, raw: np.ndarray) -> np.ndarray:
-        """The same as ``standardised``, for a batch of raw vectors inside a task."""
-        scaled = (raw - self.means) / self.scales
-        return np.where(np.abs(scaled) > NOISE, scaled, 0.0)
+        return F.transform(vector_to_array(F.col(RAW)), entry)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from prepcast.config import DINNER_HOURS, LUNCH_HOURS, RUSH_HOURS
 from prepcast.features.extractor import Extractor
 from prepcast.functions.times import is_weekend
-from prepcast.functions.values import flag
+from prepcast.functions.values import flag, reused
 from prepcast.sources.schemas import PLACED_LOCAL
 
 
@@ -33,5 +33,6 @@ class TimeOfOrder(Extractor):
 
     column: str = PLACED_LOCAL
 
+    @reused
     def columns(self) -> dict[str, Column]:
         return {f"{self.column}_{name}": feature for name, feature in time_features(self.column).items()}

@@ -14,7 +14,7 @@ from prepcast.config import MAX_TERM_SHARE, MAX_TERMS, MIN_TERM_ORDERS
 from prepcast.features.extractor import Extractor
 from prepcast.functions.items import item_terms
 from prepcast.functions.values import constant
-from prepcast.functions.vectors import stored_entries
+from prepcast.functions.vectors import stored_positions, stored_values
 from prepcast.sources.tables import small_table
 
 VOCABULARY_SCHEMA = "term STRING, position INT, feature STRING, term_count BIGINT, doc_count BIGINT, idf DOUBLE"
@@ -94,14 +94,10 @@ class ItemTerms(Extractor):
         """One row per order and vocabulary term in it, with its ``term_count`` and ``weight``."""
         if not self.names():
             return small_table(orders.sparkSession, [], "order_id STRING, term STRING, term_count INT, weight DOUBLE")
-        entries = F.arrays_zip(stored_entries("_counts").alias("count"), stored_entries("_weights").alias("weight"))
+        entries = F.arrays_zip(stored_positions("_counts"), stored_values("_counts"), stored_values("_weights"))
+        term = constant(self._listed("term"), "array<string>")[F.col("position")]
         return (
             self.prepare(orders)
-            .select("order_id", F.inline(entries))
-            .select(
-                "order_id",
-                constant(self._listed("term"), "array<string>")[F.col("count.position")].alias("term"),
-                F.col("count.value").cast("int").alias("term_count"),
-                F.col("weight.value").alias("weight"),
-            )
+            .select("order_id", F.inline(entries).alias("position", "count", "weight"))
+            .select("order_id", term.alias("term"), F.col("count").cast("int").alias("term_count"), "weight")
         )

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from prepcast.functions.strict_json import parse_string_array
-from prepcast.functions.values import let, record
+from prepcast.functions.values import record, reused
 
 # The name that a null element of an item list reads as.
 NULL_ITEM = "None"
@@ -12,6 +12,9 @@ NULL_ITEM = "None"
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 WORD_PATTERN = r"\P{IsWhite_Space}+"
 
+# Captures two tokens but moves on by only one.
+_PAIR_PATTERN = r"\G(?=([^ ]++ [^ ]++))[^ ]++ "
+
 
 def items_from_array(names: Column) -> Column:
     """An item list that is never null and holds no nulls."""
@@ -43,14 +46,11 @@ def item_tokens(items: Column | str) -> Column:
     return F.regexp_extract_all(item_text(items), F.lit(TOKEN_PATTERN), 0)
 
 
-def item_terms(items: Column | str) -> Column:
+@reused
+def item_terms(items: str) -> Column:
     """An order's tokens, followed by each two neighbouring tokens, also across items."""
-
-    def with_pairs(tokens: Column) -> Column:
-        seconds = F.slice(tokens, 2, F.size(tokens))
-        return F.concat(tokens, F.transform(seconds, lambda second, at: F.concat_ws(" ", tokens[at], second)))
-
-    return let(item_tokens(items), with_pairs)
+    tokens = item_tokens(items)
+    return F.concat(tokens, F.regexp_extract_all(F.array_join(tokens, " "), F.lit(_PAIR_PATTERN), 1))
 
 
 def modal_item(items: Column | str) -> Column:

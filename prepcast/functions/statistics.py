@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from prepcast.functions.values import as_column, constant
+from prepcast.functions.values import as_column, constant, finite
 
 _QUADRATURE_POINTS = 64
 
@@ -21,7 +21,7 @@ def correlation(first: Column | str, second: Column | str) -> Column:
     x, y = as_column(first), as_column(second)
     defined = varies(F.when(y.isNotNull(), x)) & varies(F.when(x.isNotNull(), y))
     spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
-    return F.when(defined, F.try_divide(F.regr_sxy(y, x), spread))
+    return F.when(defined, finite(F.try_divide(F.regr_sxy(y, x), spread)))
 
 
 def two_sided_p_value(t: Column, degrees_of_freedom: Column) -> Column:

@@ -2,11 +2,19 @@
 
 import json
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def reused[Builder: Callable](build: Builder) -> Builder:
+    """Build an expression once per Spark application and arguments, as each piece of it is a call into the JVM."""
+    cached = lru_cache(lambda application, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))
+
+
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 

@@ -1,32 +1,36 @@
-"""Expressions over Spark ML vectors that touch only their stored entries."""
+"""Expressions over Spark ML vectors that touch only their stored entries. Entries that are not stored are 0."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from prepcast.functions.values import constant, let
+from prepcast.functions.values import constant, reused
 
 
 def doubles(numbers: Iterable[float]) -> Column:
     return constant([float(number) for number in numbers], "array<double>")
 
 
-def stored_entries(vector: Column | str) -> Column:
-    """An array of ``position`` and ``value``; entries that are not listed are 0."""
+def array_total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
-    def entries(parts: Column) -> Column:
-        # A dense vector has no indices and stores every value.
-        positions = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1))
-        return F.arrays_zip(positions.alias("position"), parts["values"].alias("value"))
 
-    return let(F.unwrap_udt(vector), entries)
+@reused
+def stored_values(vector: str) -> Column:
+    return F.unwrap_udt(vector)["values"]
 
 
-def dot(vector: Column | str, weights: Column, missing: Column) -> Column:
+@reused
+def stored_positions(vector: str) -> Column:
+    """Where the stored values belong. A dense vector has no indices and stores every value."""
+    return F.coalesce(F.unwrap_udt(vector)["indices"], F.sequence(F.lit(0), F.size(stored_values(vector)) - 1))
+
+
+def dot(vector: str, weights: Column, missing: Column) -> Column:
     """The inner product with an array of weights; a NaN entry takes its value from the array ``missing``."""
 
-    def add(total: Column, entry: Column) -> Column:
-        return total + F.nanvl(entry["value"], missing[entry["position"]]) * weights[entry["position"]]
+    def product(position: Column, value: Column) -> Column:
+        return F.nanvl(value, missing[position]) * weights[position]
 
-    return F.aggregate(stored_entries(vector), F.lit(0.0), add)
+    return array_total(F.zip_with(stored_positions(vector), stored_values(vector), product))

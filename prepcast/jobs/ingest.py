@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,9 +68,24 @@ class OrderHistory:
             entry = journal.begin()
             entry.commit(n_inserted=(entry.folder / "orders").write_table(orders).count())
 
-    def merge(self, files: DataFrame, strict: bool = False) -> dict:
-        """One run: insert the unknown orders of those files that are not done yet, and report on it."""
-        unpacked = unpack_files(files.join(self.files(), ["file_id", "file_name"], "left_anti"), strict=strict)
+    def _pending(self, files: DataFrame) -> DataFrame:
+        return files.join(self.files(), ["file_id", "file_name"], "left_anti")
+
+    def merge(self, files: DataFrame, n_runs: int = 1, strict: bool = False) -> list[dict]:
+        """Insert the unknown orders of the files that are not done yet, and report on each run.
+
+        A backlog can be taken in ``n_runs`` of about equal size, oldest first, so that a stop costs only one
+        of them. Each run reads just its own range of file ids.
+        """
+        shares = [run / n_runs for run in range(1, n_runs)]
+        inner = F.percentile_approx("file_id", shares) if shares else F.array()
+        first, cuts, last = self._pending(files).agg(F.min("file_id"), inner, F.max("file_id")).first()
+        edges = [] if first is None else sorted({first - 1, *cuts, last})
+        ranges = (F.col("file_id").between(done + 1, end) for done, end in pairwise(edges))
+        return [self._run(self._pending(files.where(in_range)), strict) for in_range in ranges]
+
+    def _run(self, files: DataFrame, strict: bool) -> dict:
+        unpacked = unpack_files(files, strict=strict)
         first = first_per_key(unpacked.records.where(has_keys()), ["order_id"], ["file_id", "file_name", "record_no"])
         new = parse_orders(unknown_to(first, self.orders(), "order_id")).select(*PARSED_FIELDS, "file_id")
         is_usable = F.col("status") == "ok"
@@ -85,9 +101,3 @@ class OrderHistory:
         entry.commit(**report)
         log.info("merged order files: %s", report)
         return report
-
-    def catch_up(self, files: DataFrame, n_runs: int) -> list[dict]:
-        """Merge a backlog in up to ``n_runs`` runs of about equal size, oldest first, so a stop costs one at most."""
-        shares = [(run + 1) / n_runs for run in range(n_runs)]
-        last_ids = files.agg(F.percentile_approx("file_id", shares)).first()[0] or []
-        return [self.merge(files.where(F.col("file_id") <= last)) for last in sorted(set(last_ids))]

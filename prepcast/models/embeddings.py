@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from prepcast.config import SEED
 from prepcast.errors import InputError
-from prepcast.functions.vectors import doubles
+from prepcast.functions.vectors import array_total, doubles
 from prepcast.operators.baskets import distinct_baskets, orders_per_item
 from prepcast.operators.lookups import Lookup
 from prepcast.operators.ordering import top_rows
@@ -23,7 +23,7 @@ STEPS = 3
 
 
 def _unit_vectors(items: DataFrame) -> DataFrame:
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+    length = F.sqrt(array_total(F.transform("vector", lambda value: value * value)))
     unit = F.transform("vector", lambda value: value / F.col("length"))
     return materialize(items.withColumn("length", length).select("item", "n_orders", unit.alias("vector")))
 
@@ -59,6 +59,5 @@ def similar_items(vectors: DataFrame, item: str, top: int = 10) -> DataFrame:
     if own is None:
         raise InputError(f"there is no vector for {item!r}")
     products = F.zip_with("vector", doubles(own.vector), lambda left, right: left * right)
-    similarity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    others = vectors.where(F.col("item") != item).select("item", similarity.alias("similarity"))
+    others = vectors.where(F.col("item") != item).select("item", array_total(products).alias("similarity"))
     return top_rows(others, [F.desc("similarity"), "item"], top)

@@ -23,7 +23,8 @@ def explain_predictions(model: PrepTimeModel, orders: DataFrame) -> DataFrame:
         effect = doubles(model.regressor.importances())[position].alias("importance")
     return (
         model.predict_vectors(features.with_raw_vector(orders), "raw_prediction")
-        .select("order_id", "raw_prediction", F.posexplode(features.scaler.standardised()).alias("position", "value"))
+        .withColumn("values", features.scaler.standardised())
+        .select("order_id", "raw_prediction", F.posexplode_outer("values").alias("position", "value"))
         .select(
             "order_id",
             position,

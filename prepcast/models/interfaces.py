@@ -33,6 +33,11 @@ class Learner(ABC):
     model_type: ClassVar[str]
     grid: ClassVar[Mapping[str, Sequence]]
 
+    @property
+    def passes(self) -> int:
+        """Roughly how often a fit goes over the training rows."""
+        return 1
+
     @abstractmethod
     def fit(self, examples: Examples, cores: int | None = None) -> Regressor:
         """Learn from the training rows. ``cores`` is this fit's part of the cluster, if others run beside it."""

@@ -12,14 +12,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepcast.features.scaling import NOISE, RAW, Scaler
-from prepcast.functions.vectors import stored_entries
+from prepcast.features.scaling import RAW, Scaler, standardise
+from prepcast.functions.values import named
+from prepcast.functions.vectors import stored_positions, stored_values
 from prepcast.sources.schemas import LABEL
 
 
 def moment_inputs(weight: Column | float = 1.0) -> list[Column]:
     """The columns that ``sum_products`` reads."""
-    return [stored_entries(RAW).alias("entries"), F.col(LABEL), F.lit(weight).cast("double").alias("weight")]
+    entries = {"positions": stored_positions(RAW), "values": stored_values(RAW)}
+    return named({**entries, "label": F.col(LABEL), "weight": F.lit(weight).cast("double")})
 
 
 def sum_products(batches: Iterable[pa.RecordBatch], means: list[float], scales: list[float]) -> np.ndarray:
@@ -27,10 +29,8 @@ def sum_products(batches: Iterable[pa.RecordBatch], means: list[float], scales:
     total = np.zeros((len(means) + 2, len(means) + 2))
     for batch in batches:
         raw = np.zeros((len(batch), len(means)))
-        positions, values = batch["entries"].flatten().flatten()
-        raw[batch["entries"].value_parent_indices(), positions] = values
-        scaled = (raw - means) / scales
-        z = np.column_stack([np.ones(len(batch)), np.where(np.abs(scaled) > NOISE, scaled, 0.0), batch[LABEL]])
+        raw[batch["positions"].value_parent_indices(), batch["positions"].flatten()] = batch["values"].flatten()
+        z = np.column_stack([np.ones(len(batch)), standardise(raw, means, scales), batch["label"]])
         total += (z.T * batch["weight"].to_numpy()) @ z
     return total
 

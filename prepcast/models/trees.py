@@ -19,6 +19,7 @@ from prepcast.models.examples import Examples
 from prepcast.models.interfaces import Learner, Regressor
 from prepcast.sources.folders import Folder
 from prepcast.sources.schemas import LABEL
+from prepcast.sources.scratch import checkpoint
 
 TREE_FEATURES = "_tree_features"
 
@@ -51,12 +52,13 @@ def tree_values(features: FittedFeatures) -> Column:
 def tree_input(rows: DataFrame, features: FittedFeatures, cores: int | None) -> DataFrame:
     """Rows laid out for growing trees.
 
-    Spark ML pairs rows with their residuals and random draws by position. Hashing and sorting by id
-    makes a partition that is rebuilt after the loss of an executor identical to the one that was lost.
+    Spark ML pairs rows with their residuals and random draws by position, so hashing and sorting by id
+    makes a fit repeatable. The checkpoint keeps that order through the loss of an executor, and spares
+    each of the thousands of small jobs of a fit from shipping the plan behind the rows.
     """
     n_rows, cores = features.scaler.n_rows, cores or rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(min(cores, n_rows // _MIN_PARTITION_ROWS), math.ceil(n_rows / _MAX_PARTITION_ROWS))
-    return (
+    return checkpoint(
         rows.repartition(partitions, "order_id")
         .sortWithinPartitions("order_id")
         .select("split", LABEL, array_to_vector(tree_values(features)).alias(TREE_FEATURES))
@@ -108,6 +110,10 @@ class Forest(Learner):
     min_leaf_orders: int = 2
     seed: int = SEED
 
+    @property
+    def passes(self) -> int:
+        return self.n_trees * self.max_depth
+
     def fit(self, examples: Examples, cores: int | None = None) -> TreeEnsemble:
         """Grow the trees in several groves side by side, each on all rows.
 
@@ -162,6 +168,10 @@ class Boosted(Learner):
     def depth(self) -> int:
         return self.max_depth
 
+    @property
+    def passes(self) -> int:
+        return self.n_trees * self.depth
+
     def estimator(self) -> GBTRegressor:
         return GBTRegressor(
             featuresCol=TREE_FEATURES,

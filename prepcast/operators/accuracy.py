@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prepcast.config import TARGET_MAE_SECONDS
 from prepcast.functions.statistics import varies
-from prepcast.functions.values import finite, named, percent
+from prepcast.functions.values import finite, named, percent, reused
 from prepcast.operators.predictions import quotes
 from prepcast.operators.quantiles import Distribution
 from prepcast.sources.schemas import LABEL, PLACED_LOCAL, PREDICTION
@@ -34,11 +34,13 @@ WORST_PER_KITCHEN = 5
 _ERROR_QUANTILES = {"median_ae": 0.5, "percentile_95_ae": 0.95}
 
 
+@reused
 def residual() -> Column:
     """Positive where an order took longer than predicted."""
     return F.col("actual") - F.col("predicted")
 
 
+@reused
 def error() -> Column:
     return F.abs(residual())
 
@@ -47,7 +49,8 @@ def _share(condition: Column) -> Column:
     return percent(F.count_if(condition), F.count("*"))
 
 
-def mean_metrics(*names: str) -> list[Column]:
+@reused
+def mean_metrics(*names: str) -> tuple[Column, ...]:
     """Aggregates for those of the metrics that need no sorting; all of them if none is named."""
     squared = F.avg(residual() * residual())
     r2 = F.when(varies("actual"), 1 - F.try_divide(squared, F.var_pop("actual"))).otherwise(
@@ -63,7 +66,7 @@ def mean_metrics(*names: str) -> list[Column]:
         "over_prediction_pct": _share(residual() < 0),
         "under_prediction_pct": _share(residual() > 0),
     }
-    return [finite(metrics[name]).alias(name) for name in names or metrics]
+    return tuple(finite(metrics[name]).alias(name) for name in names or metrics)
 
 
 def accuracy_by(

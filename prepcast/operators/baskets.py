@@ -69,6 +69,21 @@ def _order_count(baskets: DataFrame) -> int:
     return baskets.agg(F.sum("n")).first()[0] or 0
 
 
+def _tiles(baskets: DataFrame) -> DataFrame:
+    """Short lists ``left`` and ``right`` that between them hold each pair of each basket, with their ``n`` orders."""
+    is_small = F.size("basket") <= _TILE
+    small = baskets.where(is_small).select(F.col("basket").alias("left"), F.col("basket").alias("right"), "n")
+    starts = F.sequence(F.lit(1), F.size("basket"), F.lit(_TILE))
+    return small.union(
+        baskets.where(~is_small)
+        .select("n", F.transform(starts, lambda start: F.slice("basket", start, _TILE)).alias("strips"))
+        .select("n", "strips", F.posexplode_outer("strips").alias("at", "left"))
+        .select("n", "left", F.explode(_after("strips", F.col("at") - 1)).alias("right"))
+        .groupBy("left", "right")
+        .agg(F.sum("n"))
+    )
+
+
 def count_pairs(orders: DataFrame) -> DataFrame:
     """Every two items that share an order: in how many, and by what factor (``lift``) more than by chance.
 
@@ -76,16 +91,9 @@ def count_pairs(orders: DataFrame) -> DataFrame:
     unfolded, so that the pairs of a catering order are shared among many tasks.
     """
     baskets = distinct_baskets(orders)
-    starts = F.sequence(F.lit(1), F.size("basket"), F.lit(_TILE))
-    tiles = (
-        baskets.where(F.size("basket") > 1)
-        .select("n", F.transform(starts, lambda start: F.slice("basket", start, _TILE)).alias("strips"))
-        .select("n", "strips", F.posexplode_outer("strips").alias("at", "left"))
-        .select("n", "left", F.explode(_after("strips", F.col("at") - 1)).alias("right"))
-        .repartition("left", "right")
-    )
     pairs = (
-        tiles.select("n", F.explode("left").alias("item_a"), "right")
+        _tiles(baskets)
+        .select("n", F.explode("left").alias("item_a"), "right")
         .select("n", "item_a", F.explode("right").alias("item_b"))
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from prepcast.config import MAX_PREP_SECONDS, MIN_PREP_SECONDS
 from prepcast.functions.items import items_from_array, items_from_text
 from prepcast.functions.times import parse_time
-from prepcast.functions.values import finite
+from prepcast.functions.values import finite, reused
 from prepcast.operators.ordering import first_per_key
 from prepcast.sources.orders import require_columns
 from prepcast.sources.schemas import (
@@ -22,6 +22,7 @@ from prepcast.sources.schemas import (
 )
 
 
+@reused
 def has_keys() -> Column:
     """Whether a row says which order and which kitchen it is about. An empty text is an id."""
     return F.col("order_id").isNotNull() & F.col("kitchen_id").isNotNull()
@@ -36,28 +37,28 @@ def completed_before_placed() -> Column:
     return F.coalesce(F.col(COMPLETED) < F.col(PLACED), F.lit(False))
 
 
+@reused
 def has_usable_label() -> Column:
     """Whether a parsed order may be learnt from."""
     return label_in_range() & ~completed_before_placed()
 
 
+@reused
+def _typed(name: str, data_type: str) -> Column:
+    column = F.col(name)
+    if name in TIME_FIELDS:
+        return column.cast("timestamp_ntz") if data_type.startswith("timestamp") else parse_time(column.cast("string"))
+    if name == RAW_ITEMS:
+        return items_from_array(column) if data_type.startswith("array") else items_from_text(column.cast("string"))
+    return finite(column) if name in NUMBER_FIELDS else column.cast("string")
+
+
 def parse_orders(raw: DataFrame) -> DataFrame:
     """Give the order fields that are present their types; what cannot be read becomes null, or no items.
 
     Times may be text or timestamps, and items JSON text or an array. Other columns pass through.
     """
-
-    def typed(name: str, data_type: str) -> Column:
-        column = F.col(name)
-        if name in TIME_FIELDS:
-            is_time = data_type.startswith("timestamp")
-            return column.cast("timestamp_ntz") if is_time else parse_time(column.cast("string"))
-        if name == RAW_ITEMS:
-            is_array = data_type.startswith("array")
-            return items_from_array(column) if is_array else items_from_text(column.cast("string"))
-        return finite(column) if name in NUMBER_FIELDS else column.cast("string")
-
-    fields = {name: typed(name, data_type) for name, data_type in raw.dtypes if name in ORDER_FIELDS}
+    fields = {name: _typed(name, data_type) for name, data_type in raw.dtypes if name in ORDER_FIELDS}
     return raw.withColumns(fields).withColumnRenamed(RAW_ITEMS, "items")
 
 

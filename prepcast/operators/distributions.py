@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from prepcast.errors import InputError
 from prepcast.functions.items import distinct_item_count
 from prepcast.functions.times import day_name
-from prepcast.functions.values import constant, record
+from prepcast.functions.values import constant, named, record
 from prepcast.operators.lookups import Lookup
-from prepcast.operators.quantiles import QUARTILES, Distribution, quantiles_of
+from prepcast.operators.quantiles import QUARTILES, Distribution, fences, quantiles_of
 from prepcast.sources.schemas import LABEL, PLACED_LOCAL
 from prepcast.sources.scratch import materialize
 from prepcast.sources.tables import small_table
 
 HISTOGRAM_BINS = 50
+CELL_DOLLARS = 5.0
 MAX_BOX_PLOT_ITEMS = 10
 SUBTOTAL_BINS = ["Low", "Medium-Low", "Medium-High", "High"]
 
@@ -76,6 +77,12 @@ def histograms(orders: DataFrame, column: str, bins: int = HISTOGRAM_BINS, linea
     )
 
 
+def subtotal_cells(orders: DataFrame, dollars: float = CELL_DOLLARS) -> DataFrame:
+    """Orders counted in cells of ``dollars`` by one minute: preparation time against value as a scatter plot."""
+    cell = {"subtotal_from": F.floor(F.col("subtotal") / dollars) * dollars, "prep_minute": F.floor(F.col(LABEL) / 60)}
+    return orders.where(F.isnotnull("subtotal")).groupBy(*named(cell)).agg(F.count("*").alias("n_orders"))
+
+
 def box_plots(orders: DataFrame) -> DataFrame:
     """Box plots of preparation time over all orders, and per weekday, kitchen and source."""
     groups = {
@@ -119,10 +126,10 @@ def box_plots_by_subtotal(orders: DataFrame) -> DataFrame:
 def kitchen_outliers(orders: DataFrame) -> DataFrame:
     """The orders whose preparation time lies strictly outside the fences of their own kitchen."""
     labels = materialize(orders.select("order_id", "kitchen_id", LABEL))
-    fences = Distribution.counted(labels, ["kitchen_id"], LABEL).fences().drop(*QUARTILES)
+    limits = Distribution.counted(labels, ["kitchen_id"], LABEL).quantiles(QUARTILES).withColumns(fences())
     side = F.when(F.col(LABEL) < F.col("lower_fence"), "low").when(F.col(LABEL) > F.col("upper_fence"), "high")
     return (
-        Lookup(materialize(fences), ["kitchen_id"], "n_values")
+        Lookup(materialize(limits), ["kitchen_id"], "n_values")
         .attach(labels)
         .select(*labels.columns, "lower_fence", "upper_fence", side.alias("side"))
         .where(F.isnotnull("side"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from prepcast.concurrency import shared_property
+from prepcast.session import shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
@@ -15,8 +16,7 @@ _ROW_OVERHEAD_BYTES = 32
 
 def ways_to_split(rows: DataFrame, share: Column) -> Column:
     """Over how many tasks to spread a key that holds this share of the rows, so that none gets more than its due."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.greatest(F.ceil(share * partitions), F.lit(1))
+    return F.greatest(F.ceil(share * shuffle_partitions(rows.sparkSession)), F.lit(1))
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from prepcast.functions.values import constant
+from prepcast.session import shuffle_partitions
 from prepcast.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -76,6 +77,8 @@ def running_totals(rows: DataFrame, order: Sequence[str], amounts: Sequence[str]
     totals = {name: F.sum(name).over(so_far) for name in amounts}
     local = materialize(
         into_blocks(rows, order)
+        # Left to itself, the window would hash the block numbers and give some tasks several blocks.
+        .repartitionById(shuffle_partitions(rows.sparkSession), F.col(BLOCK))
         .withColumns({**totals, "_closes": F.lead(BLOCK).over(in_block).isNull()})
         .where(keep | F.col("_closes"))
     )

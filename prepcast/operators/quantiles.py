@@ -5,7 +5,7 @@ in range-partitioned blocks. The block sizes tell which few blocks hold the want
 those are sorted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prepcast.functions.values import as_column, finite, named
+from prepcast.functions.values import as_column, finite, named, record, reused
 from prepcast.operators.ordering import BLOCK, into_blocks
 from prepcast.sources.scratch import materialize
 
@@ -23,6 +23,31 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_WIDTH = 1.5
 
 
+def fences() -> dict[str, Column]:
+    """From the columns of the ``QUARTILES``, the limits beyond which a value is an outlier."""
+    reach = FENCE_WIDTH * (F.col("q3") - F.col("q1"))
+    return {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
+
+
+def _position(level: float) -> Column:
+    """Where a quantile lies among its group's sorted values, counted from 0."""
+    return (F.col("n_values") - 1) * level
+
+
+@reused
+def _block_holds(level: float) -> Column:
+    position, before = _position(level), F.col("_before")
+    return (F.ceil(position) >= before) & (F.floor(position) < before + F.col("_size"))
+
+
+@reused
+def _interpolated(level: float) -> Column:
+    """Aggregate over values that know the ``_first`` position they take."""
+    position = _position(level)
+    lower, upper = (F.max(F.when(F.col("_first") <= side(position), F.col("value"))) for side in (F.floor, F.ceil))
+    return lower + (upper - lower) * (position - F.floor(position))
+
+
 @dataclass(frozen=True)
 class Distribution:
     """Per group, each ``value`` with its ``weight``, in blocks. Rows with a null key or value are left out."""
@@ -49,34 +74,39 @@ class Distribution:
 
     def quantiles(self, levels: Mapping[str, float]) -> DataFrame:
         """Per group, ``n_values`` and one column for each named level."""
-        positions = {name: (F.col("n_values") - 1) * level for name, level in levels.items()}
+        return self._quantiles(levels).drop("_span")
+
+    def _quantiles(self, levels: Mapping[str, float]) -> DataFrame:
         in_block = Window.partitionBy(*self.keys, BLOCK).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
         first_position = F.col("_before") + F.sum("weight").over(in_block) - F.col("weight")
-
-        def value_at(position: Column) -> Column:
-            return F.max(F.when(F.col("_first") <= position, F.col("value")))
-
-        def interpolated(position: Column) -> Column:
-            lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-            return lower + (upper - lower) * (position - F.floor(position))
-
         return (
-            self.rows.join(self._blocks_holding(list(positions.values())), [*self.keys, BLOCK])
+            self._joined(self._blocks_holding(levels.values()))
             .withColumn("_first", first_position)
-            .groupBy(*self.keys, "n_values")
-            .agg(*(interpolated(position).alias(name) for name, position in positions.items()))
+            .groupBy(*self.keys, "n_values", "_span")
+            .agg(*(_interpolated(level).alias(name) for name, level in levels.items()))
         )
 
-    def _blocks_holding(self, positions: list[Column]) -> DataFrame:
-        """The blocks next to the positions, with the group's size and the number of its values before them."""
-        group = Window.partitionBy(*self.keys)
-        size, before = F.col("_size"), F.col("_before")
+    def _joined(self, per_block: DataFrame) -> DataFrame:
+        """Join a row per group and block, which keeps a large group spread out and sorts nothing."""
+        return self.rows.join(per_block.hint("shuffle_hash"), [*self.keys, BLOCK])
+
+    def _with_quartiles(self) -> DataFrame:
+        blocks = F.explode(F.sequence("_span.first", "_span.last"))
+        return self._joined(self._quantiles(QUARTILES).withColumn(BLOCK, blocks))
+
+    def _blocks_holding(self, levels: Iterable[float]) -> DataFrame:
+        """The blocks that hold the quantiles, with their group's size, its span of blocks and its values before."""
+        group, size = Window.partitionBy(*self.keys), F.col("_size")
+        of_group = {
+            "n_values": F.sum(size).over(group),
+            "_span": record(first=F.min(BLOCK).over(group), last=F.max(BLOCK).over(group)),
+            "_before": F.sum(size).over(group.orderBy(BLOCK)) - size,
+        }
         return (
             self.rows.groupBy(*self.keys, BLOCK)
             .agg(F.sum("weight").alias("_size"))
-            .withColumn("_before", F.sum(size).over(group.orderBy(BLOCK)) - size)
-            .withColumn("n_values", F.sum(size).over(group))
-            .where(reduce(or_, ((F.ceil(at) >= before) & (F.floor(at) < before + size) for at in positions)))
+            .withColumns(of_group)
+            .where(reduce(or_, map(_block_holds, levels)))
             .drop("_size")
         )
 
@@ -93,19 +123,12 @@ class Distribution:
             **{name: F.max(name) for name in QUARTILES},
             "max": F.max("value"),
         }
-        return self.rows.join(self.quantiles(QUARTILES), list(self.keys)).groupBy(*self.keys).agg(*named(summary))
-
-    def fences(self) -> DataFrame:
-        """Per group, the quartiles and the limits beyond which a value is an outlier."""
-        reach = FENCE_WIDTH * (F.col("q3") - F.col("q1"))
-        return self.quantiles(QUARTILES).withColumns(
-            {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
-        )
+        return self._with_quartiles().groupBy(*self.keys).agg(*named(summary))
 
     def box_plots(self) -> DataFrame:
         """Per group, the count, mean, quartiles, whiskers and number of outliers."""
         value, weight = F.col("value"), F.col("weight")
-        inside = value.between(F.col("lower_fence"), F.col("upper_fence"))
+        inside = value.between(*fences().values())
         box = {
             "n_orders": F.sum(weight),
             "mean": F.sum(value * weight) / F.sum(weight),
@@ -114,7 +137,7 @@ class Distribution:
             "whisker_high": F.max(F.when(inside, value)),
             "n_outliers": F.sum(F.when(inside, 0).otherwise(weight)),
         }
-        return self.rows.join(self.fences(), list(self.keys)).groupBy(*self.keys).agg(*named(box))
+        return self._with_quartiles().groupBy(*self.keys).agg(*named(box))
 
 
 def quantiles_of(rows: DataFrame, value: Column | str, levels: Sequence[float]) -> list[float | None]:

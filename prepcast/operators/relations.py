@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepcast.functions.statistics import correlation, two_sided_p_value, varies
-from prepcast.functions.values import constant, named, record
+from prepcast.functions.values import named, record
 from prepcast.operators.distributions import order_measures
 from prepcast.sources.schemas import LABEL, PLACED_LOCAL
+from prepcast.sources.tables import small_table
 
 SIGNIFICANCE_LEVEL = 0.05
 
@@ -19,19 +20,17 @@ SMALLEST_P_VALUE = 1e-12
 def correlations(orders: DataFrame) -> DataFrame:
     """Pearson's coefficient for every ordered pair of six measures, each over the orders that have both. One pass."""
     measures = {**order_measures(), "hour": F.hour(PLACED_LOCAL), "day_of_week": F.weekday(PLACED_LOCAL)}
-    computed = list(combinations_with_replacement(sorted(measures), 2))
-    results = [record(n_orders=F.regr_count(a, b), correlation=correlation(a, b)) for a, b in computed]
-    cells = [
-        {"measure_a": a, "measure_b": b, "at": computed.index((min(a, b), max(a, b)))}
-        for a, b in product(measures, repeat=2)
-    ]
-    return (
+    pairs = list(combinations_with_replacement(sorted(measures), 2))
+    values = (record(pair=F.lit(place), x=F.col(a), y=F.col(b)) for place, (a, b) in enumerate(pairs))
+    results = (
         orders.select(*named({name: column.cast("double") for name, column in measures.items()}))
-        .agg(F.array(*results).alias("results"))
-        .select("results", F.inline(constant(cells, "array<struct<measure_a: string, measure_b: string, at: int>>")))
-        .withColumn("result", F.col("results")[F.col("at")])
-        .select("measure_a", "measure_b", "result.*")
+        .select(F.inline(F.array(*values)))
+        .groupBy("pair")
+        .agg(F.regr_count("x", "y").alias("n_orders"), correlation("x", "y").alias("correlation"))
     )
+    cells = [(a, b, pairs.index((min(a, b), max(a, b)))) for a, b in product(measures, repeat=2)]
+    matrix = small_table(orders.sparkSession, cells, "measure_a STRING, measure_b STRING, pair INT")
+    return matrix.join(results, "pair", "left").drop("pair").fillna({"n_orders": 0})
 
 
 def compare_sources(orders: DataFrame, first: str = "web", second: str = "app") -> DataFrame:

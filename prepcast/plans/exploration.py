@@ -36,6 +36,11 @@ def subtotal_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.histograms(clean_history(spark, data_dir), "subtotal")
 
 
+def subtotal_prep_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data for a scatter plot of preparation time against order value, as counts in small cells."""
+    return distributions.subtotal_cells(clean_history(spark, data_dir))
+
+
 def prep_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and mean preparation time by local hour."""
     return summaries.by_hour(clean_history(spark, data_dir))

@@ -105,6 +105,13 @@ PREP_HISTOGRAMS = _histograms("prep_time_seconds", unit=60)
 
 SUBTOTAL_HISTOGRAMS = _histograms("subtotal", unit=1)
 
+SUBTOTAL_PREP_GRID = f"""
+WITH {CLEAN}
+SELECT floor(subtotal / 5) * 5 AS subtotal_from, floor(prep_time_seconds / 60)::BIGINT AS prep_minute,
+       count(*) AS n_orders
+FROM clean WHERE subtotal IS NOT NULL GROUP BY ALL
+"""
+
 PREP_BY_HOUR = f"""
 WITH {_DATED}
 SELECT hour(activated_at_local)::INT AS hour, count(*) AS n_orders, avg(prep_time_seconds) / 60 AS mean_minutes

@@ -32,7 +32,7 @@ def merge_order_files(spark: SparkSession, data_dir: str, n_runs: int = 2) -> Da
     """The stored history after the exports have been merged in, run by run. The first copy of an order wins."""
     history = OrderHistory(scratch_folder(spark, "history"))
     history.start_from(raw_history(spark, data_dir))
-    history.catch_up(landed_files(spark, data_dir), n_runs)
+    history.merge(landed_files(spark, data_dir), n_runs)
     return history.orders()
 
 

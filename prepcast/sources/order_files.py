@@ -24,11 +24,14 @@ _FILES_NAMED_IN_ERROR = 5
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files under a path, one per row. Ids follow the landing time and are the same on every read."""
+    """The files under a path, one per row. Ids follow the landing time and are the same on every read.
+
+    A file is opened only if its body is asked for and its id passes the filters.
+    """
     landed_at, name = F.col("_metadata.file_modification_time"), F.col("_metadata.file_path")
     file_id = F.shiftleft(F.unix_millis(landed_at), _NAME_HASH_BITS) + F.pmod(F.hash(name), 2**_NAME_HASH_BITS)
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        file_id.alias("file_id"), name.alias("file_name"), F.col("value").alias("body")
+    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select(
+        file_id.alias("file_id"), name.alias("file_name"), F.col("content").cast("string").alias("body")
     )
 
 

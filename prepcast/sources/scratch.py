@@ -26,7 +26,6 @@ def _shared_folder(spark: SparkSession) -> str:
             raise PrepcastError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         shared = tempfile.mkdtemp(prefix="prepcast-")
     if context.getCheckpointDir() is None:
-        # Spark ML cuts the lineage of long fits there.
         context.setCheckpointDir(shared)
     return shared
 
@@ -49,6 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scratch_folder(rows.sparkSession, "table").write_table(rows)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage in the shared folder, keeping the partitions and the order of their rows."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize_with_id(rows: DataFrame, name: str = "id") -> DataFrame:
     """Also give each row a number of its own. It is written down at once, so no retried task can change it."""
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))

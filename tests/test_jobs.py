@@ -151,8 +151,8 @@ def test_merging_resumes_after_a_stop_and_skips_files_that_are_done(spark, odd_d
         patch.setattr(Entry, "commit", stop)
         history.merge(files)
     history.start_from(raw_history(spark, odd_dir))
-    history.merge(files)
-    assert set(history.merge(files).values()) == {0}
+    assert len(history.merge(files, n_runs=2)) == 2
+    assert history.merge(files) == []
     assert_same_rows(history.orders(), run_sql(odd_dir, intake_sql.MERGE_ORDER_FILES))
     assert_same_rows(history.files(), run_sql(odd_dir, intake_sql.ORDER_FILE_AUDIT))
     n_records = sum(one["n_inserted"] + one["n_ignored"] for one in history.runs()[1:])
@@ -185,8 +185,8 @@ def test_the_command_line_goes_from_json_files_to_quotes(spark, command, tmp_pat
     assert command("predict", "--orders", source, "--models", models, "--output", quotes)["input"]["n_orders"] == 40
     assert spark.read.json(str(quotes)).count() == 40
     assert "no complete model" in command("predict", "--orders", source, "--models", tmp_path / "nowhere")
-    assert command("ingest", "--files", source, "--history", tmp_path / "history")["n_inserted"] == 40
-    assert command("ingest", "--files", source, "--history", tmp_path / "history")["n_files"] == 0
+    assert command("ingest", "--files", source, "--history", tmp_path / "history")[0]["n_inserted"] == 40
+    assert command("ingest", "--files", source, "--history", tmp_path / "history") == []
     assert command("explore", "--orders", source, "--output", tmp_path / "findings")["busiest_hour"] == 12
 
 

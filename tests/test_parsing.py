@@ -110,7 +110,8 @@ def test_terms_are_words_and_neighbouring_words_across_items(spark):
         '["a", "🔥"]': [],
         "[]": [],
     }
-    assert evaluate(spark, lambda text: item_terms(items_from_text(text)), expected) == expected
+    orders = small_table(spark, zip(expected), "text STRING").withColumn("items", items_from_text(F.col("text")))
+    assert column_by(orders.withColumn("terms", item_terms("items")), "text", "terms") == expected
 
 
 def test_the_modal_item_is_the_lowest_of_the_most_repeated(spark):
