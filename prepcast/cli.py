@@ -100,6 +100,11 @@ def _query(spark: SparkSession, options: Namespace) -> object:
     return {"query": options.name, "columns": result.columns}
 
 
+def _stream(spark: SparkSession, options: Namespace) -> object:
+    """Bring a live job up to date with the files that have arrived since it last ran."""
+    return {"job": options.name, "n_rows": QUERIES[options.name](spark, options.tables, options.output).count()}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="prepcast", description="Analyse kitchen orders and predict their duration.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -142,7 +147,11 @@ def build_parser() -> argparse.ArgumentParser:
     change.add_argument("--promote", type=int, metavar="VERSION", help="put this version in service")
     change.add_argument("--roll-back", action="store_true", help="return to the version that served before")
 
-    query = command("query", _query, tables="the folder of the input tables")
+    tables = {"tables": "the folder of the input tables"}
+    stream = command("stream", _stream, **tables, output="the job's own folder, for its results and its progress")
+    stream.add_argument("name", choices=[name for name in QUERIES if name.startswith("stream_")])
+
+    query = command("query", _query, **tables)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", metavar="PATH", help="a new folder for Parquet; by default a few rows are shown")
     return parser

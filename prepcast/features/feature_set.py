@@ -7,8 +7,8 @@ from typing import Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from prepcast.concurrency import map_concurrently
 from prepcast.errors import ModelError
@@ -45,7 +45,7 @@ def _with_raw_vector(orders: DataFrame, extractors: Sequence[Extractor]) -> Data
     return assembler.transform(rows.select(*orders.columns, *parts.values())).drop(*parts).withMetadata(RAW, {})
 
 
-class FittedFeatures(Model):
+class FittedFeatures(Model, MLWritable, MLReadable):
     """Fitted extractors and their scaling. An order gets the same features alone as in any batch."""
 
     def __init__(self, extractors: Sequence[Extractor], scaler: Scaler):
@@ -84,6 +84,25 @@ class FittedFeatures(Model):
         extractors = [load_extractor(one, folder / f"block-{place}") for place, one in enumerate(saved["extractors"])]
         return cls(extractors, Scaler(**saved["scaler"]))
 
+    def write(self) -> MLWriter:
+        """Lets the features be saved as a stage of a Spark ML ``PipelineModel``."""
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _StageReader()
+
+
+class _StageWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.save_to(Folder(self.sparkSession, path))
+
+
+class _StageReader(MLReader):
+    def load(self, path: str) -> FittedFeatures:
+        return FittedFeatures.load_from(Folder(self.sparkSession, path))
+
 
 class FeatureSet(Estimator):
     """Which features to compute. ``fit`` learns them from parsed training orders."""
@@ -105,7 +124,9 @@ class FeatureSet(Estimator):
         extractors = self._fit_extractors(dataset)
         return _with_scaling(extractors, _with_raw_vector(dataset, extractors))
 
-    def fit_and_store(self, orders: DataFrame, is_train: Column, keep: Sequence[str]) -> tuple[FittedFeatures, DataFrame]:
+    def fit_and_store(
+        self, orders: DataFrame, is_train: Column, keep: Sequence[str]
+    ) -> tuple[FittedFeatures, DataFrame]:
         """Fit on some orders, and store the raw vectors of all beside the columns to ``keep``, computing each once."""
         extractors = self._fit_extractors(orders.where(is_train))
         rows = materialize(_with_raw_vector(orders, extractors).select(*keep, RAW))

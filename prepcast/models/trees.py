@@ -52,15 +52,15 @@ def tree_values(features: FittedFeatures) -> Column:
 def tree_input(rows: DataFrame, features: FittedFeatures, cores: int | None) -> DataFrame:
     """Rows laid out for growing trees.
 
-    Spark ML pairs rows with their residuals and random draws by position, so hashing and sorting by id
-    makes a fit repeatable. The checkpoint keeps that order through the loss of an executor, and spares
-    each of the thousands of small jobs of a fit from shipping the plan behind the rows.
+    Spark ML pairs rows with their residuals and random draws by position, so a fixed order makes a fit
+    repeatable; this one also lets neighbouring rows update the same nodes. The checkpoint keeps the order
+    through the loss of an executor, and spares each of a fit's many jobs from shipping the plan behind it.
     """
     n_rows, cores = features.scaler.n_rows, cores or rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(min(cores, n_rows // _MIN_PARTITION_ROWS), math.ceil(n_rows / _MAX_PARTITION_ROWS))
     return checkpoint(
         rows.repartition(partitions, "order_id")
-        .sortWithinPartitions("order_id")
+        .sortWithinPartitions("kitchen_id", LABEL, "order_id")
         .select("split", LABEL, array_to_vector(tree_values(features)).alias(TREE_FEATURES))
     )
 
@@ -132,6 +132,7 @@ class Forest(Learner):
                 maxDepth=self.max_depth,
                 minInstancesPerNode=self.min_leaf_orders,
                 featureSubsetStrategy="all",
+                cacheNodeIds=True,
                 seed=int(np.random.default_rng([self.seed, trees[0]]).integers(2**31)),
             ).fit(rows)
 

@@ -9,7 +9,8 @@ RAW_FIELDS = FIELDS.replace("items", "obfuscated_item_names")
 
 def time_of(text: str) -> str:
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} > '0001' THEN try_cast({text} AS TIMESTAMP) END"
+    is_well_written = f"regexp_full_match({text}, '{pattern}') AND {text} > '0001'"
+    return f"CASE WHEN {is_well_written} THEN try_cast({text} AS TIMESTAMP) END"
 
 
 def number_of(value: str) -> str:

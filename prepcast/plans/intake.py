@@ -8,7 +8,7 @@ from prepcast.jobs.ingest import OrderHistory, load_files
 from prepcast.jobs.prepare import prepare_data
 from prepcast.jobs.score import check_new_orders
 from prepcast.operators import audits
-from prepcast.operators.cleaning import valid_orders
+from prepcast.operators.cleaning import parse_orders, valid_orders
 from prepcast.operators.ordering import top_rows
 from prepcast.operators.splits import split_at_random
 from prepcast.plans.inputs import clean_history, history_timeline, landed_files, raw_history, raw_new_orders
@@ -74,8 +74,9 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_orders(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """A first look at the data: the clean orders that arrived first."""
-    return top_rows(clean_history(spark, data_dir).select(ARRIVAL, *PARSED_FIELDS), [ARRIVAL], top)
+    """A first look at the data: the clean orders that arrived first. Only their item lists are parsed."""
+    first = F.broadcast(top_rows(clean_history(spark, data_dir).select(ARRIVAL), [ARRIVAL], top))
+    return parse_orders(raw_history(spark, data_dir).join(first, ARRIVAL)).select("position", ARRIVAL, *PARSED_FIELDS)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:

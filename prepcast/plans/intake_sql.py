@@ -18,8 +18,8 @@ from prepcast.plans.inputs_sql import (
 
 _AUDITED = rf"""
 cut AS (
-    SELECT file_id, file_name,
-           CASE {json_kind("body")}
+    SELECT file_id, file_name, {json_kind("body")} AS kind,
+           CASE kind
                WHEN 'OBJECT' THEN [body]
                WHEN 'ARRAY' THEN list_transform(json_extract(body, '$[*]'), lambda part: part::VARCHAR)
                ELSE list_filter(string_split(coalesce(body, ''), chr(10)), lambda l: regexp_matches(l, '[^ \t\r]'))
@@ -34,7 +34,7 @@ keyed AS (
 ),
 audited AS (
     SELECT *, CASE WHEN len(objects) < len(parts) THEN 'malformed'
-                   WHEN len(parts) <= 1 AND len(names) = 0 THEN 'empty'
+                   WHEN len(parts) = 0 OR kind = 'OBJECT' AND len(names) = 0 THEN 'empty'
                    WHEN len(absent) > 0 THEN 'missing_fields' ELSE 'ok' END AS status
     FROM keyed
 )"""

@@ -1,9 +1,14 @@
-"""Queries that run a streaming job until it has caught up with its input, and return what it stored."""
+"""Queries that run a streaming job until it has caught up with its input, and return what it stored.
+
+Given the ``output`` folder of an earlier call, a query goes on from there and reads only the new files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from prepcast.models.examples import Examples
+from prepcast.models.registry import Registry
 from prepcast.plans.inputs import clean_history, new_orders, saved_ridge, split_history
+from prepcast.sources.folders import Folder
 from prepcast.sources.schemas import ORDER_FEED_SCHEMA, PREDICTION, PREDICTION_LOG_SCHEMA
 from prepcast.sources.scratch import scratch_folder
 from prepcast.sources.tables import stream_table
@@ -17,41 +22,46 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "order_feed", ORDER_FEED_SCHEMA)
 
 
-def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def _folder(spark: SparkSession, output: str | None) -> Folder:
+    return Folder(spark, output) if output else scratch_folder(spark, "stream")
+
+
+def stream_order_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One current row per live order, with its outcome once that is known."""
-    return keep_orders_current(_feed(spark, data_dir), scratch_folder(spark, "stream")).wait()
+    return keep_orders_current(_feed(spark, data_dir), _folder(spark, output)).wait()
 
 
-def stream_score_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A quote for each live order from a saved ridge model."""
     model = saved_ridge(spark, data_dir)
-    return score_live_orders(_feed(spark, data_dir), model, scratch_folder(spark, "stream")).wait()
+    return score_live_orders(_feed(spark, data_dir), model, _folder(spark, output)).wait()
 
 
-def stream_accuracy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_accuracy_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each model version's accuracy hour by hour, from the prediction log as it grows."""
     log = stream_table(spark, data_dir, "prediction_log", PREDICTION_LOG_SCHEMA)
-    return monitor_accuracy(log, clean_history(spark, data_dir), scratch_folder(spark, "stream")).wait()
+    return monitor_accuracy(log, clean_history(spark, data_dir), _folder(spark, output)).wait()
 
 
-def stream_kitchen_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kitchen_volume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each kitchen's live orders per hour, in windows that start every quarter of an hour."""
-    return track_volume(_feed(spark, data_dir), scratch_folder(spark, "stream")).wait()
+    return track_volume(_feed(spark, data_dir), _folder(spark, output)).wait()
 
 
-def stream_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each kitchen's queue of live orders that are not finished yet."""
-    return track_queues(_feed(spark, data_dir), scratch_folder(spark, "stream")).wait()
+    return track_queues(_feed(spark, data_dir), _folder(spark, output)).wait()
 
 
-def stream_kitchen_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kitchen_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each kitchen's mean preparation time over its history and its finished live orders."""
-    return track_means(_feed(spark, data_dir), clean_history(spark, data_dir), scratch_folder(spark, "stream")).wait()
+    return track_means(_feed(spark, data_dir), clean_history(spark, data_dir), _folder(spark, output)).wait()
 
 
-def stream_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quotes for the new orders from a ridge model that went on learning from finished live orders."""
-    history, output = split_history(spark, data_dir), scratch_folder(spark, "stream")
-    seed_online_model(Examples.of(history), output)
-    model = keep_learning(_feed(spark, data_dir), history, output).wait()
+    history, models = split_history(spark, data_dir), _folder(spark, output)
+    if not Registry(models).latest():
+        seed_online_model(Examples.of(history), models)
+    model = keep_learning(_feed(spark, data_dir), history, models).wait()
     return model.quote(new_orders(spark, data_dir)).select("order_id", PREDICTION)

@@ -19,6 +19,9 @@ from prepcast.sources.scratch import materialize
 AUDIT_COLUMNS = ("file_id", "file_name", "status", "n_records", "missing_fields")
 AUDIT_SCHEMA = "file_id BIGINT, file_name STRING, status STRING, n_records BIGINT, missing_fields ARRAY<STRING>"
 
+# Nothing but JSON white space around nothing, an empty array or an empty object.
+_EMPTY = r"\A[ \t\r\n]*+(?:\[[ \t\r\n]*+\]|\{[ \t\r\n]*+\})?[ \t\r\n]*+\z"
+
 _NAME_HASH_BITS = 20
 _FILES_NAMED_IN_ERROR = 5
 
@@ -39,7 +42,7 @@ def _inspect(files: DataFrame, required: tuple[str, ...]) -> DataFrame:
     """The audit columns, and the parsed ``records`` of usable files."""
     keys, absent, status = F.col("keys"), F.col("absent"), F.col("status")
     return (
-        files.withColumn("array_text", as_array_text(F.coalesce("body", F.lit(""))))
+        files.withColumn("array_text", as_array_text(F.col("body")))
         .withColumn("keys", keys_of_objects(F.col("array_text")))
         .withColumn("absent", F.array_except(constant(sorted(required), "array<string>"), F.flatten(keys)))
         .withColumn("status", _status(keys, absent))
@@ -56,8 +59,8 @@ def _inspect(files: DataFrame, required: tuple[str, ...]) -> DataFrame:
 
 def _status(keys: Column, absent: Column) -> Column:
     return (
-        F.when(keys.isNull(), "malformed")
-        .when((F.size(keys) <= 1) & (F.size(F.flatten(keys)) == 0), "empty")
+        F.when(F.isnull("body") | F.col("body").rlike(_EMPTY), "empty")
+        .when(keys.isNull(), "malformed")
         .when(F.size(absent) > 0, "missing_fields")
         .otherwise("ok")
     )

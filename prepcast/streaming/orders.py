@@ -34,7 +34,8 @@ def keep_orders_current(feed: DataFrame, output: Folder, every: str | None = Non
         .select("order_id", "placed.*", "finished.*", "n_messages")
     )
     table = order_table(output)
-    return LiveJob([on_changes(orders, table.upsert, output, every), set_invalid_aside(feed, output, every)], table.read)
+    upserting = on_changes(orders, table.upsert, output, every)
+    return LiveJob([upserting, set_invalid_aside(feed, output, every)], table.read)
 
 
 def score_live_orders(

@@ -51,9 +51,10 @@ class PlainFeatures:
         vocabulary = sorted(term for _, term in eligible[:150])
         self.idf = {term: math.log((1 + len(train)) / (1 + holders[term])) + 1 for term in vocabulary}
         self.quartiles = np.percentile([one["subtotal"] for one in train if one["subtotal"] is not None], [25, 75])
-        self.kitchens, self.overall = defaultdict(list), labels(train).mean()
+        by_kitchen, self.overall = defaultdict(list), labels(train).mean()
         for order in train:
-            self.kitchens[order["kitchen_id"]].append(order[LABEL])
+            by_kitchen[order["kitchen_id"]].append(order[LABEL])
+        self.kitchens = {kitchen: np.mean(seconds) for kitchen, seconds in by_kitchen.items()}
         self.sources = sorted({order["import_source"] for order in train}, key=lambda one: (one is None, one))
         raw = self.raw(train)
         self.means = np.nanmean(raw, axis=0)
@@ -75,7 +76,7 @@ class PlainFeatures:
             *_item_features(order["items"]),
             *weights / (np.linalg.norm(weights) or 1),
             *self._value_features(order),
-            np.mean(self.kitchens.get(order["kitchen_id"], self.overall)),
+            self.kitchens.get(order["kitchen_id"], self.overall),
             *(order["import_source"] == source for source in self.sources),
             *(order[name] for name in self.extra),
         ]
@@ -110,7 +111,7 @@ class PlainRidge:
 
 
 class PlainHistory:
-    """The split clean orders and the valid new orders of a folder of tables, with the ridge model of its train split."""
+    """The split clean orders and the valid new orders of a folder of tables, with the ridge model of train."""
 
     def __init__(self, data_dir: str):
         self.orders = run_sql(data_dir, f"WITH {SPLIT} SELECT * FROM divided ORDER BY time_rank")

@@ -23,7 +23,7 @@ def answer(spark, medium_dir):
 
 def error_of_kitchen_means(history, *splits):
     orders, features = history.only(*splits), history.features
-    means = [np.mean(features.kitchens.get(order["kitchen_id"], features.overall)) for order in orders]
+    means = [features.kitchens.get(order["kitchen_id"], features.overall) for order in orders]
     return np.abs(labels(orders) - means).mean()
 
 

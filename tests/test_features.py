@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from prepcast.errors import InputError, ModelError
@@ -12,7 +12,7 @@ from prepcast.features import categories
 from prepcast.features.basket import Keywords
 from prepcast.features.categories import KitchenMean, ModalItem, OneHot
 from prepcast.features.extractor import Extractor
-from prepcast.features.feature_set import FeatureSet, FittedFeatures
+from prepcast.features.feature_set import FeatureSet
 from prepcast.features.subtotal import OrderValue
 from prepcast.features.text import ItemTerms
 from prepcast.operators.cleaning import parse_orders
@@ -118,6 +118,6 @@ def test_added_extractors_are_fitted_scaled_and_saved_with_the_rest(three_orders
     vectors = column_by(fitted.transform(three_orders), "order_id", "features")
     assert {key: vector[-1] for key, vector in vectors.items()} == {"a": -1, "b": 1, "c": 0}
     assert all(vector[:14] == [0] * 14 for vector in vectors.values())
-    fitted.save_to(folder)
-    alone = FittedFeatures.load_from(folder).transform(three_orders.where(F.col("order_id") == "b"))
+    PipelineModel([fitted]).save((folder / "saved").path)
+    alone = PipelineModel.load((folder / "saved").path).transform(three_orders.where(F.col("order_id") == "b"))
     assert column_by(alone, "order_id", "features") == {"b": vectors["b"]}

@@ -83,12 +83,12 @@ def test_preparing_again_replaces_the_splits(spark, tmp_path):
 
 def test_a_prediction_run_writes_json_and_reports_on_it(spark, run, output, odd_dir, plain, tmp_path):
     report = score_orders(spark, raw_new_orders(spark, odd_dir).drop(COMPLETED), output, tmp_path / "quotes").report
-    lines = [json.loads(line) for file in (tmp_path / "quotes").glob("*.json") for line in file.read_text().splitlines()]
-    assert column_by(lines, "order_id", PREDICTION) == pytest.approx(plain.ridge.quotes(plain.new))
+    lines = [line for file in (tmp_path / "quotes").glob("*.json") for line in file.read_text().splitlines()]
+    assert column_by(map(json.loads, lines), "order_id", PREDICTION) == pytest.approx(plain.ridge.quotes(plain.new))
     raw = plain.ridge.predict(plain.new)
     quotes = raw.clip(60, 7200)
-    summary = [len(raw), (raw != quotes).sum(), quotes.mean(), np.median(quotes), quotes.std(), quotes.min(), quotes.max()]
-    assert list(report["predictions"].values()) == pytest.approx(["ridge", *summary])
+    summary = [quotes.mean(), np.median(quotes), quotes.std(), quotes.min(), quotes.max()]
+    assert list(report["predictions"].values()) == pytest.approx(["ridge", len(raw), (raw != quotes).sum(), *summary])
     assert report["input"]["n_rows"] == report["input"]["n_null_key"] + report["input"]["n_duplicate"] + len(plain.new)
     assert report["input"]["n_empty_items"] == sum(not one["items"] for one in plain.new)
     with pytest.raises(InputError, match="exists already"):
@@ -178,7 +178,8 @@ def test_the_command_line_goes_from_json_files_to_quotes(spark, command, tmp_pat
     orders = [order(f"{n:02}", subtotal=n % 7, prep_time_seconds=300 + 60 * (n % 7)) for n in range(40)]
     (source := tmp_path / "orders.json").write_text(json.dumps(orders))
     models, quotes = tmp_path / "models", tmp_path / "quotes"
-    trained = command("train", "--orders", source, "--output", models, "--model", "ridge", "--settings", '{"alpha": 0.1}')
+    ridge = ("--model", "ridge", "--settings", '{"alpha": 0.1}')
+    trained = command("train", "--orders", source, "--output", models, *ridge)
     assert trained["version"] == 1
     assert trained["metrics"]["test"]["mae"] < 5
     assert command("versions", "--models", models, "--promote", 1)["in_service"] == 1
@@ -193,3 +194,9 @@ def test_the_command_line_goes_from_json_files_to_quotes(spark, command, tmp_pat
 def test_the_command_line_runs_named_queries(spark, command, small_dir, tmp_path):
     command("query", "cleaning_report", "--tables", small_dir, "--output", tmp_path / "report")
     assert Folder.at(spark, tmp_path / "report").read_table().count() == 6
+
+
+def test_the_command_line_resumes_a_live_job(command, small_dir, tmp_path):
+    arguments = ("stream", "stream_kitchen_volume", "--tables", small_dir, "--output", tmp_path)
+    assert command(*arguments) == command(*arguments)
+    assert len(list((tmp_path / "volume").iterdir())) == 1

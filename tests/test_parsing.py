@@ -91,7 +91,7 @@ def test_file_layouts_and_their_faults(spark):
     statuses = {
         "ok": [one, f"[{one}, {{}}]", f"{one}\r\n \n{one}\n", json.dumps(dict.fromkeys(order()), indent=2)],
         "empty": [None, "", " \n\t", "[ ]", "{}"],
-        "missing_fields": ['{"a": 1}', "{}\n{}", one.replace("subtotal", "Subtotal")],
+        "missing_fields": ['{"a": 1}', "{}\n{}", "[{}]", one.replace("subtotal", "Subtotal")],
         "malformed": [
             *(one + one, f"{one},\n{one}", f"{one}\n[{one}]", f"[{one}]\n[{one}]", f"[{one}, null]", f"[{one}, 1]"),
             *(f"[[{one}]]", f"{one}\n{one[:-1]}", json.dumps([one]), "null", "\u00a0", f'[{one}, ""]'),

@@ -15,7 +15,10 @@ from prepcast.sources.scratch import materialize
 from tests.support import assert_same_rows, column_by, plan_of, rows_of, run_sql, run_together
 from tests.test_queries_against_sql import STATEMENTS
 
-AS_ON_A_CLUSTER = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 BUILT_ON_THEM = (
     "time_series_folds",
@@ -79,7 +82,8 @@ def test_running_totals_carry_over_from_block_to_block(skewed):
 @pytest.mark.parametrize("counted", [True, False])
 def test_quantiles_are_exact(skewed, counted):
     levels = {"lowest": 0.0, "low": 0.25, "middle": 0.5, "high": 0.95, "highest": 1.0}
-    values = Distribution.counted(skewed, ["key"], "x") if counted else Distribution.listed(skewed, ["key"], skewed.x, [])
+    arguments = (skewed, ["key"], F.col("x"))
+    values = Distribution.counted(*arguments) if counted else Distribution.listed(*arguments, carry=[])
     rows, found = rows_of(skewed), rows_of(values.quantiles(levels))
     assert len(found) == 38
     for group in found:

@@ -54,7 +54,8 @@ def test_metrics_of_small_and_degenerate_groups(spark):
     ],
 )
 def test_p_values_match_closed_forms(spark, t, freedom, expected):
-    assert spark.range(1).select(two_sided_p_value(F.lit(t), F.lit(freedom))).first()[0] == pytest.approx(expected, 1e-9)
+    (found,) = spark.range(1).select(two_sided_p_value(F.lit(t), F.lit(freedom))).first()
+    assert found == pytest.approx(expected, 1e-9)
 
 
 def test_the_t_test_matches_the_textbook_formula(spark, odd_dir, plain):

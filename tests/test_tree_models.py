@@ -156,10 +156,12 @@ def expectation(nodes, at, values, known):
     node = nodes[at]
     if node["leftChild"] < 0:
         return node["prediction"]
-    feature, children = node["split"]["featureIndex"], (node["leftChild"], node["rightChild"])
+    feature, (cut,) = node["split"]["featureIndex"], node["split"]["leftCategoriesOrThreshold"]
+    children = node["leftChild"], node["rightChild"]
     if feature in known:
-        return expectation(nodes, children[values[feature] > node["split"]["leftCategoriesOrThreshold"][0]], values, known)
-    return sum(nodes[child]["rawCount"] * expectation(nodes, child, values, known) for child in children) / node["rawCount"]
+        return expectation(nodes, children[values[feature] > cut], values, known)
+    total = sum(nodes[child]["rawCount"] * expectation(nodes, child, values, known) for child in children)
+    return total / node["rawCount"]
 
 
 def shapley_by_definition(nodes, values):
