@@ -13,8 +13,9 @@ from prepcast.errors import InputError
 from prepcast.models.explain import explain_predictions
 from prepcast.models.model import PrepTimeModel
 from prepcast.models.registry import load_model
+from prepcast.operators.accuracy import accuracy_by, with_outcome
 from prepcast.operators.audits import count_faults
-from prepcast.operators.cleaning import has_keys, valid_new_orders
+from prepcast.operators.cleaning import clean_orders, has_keys, valid_new_orders
 from prepcast.operators.predictions import clipped, summarise_predictions
 from prepcast.sources.folders import Folder, PathLike
 from prepcast.sources.orders import OrderSource, read_orders
@@ -71,6 +72,11 @@ class Predictor:
     def explain(self, source: OrderSource) -> DataFrame:
         return explain_predictions(self.model, self._valid(source))
 
+    def evaluate(self, source: OrderSource, *strata: str) -> DataFrame:
+        """The ten metrics on labelled orders: overall, or by any of their columns, ``hour`` or ``num_items``."""
+        outcomes = with_outcome(self.model.predict(clean_orders(read_orders(self.spark, source))))
+        return accuracy_by(outcomes.withColumn("model_type", F.lit(self.model.model_type)), ["model_type", *strata])
+
 
 def _quotes(predicted: DataFrame, clip: bool) -> DataFrame:
     return predicted.select("order_id", (clipped("predicted") if clip else F.col("predicted")).alias(PREDICTION))

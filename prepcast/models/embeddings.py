@@ -18,8 +18,8 @@ from prepcast.sources.scratch import materialize
 
 DIMENSIONS = 32
 
-# More steps blur ever wider neighbourhoods together.
-STEPS = 3
+# With fewer steps the random start still shows; with more, the items of one menu become indistinguishable.
+STEPS = 5
 
 
 def _unit_vectors(items: DataFrame) -> DataFrame:

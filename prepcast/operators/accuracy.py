@@ -91,15 +91,14 @@ def accuracy_and_bias_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return accuracy_by(rows, keys, bias)
 
 
+def with_outcome(orders: DataFrame) -> DataFrame:
+    """Add ``actual`` to clean orders, and the local ``hour`` and ``num_items`` that accuracy is broken down by."""
+    return orders.withColumns({"actual": F.col(LABEL), "hour": F.hour(PLACED_LOCAL), "num_items": F.size("items")})
+
+
 def match_quotes(log: DataFrame, orders: DataFrame) -> DataFrame:
-    """The quotes for the given orders, with their outcome and the columns that accuracy is broken down by."""
-    outcomes = orders.select(
-        "order_id",
-        "kitchen_id",
-        F.hour(PLACED_LOCAL).alias("hour"),
-        F.size("items").alias("num_items"),
-        F.col(LABEL).alias("actual"),
-    )
+    """The quotes for the given clean orders, with their outcome."""
+    outcomes = with_outcome(orders).select("order_id", "kitchen_id", "hour", "num_items", "actual")
     return quotes(log).withColumnRenamed(PREDICTION, "predicted").join(outcomes, "order_id")
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from prepcast.errors import InputError, ModelError
 from prepcast.features import categories
-from prepcast.features.basket import Keywords
+from prepcast.features.basket import Complexity, Keywords
 from prepcast.features.categories import KitchenMean, ModalItem, OneHot
 from prepcast.features.extractor import Extractor
 from prepcast.features.feature_set import FeatureSet
 from prepcast.features.subtotal import OrderValue
+from prepcast.features.temporal import TimeOfOrder
 from prepcast.features.text import ItemTerms
 from prepcast.operators.cleaning import parse_orders
 from tests.made_up import order, raw_orders
@@ -84,6 +85,19 @@ def test_drift_is_measured_in_training_deviations(answers, plain):
     assert by_position(rows, "shift") == pytest.approx(shifts)
 
 
+def test_time_and_item_features_of_worked_examples(spark):
+    worked = {
+        ("2025-03-07 00:00:00", "[]"): (0, 4, 0, 0, 0, 0, 0, 1, 0, 0, 0, 0, 0, 0),
+        ("2025-03-08 14:15:00.9", '["Hot Wings", "Hot Wings"]'): (14, 5, 1, 0, 1, 0, 51300, 2, 2, 18, 9, 1, 0.5, 2),
+        ("2025-03-31 20:59:59", '["🔥", " "]'): (20, 0, 0, 1, 0, 1, 75599, 5, 2, 2, 1, 2, 1, 0.5),
+        ("soon", "[null]"): (None, None, 0, 0, 0, 0, None, None, 1, 4, 4, 1, 1, 1),
+    }
+    orders = [order(activated_at_local=time, obfuscated_item_names=items) for time, items in worked]
+    columns = TimeOfOrder().columns() | Complexity().columns()
+    found = parse_orders(raw_orders(spark, orders)).orderBy("ingest_seq").select(*columns.values()).collect()
+    assert found == list(worked.values())
+
+
 def test_an_unseen_kitchen_takes_the_mean_of_all_orders(spark, three_orders):
     kitchens = parse_orders(raw_orders(spark, [order(name, kitchen_id=name) for name in ("north", "south", "new")]))
     encoded = KitchenMean().fit(three_orders).transform(kitchens)

@@ -106,6 +106,13 @@ def test_one_order_is_predicted_as_in_a_batch_and_clipping_can_be_switched_off(s
         predictor.predict({"order_id": "a", "subtotal": 5})
 
 
+def test_a_model_is_evaluated_by_any_stratum(spark, run, odd_dir, plain):
+    by_size = Predictor(spark, run.model).evaluate(raw_history(spark, odd_dir), "num_items")
+    sizes = {len(one["items"]) for one in plain.orders}
+    expected = {n: plain.ridge.errors([one for one in plain.orders if len(one["items"]) == n])["mae"] for n in sizes}
+    assert column_by(by_size, "num_items", "mae") == pytest.approx(expected)
+
+
 def test_versions_are_kept_promoted_and_rolled_back(run, folder):
     registry = Registry(folder)
     assert [registry.save(run.model).number for _ in range(2)] == [1, 2]

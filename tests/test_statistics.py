@@ -88,10 +88,12 @@ def test_a_constant_column_has_one_bin_and_no_quartiles(spark):
         box_plots_by_subtotal(orders)
 
 
-def test_estimated_quantiles_are_within_one_percent_in_rank(spark, medium_dir):
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+def test_estimated_quantiles_are_within_one_percent_in_rank(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     statement = f"WITH {CLEAN} SELECT kitchen_id, list(prep_time_seconds) AS seconds FROM clean GROUP BY ALL"
-    truth = column_by(run_sql(medium_dir, statement), "kitchen_id", "seconds")
-    found = rows_of(exploration.approx_prep_quantiles(spark, medium_dir))
+    truth = column_by(run_sql(data_dir, statement), "kitchen_id", "seconds")
+    found = rows_of(exploration.approx_prep_quantiles(spark, data_dir))
     assert column_by(found, "kitchen_id", "n_orders") == {kitchen: len(seconds) for kitchen, seconds in truth.items()}
     for row in found:
         seconds = np.array(truth[row["kitchen_id"]])
