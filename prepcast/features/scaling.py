@@ -55,6 +55,7 @@ class Scaler:
         """Aggregate the stored entries only; the zeros that sparse vectors leave out are added by their number."""
         value = F.when(~F.isnan("value"), F.col("value"))
         of_stored = {
+            # Every row has one first entry, so these add up to the number of rows.
             "n_first": F.count_if(F.coalesce("at", F.lit(0)) == 0),
             "n_missing": F.count_if(F.isnan("value")),
             "n": F.count(value),

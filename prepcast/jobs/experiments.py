@@ -3,31 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepcast.concurrency import run_concurrently
 from prepcast.features.feature_set import FeatureSet
 from prepcast.features.given import GivenColumns
 from prepcast.models.examples import Examples
-from prepcast.models.interfaces import Learner
 from prepcast.models.linear import Ridge
-from prepcast.models.model import PrepTimeModel
+from prepcast.models.moments import without_features
 from prepcast.operators.accuracy import mean_metrics
 from prepcast.operators.history import with_history
+from prepcast.sources.schemas import LABEL
 from prepcast.sources.scratch import materialize
 
-HISTORY_FEATURES = GivenColumns(("rolling_mean_seconds", "n_past_hour", "orders_in_progress"))
+HISTORY_FEATURES = ("rolling_mean_seconds", "n_past_hour", "orders_in_progress")
 
 
-def measure_history_features(orders: DataFrame, learner: Learner = Ridge()) -> DataFrame:
-    """Per split, the error of a model without (``plain``) and with (``history``) its kitchen's recent past."""
+def measure_history_features(orders: DataFrame, learner: Ridge = Ridge()) -> DataFrame:
+    """Per split, the error of a ridge model without (``plain``) and with (``history``) its kitchen's recent past.
 
-    def errors(name: str, rows: DataFrame, feature_set: FeatureSet) -> DataFrame:
-        examples = Examples.of(rows, feature_set)
-        outcomes = PrepTimeModel.fit(examples, learner).outcomes(examples.rows).withColumn("model", F.lit(name))
-        return outcomes.groupBy("model", "split").agg(F.count("*").alias("n_orders"), *mean_metrics("mae", "rmse"))
-
-    plain, history = run_concurrently(
-        orders.sparkSession,
-        lambda: errors("plain", orders, FeatureSet()),
-        lambda: errors("history", materialize(with_history(orders)), FeatureSet().plus(HISTORY_FEATURES)),
+    Both models follow from the same moments, so the features are fitted and computed only once.
+    """
+    examples = Examples.of(materialize(with_history(orders)), FeatureSet().plus(GivenColumns(HISTORY_FEATURES)))
+    added = [examples.features.names.index(name) for name in HISTORY_FEATURES]
+    models = {"plain": without_features(examples.moments, added), "history": examples.moments}
+    rows = examples.rows.withColumnRenamed(LABEL, "actual")
+    for name, moments in models.items():
+        rows = learner.solve(moments).predict(rows, examples.features, name)
+    return (
+        rows.unpivot(["split", "actual"], list(models), "model", "predicted")
+        .groupBy("model", "split")
+        .agg(F.count("*").alias("n_orders"), *mean_metrics("mae", "rmse"))
     )
-    return plain.union(history)

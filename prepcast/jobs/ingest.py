@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepcast.concurrency import run_concurrently
-from prepcast.operators.cleaning import has_keys, parse_orders, valid_orders
+from prepcast.operators.cleaning import has_keys, has_usable_label, parse_orders, valid_orders
 from prepcast.operators.lookups import unknown_to
 from prepcast.operators.ordering import first_per_key
+from prepcast.operators.splits import split_by_time
 from prepcast.sources.folders import Folder
 from prepcast.sources.journal import Journal
 from prepcast.sources.order_files import AUDIT_SCHEMA, unpack_files
@@ -36,7 +37,7 @@ def load_files(files: DataFrame, output: Folder, strict: bool = False) -> DataFr
 
 @dataclass(frozen=True)
 class OrderHistory:
-    """A stored table that holds each order once, as it first arrived. Labels are not cleaned here.
+    """A stored table that holds each order once, as it first arrived. Unusable labels are kept too.
 
     Each run adds its new orders and the list of its files together or not at all. A run that was stopped
     therefore leaves its files to the next one, and no order is lost or doubled.
@@ -52,6 +53,10 @@ class OrderHistory:
         """The parsed orders, each with the ``file_id`` it came from; null for those of the initial export."""
         return read_parts(self.folder.spark, self._parts("orders"), f"{PARSED_SCHEMA}, file_id BIGINT")
 
+    def split(self) -> DataFrame:
+        """The clean orders among them, split afresh by time."""
+        return split_by_time(self.orders().where(has_usable_label()))
+
     def files(self) -> DataFrame:
         """The files that are done, with the ``status`` that tells why one was set aside."""
         return read_parts(self.folder.spark, self._parts("files"), AUDIT_SCHEMA)

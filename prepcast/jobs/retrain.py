@@ -14,8 +14,7 @@ from prepcast.models.examples import Examples
 from prepcast.models.model import PrepTimeModel
 from prepcast.models.registry import Registry
 from prepcast.operators.accuracy import mean_metrics
-from prepcast.operators.cleaning import has_usable_label
-from prepcast.operators.splits import only, split_by_time
+from prepcast.operators.splits import only
 from prepcast.sources.schemas import LABEL
 
 log = logging.getLogger(__name__)
@@ -33,7 +32,7 @@ def retrain(history: OrderHistory, files: DataFrame, registry: Registry) -> list
         raise ModelError(f"no model is in service at {registry.folder.path}")
     current = registry.load(registry.in_service())
     history.merge(files)
-    orders = split_by_time(history.orders().where(has_usable_label()))
+    orders = history.split()
 
     def try_current() -> dict:
         outcomes = current.predict(only(orders, "val")).withColumnRenamed(LABEL, "actual")

@@ -52,6 +52,13 @@ def moments_of(rows: DataFrame, scaler: Scaler, weight: Column | float = 1.0) ->
     return moments
 
 
+def without_features(moments: np.ndarray, positions: list[int]) -> np.ndarray:
+    """The moments as if these features were always 0, which leaves them without weight."""
+    kept = np.ones(len(moments))
+    kept[np.add(positions, 1)] = 0
+    return moments * np.outer(kept, kept)
+
+
 def solve_ridge(moments: np.ndarray, alpha: float) -> tuple[float, np.ndarray]:
     """The intercept and weights with the least summed squared error plus ``alpha`` times the squared weights."""
     centre = moments[0, 1:] / moments[0, 0]

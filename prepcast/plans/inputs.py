@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from prepcast.models.examples import Examples
+from prepcast.models.interfaces import Learner
 from prepcast.models.linear import Ridge
 from prepcast.models.model import PrepTimeModel
 from prepcast.models.registry import Registry
 from prepcast.operators.accuracy import match_quotes
 from prepcast.operators.cleaning import clean_orders, parse_orders, valid_new_orders
-from prepcast.operators.splits import Timeline
+from prepcast.operators.splits import Timeline, only
 from prepcast.sources.folders import Folder
 from prepcast.sources.schemas import PARSED_FIELDS, PLACED
 from prepcast.sources.scratch import scratch_folder
@@ -42,10 +43,13 @@ def history_examples(spark: SparkSession, data_dir: str) -> Examples:
     return Examples.of(split_history(spark, data_dir))
 
 
+def fitted_model(spark: SparkSession, data_dir: str, learner: Learner) -> PrepTimeModel:
+    """A model of the history's train split; the other splits get no features."""
+    return PrepTimeModel.fit(Examples.of(only(split_history(spark, data_dir), "train")), learner)
+
+
 def saved_ridge(spark: SparkSession, data_dir: str) -> Folder:
-    """The folder of a ridge model that was fitted on the history's train split."""
-    model = PrepTimeModel.fit(history_examples(spark, data_dir), Ridge())
-    return Registry(scratch_folder(spark, "models")).save(model).folder
+    return Registry(scratch_folder(spark, "models")).save(fitted_model(spark, data_dir, Ridge())).folder
 
 
 def raw_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:

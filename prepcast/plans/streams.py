@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prepcast.models.examples import Examples
 from prepcast.models.registry import Registry
+from prepcast.operators.splits import only
 from prepcast.plans.inputs import clean_history, new_orders, saved_ridge, split_history
 from prepcast.sources.folders import Folder
 from prepcast.sources.schemas import ORDER_FEED_SCHEMA, PREDICTION, PREDICTION_LOG_SCHEMA
@@ -62,6 +63,6 @@ def stream_model_update(spark: SparkSession, data_dir: str, output: str | None =
     """Quotes for the new orders from a ridge model that went on learning from finished live orders."""
     history, models = split_history(spark, data_dir), _folder(spark, output)
     if not Registry(models).latest():
-        seed_online_model(Examples.of(history), models)
+        seed_online_model(Examples.of(only(history, "train")), models)
     model = keep_learning(_feed(spark, data_dir), history, models).wait()
     return model.quote(new_orders(spark, data_dir)).select("order_id", PREDICTION)

@@ -6,7 +6,6 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepcast.concurrency import run_concurrently
 from prepcast.config import FOLDS
 from prepcast.features.scaling import RAW
 from prepcast.jobs.experiments import measure_history_features
@@ -17,6 +16,7 @@ from prepcast.models.baseline import backtest_kitchen_means
 from prepcast.models.catalog import MAIN_TYPES
 from prepcast.models.early_stopping import CURVE_SCHEMA
 from prepcast.models.ensemble import average_models, fit_side_by_side
+from prepcast.models.examples import Examples
 from prepcast.models.interfaces import Learner
 from prepcast.models.linear import Lasso, Ridge
 from prepcast.models.model import PrepTimeModel
@@ -25,7 +25,14 @@ from prepcast.models.registry import Registry
 from prepcast.models.trees import Boosted, Forest, Leafwise
 from prepcast.models.tuning import Search
 from prepcast.operators.splits import only
-from prepcast.plans.inputs import history_examples, history_timeline, landed_files, raw_history, split_history
+from prepcast.plans.inputs import (
+    fitted_model,
+    history_examples,
+    history_timeline,
+    landed_files,
+    raw_history,
+    split_history,
+)
 from prepcast.sources.schemas import LABEL
 from prepcast.sources.scratch import scratch_folder
 from prepcast.sources.tables import small_table
@@ -96,7 +103,7 @@ def boosting_early_stopping(spark: SparkSession, data_dir: str, learner: Boosted
 
 def feature_importance(spark: SparkSession, data_dir: str, learner: Learner = Boosted()) -> DataFrame:
     """All features, ranked by how much error a tree model removes with them."""
-    return PrepTimeModel.fit(history_examples(spark, data_dir), learner).importance_table(spark)
+    return fitted_model(spark, data_dir, learner).importance_table(spark)
 
 
 def ensemble_predictions(
@@ -130,9 +137,7 @@ def baseline_backtest(spark: SparkSession, data_dir: str, n_folds: int = FOLDS)
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ridge model in service against one retrained after the exports have landed; the better one serves."""
     history, registry = OrderHistory(scratch_folder(spark, "history")), Registry(scratch_folder(spark, "training"))
-
-    def put_in_service() -> None:
-        registry.promote(registry.save(PrepTimeModel.fit(history_examples(spark, data_dir), Ridge())).number)
-
-    run_concurrently(spark, put_in_service, lambda: history.start_from(raw_history(spark, data_dir)))
+    history.start_from(raw_history(spark, data_dir))
+    current = PrepTimeModel.fit(Examples.of(only(history.split(), "train")), Ridge())
+    registry.promote(registry.save(current).number)
     return small_table(spark, retrain(history, landed_files(spark, data_dir), registry), CONTEST_SCHEMA)
