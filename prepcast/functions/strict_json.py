@@ -4,6 +4,9 @@ Options switch off single quotes and NaN, but ``from_json`` always stops after t
 ignores what follows it. So a text is parsed as ``[<text>, <seal>]``, where the seal is a hash of the
 text and thus nothing the text could hold itself. The text was exactly one JSON value if and only if
 the seal comes back as the second of two elements.
+
+``from_json`` also reads on after a syntax error inside a field that it converts. Objects are therefore
+checked first, by a parse that skips all of their fields.
 """
 
 from collections.abc import Callable
@@ -34,31 +37,19 @@ def parse_string_array(text: Column) -> Column:
     return _parse_sealed(text, "array<string>", ('["', '"]'), lambda seal: F.get(seal, 0))
 
 
-def parse_object(text: Column, fields: str = "") -> Column:
-    """A JSON object as a struct that has the given ``name: type`` fields; null for any other text."""
-    struct = f"struct<_seal: string{fields and ', ' + fields}>"
-    return _parse_sealed(text, struct, ('{"_seal":"', '"}'), lambda seal: seal["_seal"])
+def is_object(text: Column) -> Column:
+    return _parse_sealed(text, "struct<_seal: string>", ('{"_seal":"', '"}'), lambda seal: seal["_seal"]).isNotNull()
 
 
-def keys_of_objects(text: Column) -> Column:
-    """The field names of each object in a JSON array; null unless it is an array of objects only."""
+def _is_array_of_objects(text: Column) -> Column:
     objects = _parse_sealed(
-        text, "array<map<string, string>>", ('[{"_seal":"', '"}]'), lambda seal: F.get(seal, 0)["_seal"]
-    )
-    return let(
-        objects,
-        lambda maps: F.when(F.forall(maps, F.isnotnull), F.transform(maps, lambda one: F.map_keys(one))),
+        text, "array<struct<_seal: string>>", ('[{"_seal":"', '"}]'), lambda seal: F.get(seal, 0)["_seal"]
     )
+    return F.forall(objects, F.isnotnull)
 
 
-def as_array_text(body: Column) -> Column:
-    """Rewrite a file of one object, or of one object per line, as the text of one JSON array.
-
-    A file that already opens an array is passed on unchecked. Anything else gives null.
-    """
-
-    def is_object(text: Column) -> Column:
-        return parse_object(text).isNotNull()
+def as_array_of_objects(body: Column) -> Column:
+    """A file of one object, an array of objects or one object per line as the text of one array; else null."""
 
     def bracketed(text: Column) -> Column:
         return F.concat(F.lit("["), text, F.lit("]"))
@@ -67,4 +58,13 @@ def as_array_text(body: Column) -> Column:
         F.filter(F.split(body, "\n"), lambda line: line.rlike(_NOT_BLANK)),
         lambda lines: F.when(F.forall(lines, is_object), bracketed(F.array_join(lines, ","))),
     )
-    return F.when(body.rlike(_OPENS_ARRAY), body).when(is_object(body), bracketed(body)).otherwise(joined_lines)
+    return (
+        F.when(body.rlike(_OPENS_ARRAY), F.when(_is_array_of_objects(body), body))
+        .when(is_object(body), bracketed(body))
+        .otherwise(joined_lines)
+    )
+
+
+def field_names(text: Column) -> Column:
+    """All names that the objects of a JSON array use, with repeats."""
+    return F.flatten(F.transform(F.from_json(text, "array<map<string, string>>"), lambda one: F.map_keys(one)))

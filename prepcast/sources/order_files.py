@@ -5,12 +5,14 @@ table or from ``read_landed_files``. A file is used whole or not at all.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepcast.errors import InputError
-from prepcast.functions.strict_json import as_array_text, keys_of_objects
+from prepcast.functions.strict_json import as_array_of_objects, field_names
 from prepcast.functions.values import constant
 from prepcast.sources.order_json import parse_order_array, raw_order_columns
 from prepcast.sources.schemas import ORDER_FIELDS
@@ -40,32 +42,32 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _inspect(files: DataFrame, required: tuple[str, ...]) -> DataFrame:
     """The audit columns, and the parsed ``records`` of usable files."""
-    keys, absent, status = F.col("keys"), F.col("absent"), F.col("status")
+    body, text, records, absent, status = map(F.col, ("body", "text", "records", "absent", "status"))
+    # A null is either written or absent. Only a file without any complete record is read again to tell which.
+    has_complete = F.exists(records, lambda order: reduce(and_, (order[name].isNotNull() for name in required)))
+    unnamed = F.array_except(constant(sorted(required), "array<string>"), field_names(text))
+    verdict = (
+        F.when(body.isNull() | body.rlike(_EMPTY), "empty")
+        .when(records.isNull(), "malformed")
+        .when(F.size(absent) > 0, "missing_fields")
+        .otherwise("ok")
+    )
     return (
-        files.withColumn("array_text", as_array_text(F.col("body")))
-        .withColumn("keys", keys_of_objects(F.col("array_text")))
-        .withColumn("absent", F.array_except(constant(sorted(required), "array<string>"), F.flatten(keys)))
-        .withColumn("status", _status(keys, absent))
+        files.withColumn("text", as_array_of_objects(body))
+        .withColumn("records", parse_order_array(text))
+        .withColumn("absent", F.when(~has_complete, unnamed))
+        .withColumn("status", verdict)
         .select(
             "file_id",
             "file_name",
             status,
-            F.when(status.isin("ok", "missing_fields"), F.size(keys)).otherwise(0).cast("long").alias("n_records"),
+            F.when(status.isin("ok", "missing_fields"), F.size(records)).otherwise(0).cast("long").alias("n_records"),
             F.when(status == "missing_fields", absent).otherwise(F.array()).alias("missing_fields"),
-            F.when(status == "ok", parse_order_array(F.col("array_text"))).alias("records"),
+            F.when(status == "ok", records).alias("records"),
         )
     )
 
 
-def _status(keys: Column, absent: Column) -> Column:
-    return (
-        F.when(F.isnull("body") | F.col("body").rlike(_EMPTY), "empty")
-        .when(keys.isNull(), "malformed")
-        .when(F.size(absent) > 0, "missing_fields")
-        .otherwise("ok")
-    )
-
-
 def audit_files(files: DataFrame, required: tuple[str, ...] = ORDER_FIELDS) -> DataFrame:
     """Per file: ``ok``, or why it is unusable (``empty``, ``malformed``, ``missing_fields``).
 
@@ -92,10 +94,8 @@ class UnpackedFiles:
             raise InputError(f"unusable order files, starting with: {', '.join(faults)}")
 
 
-def unpack_files(
-    files: DataFrame, required: tuple[str, ...] = ORDER_FIELDS, strict: bool = False
-) -> UnpackedFiles:
-    """Parse every file once. Unusable files give no records, or an error that names them if ``strict``."""
+def unpack_files(files: DataFrame, required: tuple[str, ...] = ORDER_FIELDS, strict: bool = False) -> UnpackedFiles:
+    """Parse and store the files. Unusable ones give no records, or an error that names them if ``strict``."""
     rows = materialize(
         _inspect(files, required)
         .select(*AUDIT_COLUMNS, F.posexplode_outer("records").alias("at", "order"))

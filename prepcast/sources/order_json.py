@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from prepcast.functions.strict_json import STRICT, parse_object
+from prepcast.functions.strict_json import STRICT, is_object
 from prepcast.sources.schemas import NUMBER_FIELDS, ORDER_FIELDS
 
 # Numbers are read as variants, which keep 12.5 apart from "12.5". In a string field, any other kind of
@@ -13,7 +13,7 @@ _FIELDS = ", ".join(f"{name}: {'variant' if name in NUMBER_FIELDS else 'string'}
 
 def parse_order(text: Column) -> Column:
     """One order object; null if the text is anything else."""
-    return parse_object(text, _FIELDS)
+    return F.when(is_object(text), F.from_json(text, f"struct<{_FIELDS}>", STRICT))
 
 
 def parse_order_array(text: Column) -> Column:

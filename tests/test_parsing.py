@@ -1,6 +1,7 @@
 """Reading times, item lists and JSON orders. The broken texts are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 
 import pytest
@@ -117,3 +118,51 @@ def test_terms_are_words_and_neighbouring_words_across_items(spark):
 def test_the_modal_item_is_the_lowest_of_the_most_repeated(spark):
     expected = {'["c", "b", "a", "c", "b"]': {"item": "b", "count": 2}, "[]": {"item": None, "count": 0}}
     assert evaluate(spark, lambda text: modal_item(items_from_text(text)), expected) == expected
+
+
+def mutations(text, count):
+    """Texts that differ from a sound one by a character or two that matter to JSON."""
+    dice, found = random.Random(3), set()
+    while len(found) < count:
+        changed = text
+        for _ in range(dice.randrange(1, 3)):
+            at = dice.randrange(len(changed) + 1)
+            changed = changed[:at] + dice.choice(["", *'[]{},:"\\ \n1\'']) + changed[at + dice.randrange(2) :]
+        found.add(changed)
+    return sorted(found)
+
+
+def loads_or_none(text):
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
+def test_damaged_item_lists_are_judged_as_python_judges_them(spark):
+    texts = mutations('["a", "b\\"", 10, [2], {"c": null}]', 3000)
+    found = evaluate(spark, lambda text: F.size(items_from_text(text)), texts)
+    assert found == {text: len(value) if isinstance(value := loads_or_none(text), list) else 0 for text in texts}
+
+
+@pytest.mark.parametrize("layout", ["{0}", "[{0}, {0}]", "{0}\n{0}\n"])
+def test_damaged_files_are_judged_as_python_judges_them(spark, layout):
+    def objects_in(body):
+        whole = loads_or_none(body)
+        lines = [loads_or_none(line) for line in body.split("\n") if line.strip()]
+        parts = whole if isinstance(whole, list) else lines if whole is None else [whole]
+        return parts if all(isinstance(part, dict) for part in parts) else []
+
+    bodies = mutations(layout.format('{"subtotal": 1, "order_id": ["a"], "x": {"y": "z"}}'), 2000)
+    rows = [(place, body, body) for place, body in enumerate(bodies)]
+    files = small_table(spark, rows, "file_id BIGINT, file_name STRING, body STRING")
+    for row in rows_of(audit_files(files, required=("order_id", "subtotal"))):
+        objects = objects_in(row["file_name"])
+        absent = sorted({"order_id", "subtotal"}.difference(*objects)) if objects else []
+        assert (row["n_records"], row["missing_fields"]) == (len(objects), absent), row["file_name"]
+
+
+def test_damaged_messages_are_judged_as_python_judges_them(spark):
+    texts = mutations('{"subtotal": [1, 2], "order_id": "a\\n", "obfuscated_item_names": ["a", 1, "b"]}', 4000)
+    found = evaluate(spark, lambda text: parse_order(text).isNotNull(), texts)
+    assert found == {text: isinstance(loads_or_none(text), dict) for text in texts}
