@@ -11,6 +11,8 @@ from prepcast.operators import lookups
 from prepcast.operators.lookups import Lookup
 from prepcast.operators.ordering import BLOCK, rank_rows, running_totals
 from prepcast.operators.quantiles import Distribution
+from prepcast.plans.streams_sql import MESSAGES
+from prepcast.sources.schemas import PREDICTION
 from prepcast.sources.scratch import materialize
 from tests.support import assert_same_rows, column_by, plan_of, rows_of, run_sql, run_together
 from tests.test_queries_against_sql import STATEMENTS
@@ -59,7 +61,7 @@ def skewed(spark):
 
 @pytest.fixture(scope="module")
 def answers(spark, odd_dir):
-    return run_together(spark, odd_dir, BUILT_ON_THEM)
+    return run_together(spark, odd_dir, ["stream_score_orders", *BUILT_ON_THEM])
 
 
 def largest_share(rows, part):
@@ -103,3 +105,8 @@ def test_a_large_lookup_table_spreads_its_frequent_keys(skewed):
 @pytest.mark.parametrize("name", BUILT_ON_THEM)
 def test_results_do_not_depend_on_how_the_work_is_spread(answers, odd_dir, name):
     assert_same_rows(answers[name].result(), run_sql(odd_dir, STATEMENTS[name]))
+
+
+def test_a_stream_is_scored_with_kitchen_means_too_large_to_broadcast(answers, odd_dir, plain):
+    expected = plain.ridge.quotes(run_sql(odd_dir, f"WITH {MESSAGES} SELECT * FROM placings"))
+    assert column_by(answers["stream_score_orders"].result(), "order_id", PREDICTION) == pytest.approx(expected)
