@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepcast.llm.chunk_encoding import encode_documents
 from prepcast.llm.compression_classifier import fit_compression_classifier
 from prepcast.llm.documents import in_fold
 from prepcast.llm.exact_dedup import find_exact_duplicates
+from prepcast.llm.language_model import fit_language_model
+from prepcast.llm.near_dedup import find_near_duplicates
 from prepcast.llm.packing import pack_documents
+from prepcast.llm.passage_dedup import find_repeated_passages
 from prepcast.llm.quality_rules import judge_documents
 from prepcast.llm.token_store import write_token_store
 from prepcast.llm.tokens import tokenizer_file
@@ -20,11 +24,42 @@ BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
 GOOD_FROM_SCORE = 0.3
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one of them that stays."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's passages of 50 words or more that have occurred before, and its text without them."""
+    return find_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode each document, and give digests of its ids and of the decoded text."""
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER), decode=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "reused_bytes",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, the boilerplate that it loses, and whether it is kept."""
     return judge_documents(read_table(spark, data_dir, "documents")).drop("text")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is to a language model that has learnt from four folds out of five."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    columns = "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    return model.score(docs).select(*columns)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good, learnt from the labels of four folds out of five."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0)

@@ -1,6 +1,6 @@
 """Rows of uneven length in one flat array, so that a task works on many texts with each NumPy call."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -39,6 +39,10 @@ class Ragged:
         offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def from_rows(cls, rows: Sequence[np.ndarray]) -> Self:
+        return cls(np.concatenate(rows), offsets_of([len(row) for row in rows]))
+
     @classmethod
     def gather(cls, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Self:
         """One row for each slice of ``values``."""
@@ -59,9 +63,16 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def row_of(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.offsets, positions, "right") - 1
+
+    def view(self, dtype: str) -> Self:
+        """Rows of bytes, read as values of a NumPy type."""
+        return type(self)(self.values.view(dtype), self.offsets // np.dtype(dtype).itemsize)
+
     def sum_by_row(self, amounts: np.ndarray) -> np.ndarray:
         """Given an amount for each value, the total of each row."""
-        return np.bincount(self.owners, amounts, len(self)).astype(np.result_type(amounts, np.int64))
+        return np.add.reduceat(np.append(amounts, 0), self.offsets)[:-1] * (self.lengths > 0)
 
     def ended_with(self, value: int) -> Self:
         return type(self)(np.insert(self.values, self.offsets[1:], value), offsets_of(self.lengths + 1))
@@ -83,8 +94,9 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
-    """Cut batches into blocks of whole rows and bounded size, each with the bytes of its ``text`` column."""
+def text_blocks(batches: Iterable[pa.RecordBatch], columns: Sequence[str] = ("text",)) -> Iterator[tuple]:
+    """Cut batches into blocks of whole rows and bounded size. Yields each block and the bytes of its text columns."""
     for batch in batches:
-        for rows in slices_by_size(pc.binary_length(batch["text"]).to_numpy(), BLOCK_BYTES):
-            yield batch[rows], Ragged.from_arrow(batch["text"][rows])
+        sizes = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in columns)
+        for rows in slices_by_size(sizes, BLOCK_BYTES):
+            yield batch[rows], *(Ragged.from_arrow(batch[name][rows]) for name in columns)

@@ -79,7 +79,10 @@ class Encoder:
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(edges, texts.offsets)])
 
     def decode(self, ids: Ragged) -> pa.Array:
-        """The text of each row of ids, special tokens included."""
+        """The text of each row of ids, special tokens included. Unknown ids are skipped."""
+        known = (ids.values >= 0) & (ids.values < len(self._vocabulary))
+        if not known.all():
+            ids = Ragged(ids.values[known], offsets_of(ids.sum_by_row(known)))
         if self._tokenizer.decoder is not None:
             rows = [row.tolist() for row in ids]
             return pa.array(self._tokenizer.decode_batch(rows, skip_special_tokens=False), pa.string())
@@ -104,7 +107,10 @@ class Encoder:
         return np.rec.fromarrays([words, offsets[:-1], offsets[1:]], dtype=self._slots.dtype)
 
 
-def share_encoder(spark: SparkSession, tokenizer: PathLike) -> Callable[[], Encoder]:
+SharedEncoder = Callable[[], Encoder]
+
+
+def share_encoder(spark: SparkSession, tokenizer: PathLike) -> SharedEncoder:
     """Send a tokenizer file to the executors. In a task, the result gives the worker's own encoder.
 
     The encoder is kept with the broadcast, so its cache lasts from task to task and goes when the job is over.
