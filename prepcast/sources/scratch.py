@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _own_folders: dict[str, str] = {}
+_step_folder: ContextVar[Folder | None] = ContextVar("step_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -36,7 +39,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     with _lock:
         if application not in _own_folders:
             _own_folders[application] = f"{_shared_folder(spark).rstrip('/')}/prepcast-{uuid.uuid4().hex}"
-        return Folder(spark, _own_folders[application]) / f"{purpose}-{uuid.uuid4().hex}"
+        return (_step_folder.get() or Folder(spark, _own_folders[application])) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,6 +51,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scratch_folder(rows.sparkSession, "table").write_table(rows)
 
 
+def stored_step[Step: Callable[..., DataFrame]](step: Step) -> Step:
+    """Make a function of a DataFrame store its result and then remove the scratch tables that it made on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments: object) -> DataFrame:
+        result, work = (scratch_folder(rows.sparkSession, purpose) for purpose in ("table", "step"))
+        outer = _step_folder.set(work)
+        try:
+            return result.write_table(step(rows, *arguments))
+        finally:
+            _step_folder.reset(outer)
+            _remove(work)
+
+    return run
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage in the shared folder, keeping the partitions and the order of their rows."""
     _shared_folder(rows.sparkSession)

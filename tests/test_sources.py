@@ -11,7 +11,7 @@ from prepcast.sources import keyed_table
 from prepcast.sources.journal import Journal
 from prepcast.sources.keyed_table import KeyedTable
 from prepcast.sources.orders import read_orders
-from prepcast.sources.scratch import materialize, temporary_table
+from prepcast.sources.scratch import materialize, stored_step, temporary_table
 from prepcast.sources.tables import small_table
 from tests.made_up import order, raw_orders
 from tests.support import column_by
@@ -84,6 +84,20 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert not file.exists()
 
 
+def test_a_stored_step_keeps_only_its_result(spark):
+    made = []
+
+    @stored_step
+    def doubled(rows, times):
+        rows = materialize(rows.union(rows))
+        made.extend(Path(file.removeprefix("file://")) for file in rows.inputFiles())
+        return doubled(rows, times - 1) if times > 1 else rows
+
+    given = materialize(spark.range(3))
+    assert (doubled(given, 2).count(), given.count()) == (12, 3)
+    assert made and not any(file.exists() for file in made)
+
+
 def test_a_journal_shows_only_committed_entries(folder):
     journal = Journal(folder)
     journal.begin().commit(note="first")
