@@ -25,7 +25,7 @@ from prepcast.llm.order_minhash import ROUNDING, OrderMinHash, label_occurrences
 from prepcast.llm.ragged import Ragged, text_blocks
 from prepcast.operators.lookups import Lookup
 from prepcast.operators.ordering import first_per_key
-from prepcast.sources.scratch import materialize, materialize_with_id
+from prepcast.sources.scratch import materialize, materialize_with_id, stored_step
 
 _MEMBERS_PER_SLICE = 256
 _PIVOT_GROWTH = 16
@@ -83,6 +83,7 @@ def _contested(members: DataFrame, classes: DataFrame) -> DataFrame:
     return lookup.attach(members, salt_by=["doc_id"], how="inner").drop("n")
 
 
+@stored_step
 def _able_to_match(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The members whose shingles that no other class has, each of which costs an edit, fit in their budget."""
 
@@ -123,6 +124,7 @@ def _pivot_pairs(members: DataFrame, is_pivot: Column) -> DataFrame:
     )
 
 
+@stored_step
 def _classes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """``doc_id`` and ``class_id`` of the documents that are not the first of their class."""
     sketches = materialize(_sketches(texts, method))

@@ -26,7 +26,7 @@ from prepcast.llm.ragged import Ragged, text_blocks
 from prepcast.llm.suffixes import match_suffixes, select_anchors
 from prepcast.llm.words import hash_words, word_bounds
 from prepcast.operators.lookups import Lookup
-from prepcast.sources.scratch import materialize
+from prepcast.sources.scratch import materialize, stored_step
 
 MIN_WORDS = 50
 SUFFIXES_PER_SLICE = 1024
@@ -120,6 +120,7 @@ def _match_bucket(bucket: pa.Table, min_words: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
+@stored_step
 def _repeated_spans(texts: DataFrame, min_words: int, slice_size: int) -> DataFrame:
     """For each text with repeats, the ``starts`` and ``ends`` of spans that may overlap, in ascending order."""
     repeated, total = _repeated_anchors(texts, min_words, slice_size)
@@ -172,7 +173,7 @@ def _with_cuts(docs: DataFrame, min_words: int, slice_size: int, *more: Column)
     """Adds the struct ``cut``, which is null for texts that stay as they are. Only the others go to Python."""
     if min_words < 1:
         raise InputError(f"min_words must be positive, not {min_words}")
-    spans = materialize(_repeated_spans(keyed_texts(docs), min_words, slice_size))
+    spans = _repeated_spans(keyed_texts(docs), min_words, slice_size)
     returns = "text string, spans array<struct<start: long, end: long>>, removed long, left long"
     # Marked so that a filter on its result is not pushed down, which would run it twice.
     cut = F.arrow_udf(_cut_texts, returns).asNondeterministic()

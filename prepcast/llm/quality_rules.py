@@ -10,15 +10,15 @@ null or empty text has no words and is rejected. Rows without an id are left out
 result. The work on a text grows no faster than sorting its words does.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prepcast.functions.values import let
 from prepcast.llm.documents import TEXT_KEY, WORD, broadcast_if_small, keyed_texts, restore_rows, whole_row
 from prepcast.operators.lookups import Lookup
-from prepcast.sources.scratch import materialize
+from prepcast.sources.scratch import materialize, stored_step
 
 SYMBOL = "[#*$%&|<>]"
 
@@ -39,11 +39,6 @@ class QualityRules:
     min_percent_left: int = 30
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it. Spark would repeat it for every array element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
@@ -60,7 +55,7 @@ def _count_repeat_words(words: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
     windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window_at))
-    return F.when(F.size(words) > 3, _let(windows, covered)).otherwise(0)
+    return F.when(F.size(words) > 3, let(windows, covered)).otherwise(0)
 
 
 def _measures(text: Column) -> Column:
@@ -72,7 +67,7 @@ def _measures(text: Column) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             "n_repeat_words": _count_repeat_words(words),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
@@ -107,6 +102,7 @@ def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+@stored_step
 def _removals(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """For each text with boilerplate, the numbers of those lines and their words in all."""
     lines = materialize(_hashed_lines(texts))
@@ -122,7 +118,7 @@ def _removals(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _judge(docs: DataFrame, rules: QualityRules, *more: Column) -> DataFrame:
     texts = keyed_texts(docs, F.xxhash64(F.col(rules.host_column).cast("string")).alias("host"), *more)
-    removals = broadcast_if_small(materialize(_removals(texts, rules)), 16 + 4 * F.size("removed_lines"))
+    removals = broadcast_if_small(_removals(texts, rules), 16 + 4 * F.size("removed_lines"))
 
     def without_removed(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
@@ -137,7 +133,7 @@ def _judge(docs: DataFrame, rules: QualityRules, *more: Column) -> DataFrame:
         "kept": ~base_failed & ~depleted,
         "n_removed_lines": F.coalesce(F.array_size("removed_lines"), F.lit(0)).cast("long"),
         "n_removed_words": removed,
-        "new_text": F.when(removed > 0, _let(F.split("text", "\n"), without_removed)),
+        "new_text": F.when(removed > 0, let(F.split("text", "\n"), without_removed)),
     }
     return (
         texts.select("*", F.inline_outer(_measures(F.col("text"))))
