@@ -119,7 +119,7 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, tokenizer: PathLike) -> DataFrame:
-    """Per row, ``doc_id`` and the ``text`` of its ``ids``, special tokens included. Null and unknown ids are skipped."""
+    """Per row, ``doc_id`` and the ``text`` of its ``ids`` with special tokens. Null and unknown ids are skipped."""
     encoder = share_encoder(encoded.sparkSession, tokenizer)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

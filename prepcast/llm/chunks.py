@@ -65,9 +65,10 @@ def repair_joins(encoder: Encoder, texts: Ragged, edges: np.ndarray, ids: Ragged
             for start, end in ((low, joins[first]), (joins[last], high), (low, high))
         )
         stale_from, stale_to = ids.offsets[chunks[first]] - before.lengths, ids.offsets[chunks[last]] + after.lengths
-        left_agrees = _occur_at(ids.values, stale_from, before) & (_outermost(before, False) == _outermost(whole, False))
+        left_agrees = _occur_at(ids.values, stale_from, before)
+        left_agrees &= _outermost(before, last=False) == _outermost(whole, last=False)
         right_agrees = _occur_at(ids.values, stale_to - after.lengths, after)
-        right_agrees &= _outermost(after, True) == _outermost(whole, True)
+        right_agrees &= _outermost(after, last=True) == _outermost(whole, last=True)
         agrees = (left_agrees | (low == floor[first])) & (right_agrees | (high == ceiling[last]))
         if agrees.all():
             break

@@ -94,7 +94,9 @@ def _ranked_blocks(batch: pa.RecordBatch, index: pd.Index) -> Iterator[tuple[np.
         yield words.values.view(np.int64), Ragged(index.get_indexer(words.values.view(np.int64)), words.offsets)
 
 
-def _train_and_average(texts: DataFrame, listed: np.ndarray, start: Network, settings: LanguageModelSettings) -> Network:
+def _train_and_average(
+    texts: DataFrame, listed: np.ndarray, start: Network, settings: LanguageModelSettings
+) -> Network:
     """Let every task train a copy on its own texts, and average the copies in proportion to their tokens.
 
     Weights are summed slice by slice across the cluster, so that only their mean is collected.

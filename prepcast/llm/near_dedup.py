@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 from prepcast.llm.components import connected_components
 from prepcast.llm.documents import broadcast_if_small, restore_rows, select_texts, whole_row
 from prepcast.llm.order_minhash import ROUNDING, OrderMinHash, label_occurrences
-from prepcast.llm.ragged import Ragged, text_blocks
+from prepcast.llm.ragged import text_blocks
 from prepcast.operators.lookups import Lookup
 from prepcast.operators.ordering import first_per_key
 from prepcast.sources.scratch import materialize, materialize_with_id, stored_step
@@ -93,7 +93,8 @@ def _able_to_match(members: DataFrame, texts: DataFrame, method: OrderMinHash) -
             yield block.drop_columns("text").append_column("shingles", pa.array(labelled, pa.list_(pa.int64())))
 
     documents = members.select("doc_id", "class_id").distinct().join(texts, "doc_id")
-    listed = materialize_with_id(documents.mapInArrow(list_shingles, "doc_id long, class_id long, shingles array<long>"))
+    schema = "doc_id long, class_id long, shingles array<long>"
+    listed = materialize_with_id(documents.mapInArrow(list_shingles, schema))
     shingles = listed.select("id", "class_id", F.explode("shingles").alias("shingle"))
     common = (
         shingles.groupBy("shingle")
@@ -153,7 +154,7 @@ def _classes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def find_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Per ``doc_id``, its ``class_id``, the smallest id that a chain of near duplicates leads to, and if it is ``kept``.
+    """Per ``doc_id``, the smallest id that near duplicates link it to, ``class_id``, and whether it is ``kept``.
 
     Null, empty and blank texts form one class. A text of fewer words than a shingle matches only texts of the same
     words. Long texts are sketched and aligned whole. Rows that repeat an id are one document, which is linked through

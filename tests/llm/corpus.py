@@ -37,8 +37,8 @@ def lower_ascii(text: str | None) -> str:
 
 def prose(n_words: int, seed: object) -> str:
     """Random words that hardly ever repeat."""
-    chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(string.ascii_lowercase + "é", k=chance.randint(3, 9))) for _ in range(n_words))
+    chance, letters = random.Random(str(seed)), string.ascii_lowercase + "é"
+    return " ".join("".join(chance.choices(letters, k=chance.randint(3, 9))) for _ in range(n_words))
 
 
 def edited(text: str, places: Iterable[int], seed: object) -> str:
@@ -54,7 +54,7 @@ ODD_ROWS = [
     (3, " \t\n\x0b\x0c\r"),
     (4, "one"),
     (5, "ONE"),
-    (6, "İstanbul ΟΔΟΣ é no break   wide　 日本語 😀 \x00 it's <|endoftext|> 1234\r\n"),
+    (6, "İstanbul ΟΔΟΣ e\u0301 no\u00a0break\u00a0  wide\u3000 日本語 😀 \x00 it's <|endoftext|> 1234\r\n"),
     (7, prose(30_000, "long")),
     (8, "again " * 3_000),
     (9, "字" * 5_000),

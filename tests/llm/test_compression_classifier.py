@@ -25,7 +25,8 @@ def test_held_out_documents_are_ranked_and_calibrated(spark, medium_dir):
     rows = rows_of(quality_scores(spark, medium_dir))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in rows)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in rows)
-    scores, truth = np.array([(r["score"], labels[r["doc_id"]]) for r in rows if r["held_out"] and r["doc_id"] in labels]).T
+    held_out = [row for row in rows if row["held_out"] and row["doc_id"] in labels]
+    scores, truth = np.array([(row["score"], labels[row["doc_id"]]) for row in held_out]).T
     assert (scores[truth == 1][:, None] > scores[truth == 0]).mean() > 0.9
     assert np.mean((scores - truth) ** 2) < 0.6 * truth.var()
 

@@ -18,7 +18,7 @@ from tests.llm.corpus import ODD_ROWS, as_bytes, documents, library, library_ids
 from tests.support import rows_of
 
 # Bits of text whose encoding depends on what stands beside them.
-BITS = [*" \n\t\r'seé́  　\x1c\x85\x00Σİ1!.日😀", "  ", "the", "ing", "<|endof", "text|>"]
+BITS = [*" \n\t\r'seé\u0301\u00a0\u2003\u3000\x1c\x85\x00Σİ1!.日😀", "  ", "the", "ing", "<|endof", "text|>"]
 FRAGMENTS = st.lists(st.sampled_from(BITS), max_size=10).map("".join)
 
 both_tokenizers = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
@@ -83,8 +83,8 @@ def test_odd_and_shared_texts_make_the_round_trip_of_the_library(spark, name):
 
 
 def test_decoding_restores_the_text_and_skips_null_and_unknown_ids(spark):
-    text = dict(ODD_ROWS)[6]
-    rows = [(1, library_ids(BYTE_TOKENIZER, text)), (2, None), (3, [None, -1, 10**6, *library_ids(BYTE_TOKENIZER, "a")])]
+    text, (letter,) = dict(ODD_ROWS)[6], library_ids(BYTE_TOKENIZER, "a")
+    rows = [(1, library_ids(BYTE_TOKENIZER, text)), (2, None), (3, [None, -1, 10**6, letter])]
     decoded = decode_documents(small_table(spark, rows, "doc_id long, ids array<int>"), tokenizer_file(BYTE_TOKENIZER))
     assert dict(decoded.collect()) == {1: text, 2: "", 3: "a"}
 

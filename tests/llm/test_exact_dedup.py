@@ -40,7 +40,7 @@ def test_groups_are_exact_whichever_digests_the_summary_finds(spark, counters):
 
 def test_a_heavy_hitter_survives_a_summary_that_overflows_many_times(spark):
     digest = F.when(F.col("id") % 10 == 0, "hot").otherwise(F.col("id").cast("string")).alias("text_sha256")
-    digests = spark.range(30_000, numPartitions=5).select(F.col("id").alias("doc_id"), F.col("id").alias("row_id"), digest)
+    digests = spark.range(0, 30_000, 1, 5).select(F.col("id").alias("doc_id"), F.col("id").alias("row_id"), digest)
     winners = rows_of(heavy_winners(digests, 64))
     assert winners == [{"text_sha256": "hot", "keep_id": 29_990, "keep_row": 29_990, "group_size": 3000}]
 

@@ -12,7 +12,7 @@ from prepcast.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from prepcast.llm.order_minhash import OrderMinHash, label_occurrences
 from prepcast.llm.queries import near_duplicates
 from prepcast.sources.tables import small_table
-from tests.llm.corpus import ODD_ROWS, ODD_WITH_ID, as_bytes, documents, edited, lower_ascii, prose, stored_rows, words_of
+from tests.llm.corpus import ODD_ROWS, as_bytes, documents, edited, lower_ascii, prose, stored_rows, words_of
 from tests.support import column_by
 
 METHOD = OrderMinHash()
@@ -105,7 +105,7 @@ def test_classes_of_the_stored_documents_equal_those_of_all_pairs(spark, small_d
 def test_of_odd_rows_one_per_class_stays_unchanged(spark):
     docs = documents(spark, [*ODD_ROWS, (50, edited(dict(ODD_ROWS)[7], range(0, 30_000, 40), "long"))])
     kept = drop_near_duplicates(docs).collect()
-    assert sorted(row.doc_id for row in kept) == sorted(dict(ODD_WITH_ID).keys() - {2, 3, 5})
+    assert sorted(row.doc_id for row in kept) == sorted(dict(ODD_ROWS).keys() - {None, 2, 3, 5})
     assert set(kept) <= set(docs.collect())
 
 

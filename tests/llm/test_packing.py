@@ -35,7 +35,7 @@ def test_odd_rows_are_cut_into_buckets_without_padding_or_loss(spark, tmp_path):
     packed = pack(spark, ODD_ROWS)
     rows = packed.orderBy("sequence_id").collect()
     assert [(*row[:5], row.ids) for row in rows] == plain_pieces(ODD_WITH_ID)
-    assert [(row.sequence_id, row.offset, 2**row.bucket) for row in rows] == [(n, 0, r.length) for n, r in enumerate(rows)]
+    assert all((row.sequence_id, row.offset, 2**row.bucket) == (n, 0, row.length) for n, row in enumerate(rows))
     write_buckets(packed, str(tmp_path / "packed"))
     assert {row.length for row in spark.read.parquet(str(tmp_path / "packed" / "bucket=11")).collect()} == {2048}
 

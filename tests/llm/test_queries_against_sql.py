@@ -7,7 +7,10 @@ from tests.support import assert_same_rows
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.exact_duplicates, queries_sql.EXACT_DUPLICATES), (queries.quality_verdicts, queries_sql.QUALITY_VERDICTS)],
+    [
+        (queries.exact_duplicates, queries_sql.EXACT_DUPLICATES),
+        (queries.quality_verdicts, queries_sql.QUALITY_VERDICTS),
+    ],
     ids=["exact_duplicates", "quality_verdicts"],
 )
 def test_a_query_returns_what_its_sql_states(spark, medium_dir, query, statement):
