@@ -4,12 +4,12 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepcast.config import TOP_ITEMS
-from prepcast.errors import InputError
 from prepcast.features.extractor import Extractor
 from prepcast.functions.items import modal_item
 from prepcast.functions.values import constant, ratio_or_zero
@@ -18,9 +18,6 @@ from prepcast.operators.lookups import Lookup
 from prepcast.sources.schemas import LABEL
 from prepcast.sources.scratch import materialize
 
-# Every category widens every order's vector, so more than this many means that the column is no category.
-MAX_CATEGORIES = 10_000
-
 
 def one_hot(value: Column, categories: list[str | None]) -> Column:
     """A flag per category: 1 for the value's own, and all 0 for an unknown value."""
@@ -58,16 +55,17 @@ class KitchenMean(Extractor):
 
 @dataclass(frozen=True)
 class OneHot(Extractor):
-    """A flag for each value that a text column had in training, in sorted order with null last."""
+    """A flag for each value that a text column had in training, in sorted order with null last.
+
+    The flags form a sparse vector, so an order costs the same however many values there are.
+    """
 
     column: str = "import_source"
     categories: list[str | None] | None = None
 
     def fit(self, train: DataFrame) -> Self:
-        found = train.select(self.column).distinct().orderBy(F.asc_nulls_last(self.column)).take(MAX_CATEGORIES + 1)
-        if len(found) > MAX_CATEGORIES:
-            raise InputError(f"{self.column} has more than {MAX_CATEGORIES} values, too many for a flag each")
-        return replace(self, categories=[category for (category,) in found])
+        found = [category for (category,) in train.select(self.column).distinct().collect()]
+        return replace(self, categories=sorted(found, key=lambda category: (category is None, category)))
 
     def names(self) -> list[str]:
         return [f"{self.column}_{category}" for category in self.learnt(self.categories)]
@@ -79,8 +77,17 @@ class OneHot(Extractor):
         """The name of the feature that is 1; null for an unseen value."""
         return F.get(constant(self.names(), "array<string>"), (F.array_position(self.flags(), 1) - 1).cast("int"))
 
+    def prepare(self, orders: DataFrame) -> DataFrame:
+        if not self.names():
+            return orders
+        # A mark before each value leaves the empty text free to stand for null.
+        terms = ["" if category is None else f"={category}" for category in self.categories]
+        term = F.coalesce(F.concat(F.lit("="), F.col(self.column)), F.lit(""))
+        encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="_category", outputCol=f"_{self.column}_flags")
+        return encoder.transform(orders.withColumn("_category", F.array(term))).drop("_category")
+
     def columns(self) -> dict[str, Column]:
-        return {f"{self.column}_flags": array_to_vector(self.flags())} if self.names() else {}
+        return {f"{self.column}_flags": F.col(f"_{self.column}_flags")} if self.names() else {}
 
 
 @dataclass(frozen=True)

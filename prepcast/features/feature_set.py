@@ -56,10 +56,6 @@ class FittedFeatures(Model, MLWritable, MLReadable):
     def names(self) -> list[str]:
         return _feature_names(self.extractors)
 
-    @cached_property
-    def bin_widths(self) -> list[float]:
-        return [extractor.bin_width for extractor in self.extractors for _ in extractor.names()]
-
     def with_raw_vector(self, orders: DataFrame) -> DataFrame:
         """Add ``raw_features``, the unscaled sparse vector that the models start from."""
         return _with_raw_vector(orders, self.extractors)

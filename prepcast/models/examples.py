@@ -12,6 +12,7 @@ from prepcast.concurrency import shared_property
 from prepcast.errors import InputError
 from prepcast.features.feature_set import FeatureSet, FittedFeatures
 from prepcast.models.moments import moments_of
+from prepcast.models.tree_input import lay_out
 from prepcast.operators.splits import only
 from prepcast.sources.schemas import LABEL
 
@@ -37,3 +38,7 @@ class Examples:
     @shared_property
     def moments(self) -> np.ndarray:
         return moments_of(self.train, self.features.scaler)
+
+    @shared_property
+    def for_trees(self) -> DataFrame:
+        return lay_out(self.train, self.features.scaler)

@@ -1,7 +1,7 @@
 """What every kind of model offers. To add a kind, implement both and list the learner in ``catalog``."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -38,9 +38,18 @@ class Learner(ABC):
         """Roughly how often a fit goes over the training rows."""
         return 1
 
+    @property
+    def family(self) -> Hashable:
+        """Equal for settings that differ only in their ``passes``, if the longest fit contains all the others."""
+        return self
+
     @abstractmethod
-    def fit(self, examples: Examples, cores: int | None = None) -> Regressor:
-        """Learn from the training rows. ``cores`` is this fit's part of the cluster, if others run beside it."""
+    def fit(self, examples: Examples) -> Regressor:
+        """Learn from the training rows."""
+
+    def part_of(self, longer: Regressor) -> Regressor:
+        """What ``fit`` would give, taken from a fit of the same family with at least as many passes."""
+        return longer
 
     @abstractmethod
     def load(self, folder: Folder) -> Regressor:

@@ -57,7 +57,7 @@ class Ridge(_Penalised):
 
     model_type = "ridge"
 
-    def fit(self, examples: Examples, cores: int | None = None) -> LinearModel:
+    def fit(self, examples: Examples) -> LinearModel:
         return self.solve(examples.moments)
 
     def solve(self, moments: np.ndarray) -> LinearModel:
@@ -70,7 +70,7 @@ class Lasso(_Penalised):
 
     model_type = "lasso"
 
-    def fit(self, examples: Examples, cores: int | None = None) -> LinearModel:
+    def fit(self, examples: Examples) -> LinearModel:
         # With up to 4,096 features Spark ML reads the rows once and iterates on their moments.
         regression = LinearRegression(
             labelCol=LABEL, regParam=self.alpha, elasticNetParam=1.0, standardization=False, maxIter=5000, tol=1e-10

@@ -28,9 +28,9 @@ class PrepTimeModel:
     regressor: Regressor
 
     @classmethod
-    def fit(cls, examples: Examples, model_type: str | Learner, cores: int | None = None) -> Self:
+    def fit(cls, examples: Examples, model_type: str | Learner) -> Self:
         learner = learner_for(model_type)
-        return cls(learner, examples.features, learner.fit(examples, cores))
+        return cls(learner, examples.features, learner.fit(examples))
 
     @property
     def model_type(self) -> str:

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ _TABLE = "kitchen_models"
 def _fit_each_kitchen(examples: Examples, alpha: float, min_orders: int) -> DataFrame:
     """One row per kitchen with enough orders, holding its model for raw features.
 
-    A busy kitchen's orders are dealt out to several tasks. Each streams its part into moments of a fixed
-    size, and only those come together to be solved.
+    Most kitchens are solved by the task that has their orders. A busy kitchen's are dealt out to several
+    tasks. Each streams its part into moments of a fixed size, and only those come together to be solved.
     """
     train, scaler = examples.train, examples.features.scaler
     means, scales, side = scaler.means, scaler.scales, scaler.width + 2
@@ -40,23 +41,31 @@ def _fit_each_kitchen(examples: Examples, alpha: float, min_orders: int) -> Data
         moments = sum_products(batches, means, scales)
         yield pa.record_batch({"kitchen_id": [key[0].as_py()], "moments": [moments.ravel()]})
 
-    def solve(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = sum(batch["moments"].flatten().to_numpy().reshape(-1, side, side).sum(axis=0) for batch in batches)
+    def solved(key: tuple, moments: np.ndarray) -> pa.RecordBatch:
         offset, slopes = for_raw_features(*solve_ridge(moments, alpha), means, scales)
         model = {"kitchen_id": key[0].as_py(), "n_train": int(moments[0, 0]), "offset": offset, "slopes": slopes}
-        yield pa.RecordBatch.from_pylist([model])
+        return pa.RecordBatch.from_pylist([model])
+
+    def solve_orders(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield solved(key, sum_products(batches, means, scales))
+
+    def solve_parts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch["moments"].flatten().to_numpy().reshape(-1, side, side) for batch in batches)
+        yield solved(key, sum(part.sum(axis=0) for part in parts))
 
     sizes = materialize(train.groupBy("kitchen_id").count().where(F.col("count") >= min_orders))
-    part = F.pmod(F.xxhash64("order_id"), ways_to_split(train, F.col("count") / scaler.n_rows))
-    return materialize(
-        Lookup(sizes, ["kitchen_id"], "count")
-        .attach(train, how="inner")
-        .select("kitchen_id", part.alias("part"), *moment_inputs())
+    sized = Lookup(sizes, ["kitchen_id"], "count").attach(train, how="inner")
+    ways = ways_to_split(train, F.col("count") / scaler.n_rows)
+    schema = "kitchen_id STRING, n_train BIGINT, offset DOUBLE, slopes ARRAY<DOUBLE>"
+    ordinary = sized.where(ways == 1).select("kitchen_id", *moment_inputs()).groupBy("kitchen_id")
+    busy = (
+        sized.where(ways > 1)
+        .select("kitchen_id", F.pmod(F.xxhash64("order_id"), ways).alias("part"), *moment_inputs())
         .groupBy("kitchen_id", "part")
         .applyInArrow(sum_part, "kitchen_id STRING, moments ARRAY<DOUBLE>")
         .groupBy("kitchen_id")
-        .applyInArrow(solve, "kitchen_id STRING, n_train BIGINT, offset DOUBLE, slopes ARRAY<DOUBLE>")
     )
+    return materialize(ordinary.applyInArrow(solve_orders, schema).union(busy.applyInArrow(solve_parts, schema)))
 
 
 @dataclass(frozen=True)

@@ -1,70 +1,34 @@
 """Random forests and gradient-boosted trees, grown by Spark ML."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Hashable
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark import SparkContext
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepcast.concurrency import MAX_THREADS, map_concurrently
+from prepcast.concurrency import map_concurrently
 from prepcast.config import SEED
 from prepcast.features.feature_set import FittedFeatures
-from prepcast.features.scaling import RAW
-from prepcast.functions.vectors import doubles
 from prepcast.models.examples import Examples
 from prepcast.models.interfaces import Learner, Regressor
+from prepcast.models.tree_input import TREE_FEATURES, with_tree_features
 from prepcast.sources.folders import Folder
 from prepcast.sources.schemas import LABEL
-from prepcast.sources.scratch import checkpoint
-
-TREE_FEATURES = "_tree_features"
 
 # The deepest tree that Spark ML grows; it stands for "no limit".
 DEPTH_LIMIT = 30
 
-# Every partition builds and ships a full set of histograms for each level of a tree. A smaller one
-# would not earn that cost back, and a larger one would not fit a task's share of the cache.
-_MIN_PARTITION_ROWS = 2_000
-_MAX_PARTITION_ROWS = 500_000
-
+_GROVES = 8
+# What one task of a grove may hold in histograms; those of all groves can meet on one executor.
+_HISTOGRAM_MB = 64
 _FILE = "members.json"
 
 
-def tree_values(features: FittedFeatures) -> Column:
-    """The features as trees see them, as an array: a missing value is the training mean.
-
-    Standardising would move no order across any split and is left out. A feature with a bin width is
-    replaced by its bin; Spark ML finds the bins of the others.
-    """
-    means, widths = doubles(features.scaler.means), doubles(features.bin_widths)
-
-    def seen(value: Column, at: Column) -> Column:
-        filled = F.nanvl(value, means[at])
-        return F.when(widths[at] > 0, F.ceil(filled / widths[at])).otherwise(filled)
-
-    return F.transform(vector_to_array(F.col(RAW)), seen)
-
-
-def tree_input(rows: DataFrame, features: FittedFeatures, cores: int | None) -> DataFrame:
-    """Rows laid out for growing trees.
-
-    Spark ML pairs rows with their residuals and random draws by position, so a fixed order makes a fit
-    repeatable; this one also lets neighbouring rows update the same nodes. The checkpoint keeps the order
-    through the loss of an executor, and spares each of a fit's many jobs from shipping the plan behind it.
-    """
-    n_rows, cores = features.scaler.n_rows, cores or rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, n_rows // _MIN_PARTITION_ROWS), math.ceil(n_rows / _MAX_PARTITION_ROWS))
-    return checkpoint(
-        rows.repartition(partitions, "order_id")
-        .sortWithinPartitions("kitchen_id", LABEL, "order_id")
-        .select("split", LABEL, array_to_vector(tree_values(features)).alias(TREE_FEATURES))
-    )
-
-
 @dataclass(frozen=True)
 class TreeEnsemble(Regressor):
     """The weighted mean of one or more of Spark ML's tree models."""
@@ -73,7 +37,7 @@ class TreeEnsemble(Regressor):
     shares: list[float]
 
     def predict(self, rows: DataFrame, features: FittedFeatures, name: str) -> DataFrame:
-        rows = rows.withColumn(TREE_FEATURES, array_to_vector(tree_values(features)))
+        rows = with_tree_features(rows, features.scaler)
         parts = [f"_member_{place}" for place in range(len(self.members))]
         for member, part in zip(self.members, parts):
             rows = member.transform(rows, {member.predictionCol: part})
@@ -98,6 +62,17 @@ def _load_ensemble(folder: Folder, kind: type) -> TreeEnsemble:
     return TreeEnsemble(members, shares)
 
 
+def _first_trees(boosted: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """A boosted model as it was after ``count`` trees. Only the JVM has a constructor for that."""
+    gateway, whole = SparkContext.getOrCreate()._gateway, boosted._java_obj
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, count)
+    gateway.jvm.System.arraycopy(whole.trees(), 0, trees, 0, count)
+    weights = gateway.jvm.java.util.Arrays.copyOf(whole.treeWeights(), count)
+    part = regression.GBTRegressionModel(whole.uid(), trees, weights, whole.numFeatures())
+    return GBTRegressionModel(part).setFeaturesCol(TREE_FEATURES)
+
+
 @dataclass(frozen=True)
 class Forest(Learner):
     """Deep trees on resampled rows, averaged; every feature is eligible at every split."""
@@ -114,15 +89,12 @@ class Forest(Learner):
     def passes(self) -> int:
         return self.n_trees * self.max_depth
 
-    def fit(self, examples: Examples, cores: int | None = None) -> TreeEnsemble:
+    def fit(self, examples: Examples) -> TreeEnsemble:
         """Grow the trees in several groves side by side, each on all rows.
 
         Spark ML ships a forest's unfinished trees with every task, so one large forest is much slower.
         """
-        spark = examples.train.sparkSession
-        cores = cores or spark.sparkContext.defaultParallelism
-        groves = np.array_split(range(self.n_trees), min(self.n_trees, MAX_THREADS))
-        rows = tree_input(examples.train, examples.features, math.ceil(cores / len(groves)))
+        rows, groves = examples.for_trees, np.array_split(range(self.n_trees), min(self.n_trees, _GROVES))
 
         def grow(trees: np.ndarray) -> RandomForestRegressionModel:
             return RandomForestRegressor(
@@ -133,10 +105,11 @@ class Forest(Learner):
                 minInstancesPerNode=self.min_leaf_orders,
                 featureSubsetStrategy="all",
                 cacheNodeIds=True,
+                maxMemoryInMB=_HISTOGRAM_MB,
                 seed=int(np.random.default_rng([self.seed, trees[0]]).integers(2**31)),
             ).fit(rows)
 
-        members = map_concurrently(spark, grow, groves, threads=min(cores, MAX_THREADS))
+        members = map_concurrently(rows.sparkSession, grow, groves)
         return TreeEnsemble(members, [len(trees) / self.n_trees for trees in groves])
 
     def load(self, folder: Folder) -> TreeEnsemble:
@@ -173,6 +146,11 @@ class Boosted(Learner):
     def passes(self) -> int:
         return self.n_trees * self.depth
 
+    @property
+    def family(self) -> Hashable:
+        """Boosting only ever adds trees, so a long fit passes through every shorter one."""
+        return self.learning_rate, self.depth, self.min_leaf_orders, self.row_share, self.feature_share, self.seed
+
     def estimator(self) -> GBTRegressor:
         return GBTRegressor(
             featuresCol=TREE_FEATURES,
@@ -187,8 +165,11 @@ class Boosted(Learner):
             seed=self.seed,
         )
 
-    def fit(self, examples: Examples, cores: int | None = None) -> TreeEnsemble:
-        return TreeEnsemble([self.estimator().fit(tree_input(examples.train, examples.features, cores))], [1.0])
+    def fit(self, examples: Examples) -> TreeEnsemble:
+        return TreeEnsemble([self.estimator().fit(examples.for_trees)], [1.0])
+
+    def part_of(self, longer: TreeEnsemble) -> TreeEnsemble:
+        return replace(longer, members=[_first_trees(longer.members[0], self.n_trees)])
 
     def load(self, folder: Folder) -> TreeEnsemble:
         return _load_ensemble(folder, GBTRegressionModel)

@@ -14,7 +14,7 @@ from prepcast.jobs.retrain import CONTEST_SCHEMA, retrain
 from prepcast.jobs.train import TrainingRun, train_best_of, train_model, train_with_early_stopping, tune_model
 from prepcast.models.baseline import backtest_kitchen_means
 from prepcast.models.catalog import MAIN_TYPES
-from prepcast.models.early_stopping import CURVE_SCHEMA
+from prepcast.models.early_stopping import CURVE_SCHEMA, PATIENCE
 from prepcast.models.ensemble import average_models, fit_side_by_side
 from prepcast.models.examples import Examples
 from prepcast.models.interfaces import Learner
@@ -96,9 +96,12 @@ def compare_models(spark: SparkSession, data_dir: str, model_types: Sequence[str
     return small_table(spark, comparison, f"model_type STRING, n_val BIGINT, {metrics}, is_best BOOLEAN")
 
 
-def boosting_early_stopping(spark: SparkSession, data_dir: str, learner: Boosted = Boosted()) -> DataFrame:
-    """The boosted model's train and val error tree by tree, up to where more trees no longer help."""
-    return small_table(spark, _run(train_with_early_stopping, spark, data_dir, learner).reports["curve"], CURVE_SCHEMA)
+def boosting_early_stopping(
+    spark: SparkSession, data_dir: str, learner: Boosted = Boosted(), patience: int = PATIENCE
+) -> DataFrame:
+    """The boosted model's train and val error tree by tree, until ``patience`` trees in a row have not helped."""
+    run = _run(train_with_early_stopping, spark, data_dir, learner, patience)
+    return small_table(spark, run.reports["curve"], CURVE_SCHEMA)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, learner: Learner = Boosted()) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The tree models at full size, on held-out orders. They take minutes each: run them with ``pytest -m slow``."""
+"""The tree models at full size, on held-out orders. They take minutes each.
+
+The default model is always tested; ``pytest -m slow`` runs the others.
+"""
 
 import numpy as np
 import pytest
@@ -8,7 +11,7 @@ from prepcast.plans.training_sql import BASELINE_BACKTEST
 from tests.brute_force import PlainHistory, labels
 from tests.support import column_by, rows_of, run_sql
 
-pytestmark = pytest.mark.slow
+slow = pytest.mark.slow
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +31,13 @@ def error_of_kitchen_means(history, *splits):
 
 
 @pytest.mark.parametrize(
-    "name", ["train_boosted_trees", "train_leafwise_boosting", "train_random_forest", "ensemble_predictions"]
+    "name",
+    [
+        "train_boosted_trees",
+        pytest.param("train_leafwise_boosting", marks=slow),
+        pytest.param("train_random_forest", marks=slow),
+        pytest.param("ensemble_predictions", marks=slow),
+    ],
 )
 def test_trees_clearly_beat_the_kitchen_means(answer, history, name):
     errors = [abs(row["predicted"] - row["actual"]) for row in answer(name) if row["split"] != "train"]
@@ -36,20 +45,24 @@ def test_trees_clearly_beat_the_kitchen_means(answer, history, name):
     assert np.mean(errors) <= 0.9 * error_of_kitchen_means(history, "val", "test")
 
 
+@slow
 def test_all_compared_models_beat_the_kitchen_means(answer, history):
     assert max(row["mae"] for row in answer("compare_models")) < error_of_kitchen_means(history, "val")
 
 
+@slow
 def test_the_kitchen_is_among_the_most_important_features(answer):
     assert column_by(answer("feature_importance"), "feature", "importance_rank")["kitchen_id_encoded"] <= 10
 
 
+@slow
 def test_boosting_gains_before_it_stops(answer, history):
     errors = [row["val_rmse"] for row in answer("boosting_early_stopping")]
     of_the_mean = np.sqrt(np.mean((labels(history.only("val")) - history.features.overall) ** 2))
     assert min(errors) < min(errors[0], of_the_mean)
 
 
+@slow
 def test_the_tuned_model_beats_the_kitchen_means_across_folds(answer, medium_dir):
     bar = np.mean([row["mae"] for row in run_sql(medium_dir, BASELINE_BACKTEST)])
     assert min(row["cv_mae"] for row in answer("tune_boosted_trees")) < bar

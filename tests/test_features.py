@@ -7,8 +7,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from prepcast.errors import InputError, ModelError
-from prepcast.features import categories
+from prepcast.errors import ModelError
 from prepcast.features.basket import Complexity, Keywords
 from prepcast.features.categories import KitchenMean, ModalItem, OneHot
 from prepcast.features.extractor import Extractor
@@ -17,6 +16,7 @@ from prepcast.features.subtotal import OrderValue
 from prepcast.features.temporal import TimeOfOrder
 from prepcast.features.text import ItemTerms
 from prepcast.operators.cleaning import parse_orders
+from prepcast.sources.tables import small_table
 from tests.made_up import order, raw_orders
 from tests.support import column_by, run_together
 
@@ -117,10 +117,13 @@ def test_nothing_transforms_before_it_is_fitted(three_orders, unfitted):
         unfitted.transform(three_orders)
 
 
-def test_a_column_of_too_many_values_is_refused_and_not_cut_short(three_orders, monkeypatch):
-    monkeypatch.setattr(categories, "MAX_CATEGORIES", 2)
-    with pytest.raises(InputError, match="order_id has more than 2 values"):
-        OneHot("order_id").fit(three_orders)
+def test_any_number_of_categories_costs_an_order_one_stored_flag(spark):
+    values = ["", *(f"{number:05}" for number in range(10_050)), None]
+    encoder = OneHot().fit(small_table(spark, zip(values), "import_source STRING"))
+    orders = small_table(spark, zip(["", "10049", None, "new"]), "import_source STRING")
+    vectors = [row.import_source_flags for row in encoder.transform(orders).collect()]
+    assert encoder.categories == values
+    assert [vector.indices.tolist() for vector in vectors] == [[0], [10_050], [10_051], []]
 
 
 def test_added_extractors_are_fitted_scaled_and_saved_with_the_rest(three_orders, folder):

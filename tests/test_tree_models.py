@@ -1,26 +1,35 @@
 """Forests and boosted trees. Small models go through every step; ``test_default_models`` measures the full ones."""
 
 import math
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.linalg import SparseVector
 
 from prepcast.errors import ModelError
+from prepcast.features.scaling import RAW
 from prepcast.jobs.score import Predictor
+from prepcast.jobs.train import train_with_early_stopping
+from prepcast.models import shapley
 from prepcast.models.catalog import learner_for
+from prepcast.models.early_stopping import best_round
 from prepcast.models.ensemble import fit_side_by_side
 from prepcast.models.linear import Ridge
 from prepcast.models.model import PrepTimeModel
 from prepcast.models.registry import Registry
-from prepcast.models.shapley import read_trees, shapley_values
-from prepcast.models.trees import Boosted, Forest, Leafwise, tree_values
+from prepcast.models.shapley import shapley_values, tree_groups
+from prepcast.models.tree_input import TREE_FEATURES, tree_values
+from prepcast.models.trees import Boosted, Forest, Leafwise
 from prepcast.models.tuning import Search
-from prepcast.plans.inputs import history_examples, new_orders
+from prepcast.operators.accuracy import mean_metrics
+from prepcast.operators.splits import Timeline, only
+from prepcast.plans.inputs import clean_history, history_examples, new_orders, raw_history
 from tests.brute_force import labels
 from tests.made_up import order
-from tests.support import column_by, run_together
+from tests.support import assert_same_rows, column_by, run_together
 
 FOREST = Forest(n_trees=9, max_depth=4)
 BOOSTED = Boosted(n_trees=4, max_depth=3, learning_rate=0.3)
@@ -53,6 +62,10 @@ def models(examples):
     return {model.model_type: model for model in fit_side_by_side(examples, [Ridge(), FOREST, BOOSTED, LEAFWISE])}
 
 
+def val_error(model, examples, metric="mae"):
+    return model.outcomes(only(examples.rows, "val")).agg(*mean_metrics(metric)).first()[0]
+
+
 def test_the_defaults_are_the_agreed_settings():
     boosted, leafwise = Boosted().estimator(), Leafwise().estimator()
     assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getMinInstancesPerNode()) == (300, 7, 3)
@@ -113,11 +126,12 @@ def test_importances_are_ranked_shares_of_all_features(answers, models, plain):
         models["ridge"].ranked_importances()
 
 
-def test_the_comparison_marks_the_lowest_val_error(answers, plain):
+def test_the_comparison_marks_the_lowest_val_error(answers, models, examples, plain):
     rows = answers["compare_models"].result()
     errors = column_by(rows, "model_type", "mae")
     assert list(errors) == ["ridge", "forest", "boosted"]
     assert errors["ridge"] == pytest.approx(plain.ridge.errors(plain.only("val"))["mae"])
+    assert errors == pytest.approx({name: val_error(models[name], examples) for name in errors}, rel=1e-9)
     assert [row["model_type"] for row in rows if row["is_best"]] == [min(errors, key=errors.get)]
 
 
@@ -136,6 +150,61 @@ def test_boosting_stops_when_the_val_error_no_longer_falls(answers):
     assert [row for row in rows if row["is_best"]] == [min(rows, key=lambda row: row["val_rmse"])]
 
 
+def test_patience_waits_out_a_rise_but_not_a_long_one():
+    errors = [9, 5, 6, 7, 4, 4, 8, 8, 1]
+    assert [best_round(errors, patience) for patience in (1, 2, 3, 4)] == [2, 2, 5, 9]
+
+
+def test_the_saved_model_is_the_best_prefix_of_a_curve_that_rose_on_the_way(spark, small_dir, tmp_path):
+    learner = Boosted(n_trees=40, max_depth=2, learning_rate=0.5, row_share=0.5, feature_share=0.3)
+    run = train_with_early_stopping(spark, raw_history(spark, small_dir), tmp_path, learner, patience=4)
+    curve = run.reports["curve"]
+    (best,) = (row for row in curve if row["is_best"])
+    errors, loaded = [row["val_rmse"] for row in curve], Predictor.load(spark, tmp_path).model
+    assert len(curve) == best["n_trees"] + 4 and np.diff(errors[: best["n_trees"]]).max() > 0
+    assert loaded.learner.n_trees == loaded.regressor.members[0].getNumTrees == best["n_trees"]
+    assert val_error(loaded, history_examples(spark, small_dir), "rmse") == pytest.approx(min(errors))
+
+
+def test_costly_settings_are_drawn_as_often_as_cheap_ones():
+    drawn = [learner for seed in range(60) for learner in Search(seed=seed).candidates(Boosted())]
+    assert np.mean([learner.passes for learner in drawn]) == pytest.approx(300 * 6.25, rel=0.06)
+
+
+def test_leafwise_settings_that_give_the_same_model_count_as_one():
+    drawn = Search(n_draws=1000).candidates(Leafwise())
+    assert len(drawn) == len({(one.learning_rate, one.depth, one.n_trees, one.min_leaf_orders) for one in drawn}) == 108
+
+
+def test_a_prefix_of_a_long_fit_is_the_short_fit(examples, models):
+    short = replace(BOOSTED, n_trees=2)
+    prefix = PrepTimeModel(short, examples.features, short.part_of(models["boosted"].regressor))
+    assert val_error(prefix, examples) == val_error(PrepTimeModel.fit(examples, short), examples)
+
+
+def test_forests_can_be_tuned_too(spark, odd_dir):
+    timeline = Timeline(clean_history(spark, odd_dir))
+    stumps, deeper = Search(n_folds=1, grid={"max_depth": (1, 3)}).run(timeline, Forest(n_trees=2))
+    assert (stumps.learner.max_depth, len(stumps.fold_mae)) == (1, 1) and stumps.cv_mae != deeper.cv_mae
+
+
+def test_trees_get_the_features_unrounded_and_sparse(examples):
+    vectors = [row[TREE_FEATURES] for row in examples.for_trees.collect()]
+    raw = np.array([row[RAW].toArray() for row in examples.train.collect()])
+    expected = np.where(np.isnan(raw), examples.features.scaler.means, raw)
+    assert sorted(vector.toArray().tolist() for vector in vectors) == sorted(expected.tolist())
+    assert np.mean([isinstance(vector, SparseVector) for vector in vectors]) > 0.9
+
+
+@pytest.mark.parametrize("cores", [1, 64])
+def test_a_model_does_not_depend_on_the_cores_or_on_how_its_rows_arrive(examples, models, monkeypatch, cores):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+    elsewhere = replace(examples, train=examples.train.repartition(min(cores, 5)))
+    for learner in (BOOSTED, FOREST):
+        again = PrepTimeModel.fit(elsewhere, learner)
+        assert val_error(again, examples) == val_error(models[learner.model_type], examples)
+
+
 def test_a_search_draws_different_settings_from_the_grid_repeatably():
     drawn = Search().candidates(Boosted())
     assert len(set(drawn)) == 20
@@ -177,9 +246,9 @@ def shapley_by_definition(nodes, values):
 def test_shapley_values_match_their_definition(spark, answers, models, odd_dir):
     model, rows = models["boosted"], answers["tree_shapley_values"].result()
     (boosted,) = model.regressor.members
-    trees = list(zip(read_trees(spark, boosted), boosted.treeWeights))
-    vectors = model.features.with_raw_vector(new_orders(spark, odd_dir)).withColumn("seen", tree_values(model.features))
-    seen = column_by(vectors.select("order_id", "seen"), "order_id", "seen")
+    trees = [(nodes, boosted.treeWeights[tree]) for tree, nodes in next(tree_groups(spark, boosted)).items()]
+    vectors = model.features.with_raw_vector(new_orders(spark, odd_dir))
+    seen = column_by(vectors.select("order_id", tree_values(model.features.scaler).alias("seen")), "order_id", "seen")
     found = {(row["order_id"], row["position"]): row for row in rows}
     assert len(found) == len(rows) == len(seen) * len(model.features.names)
     for key, values in seen.items():
@@ -189,6 +258,12 @@ def test_shapley_values_match_their_definition(spark, answers, models, odd_dir):
         assert found[key, 0]["base_seconds"] + sum(shares) == pytest.approx(found[key, 0]["raw_prediction"])
 
 
+def test_shapley_values_add_up_over_groups_of_trees(spark, answers, models, odd_dir, monkeypatch):
+    monkeypatch.setattr(shapley, "NODES_PER_GROUP", 45)
+    found = shapley_values(models["boosted"], new_orders(spark, odd_dir))
+    assert_same_rows(found, answers["tree_shapley_values"].result())
+
+
 def test_shapley_values_need_boosted_trees(spark, models, odd_dir):
     with pytest.raises(ModelError, match="need boosted trees"):
         shapley_values(models["ridge"], new_orders(spark, odd_dir))
