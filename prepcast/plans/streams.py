@@ -6,9 +6,10 @@ Given the ``output`` folder of an earlier call, a query goes on from there and r
 from pyspark.sql import DataFrame, SparkSession
 
 from prepcast.models.examples import Examples
-from prepcast.models.registry import Registry
+from prepcast.models.linear import Ridge
+from prepcast.models.registry import Registry, load_model
 from prepcast.operators.splits import only
-from prepcast.plans.inputs import clean_history, new_orders, saved_ridge, split_history
+from prepcast.plans.inputs import clean_history, fitted_model, new_orders, split_history
 from prepcast.sources.folders import Folder
 from prepcast.sources.schemas import ORDER_FEED_SCHEMA, PREDICTION, PREDICTION_LOG_SCHEMA
 from prepcast.sources.scratch import scratch_folder
@@ -32,10 +33,18 @@ def stream_order_upsert(spark: SparkSession, data_dir: str, output: str | None =
     return keep_orders_current(_feed(spark, data_dir), _folder(spark, output)).wait()
 
 
-def stream_score_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A quote for each live order from a saved ridge model."""
-    model = saved_ridge(spark, data_dir)
-    return score_live_orders(_feed(spark, data_dir), model, _folder(spark, output)).wait()
+def stream_score_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None
+) -> DataFrame:
+    """A quote for each live order from the saved model at ``models``, or else from a ridge model of the history.
+
+    The job keeps a copy of the model with its results, and goes on quoting with that whenever it is resumed.
+    """
+    folder = _folder(spark, output)
+    own = Registry(folder / "model")
+    if not own.latest():
+        own.save(load_model(Folder(spark, models)) if models else fitted_model(spark, data_dir, Ridge()))
+    return score_live_orders(_feed(spark, data_dir), own.folder, folder).wait()
 
 
 def stream_accuracy_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -46,6 +46,12 @@ class Journal:
     def latest(self) -> Entry | None:
         return next(self.newest_first(), None)
 
+    def retire(self, entry: Entry) -> None:
+        """Shelve an entry that nothing reads any more under ``retired``, so that listings stay short. It is kept."""
+        (system, shelf), (_, path) = (self.folder / "retired").hadoop(), entry.folder.hadoop()
+        if not (system.mkdirs(shelf) and system.rename(path, shelf.suffix(f"/{path.getName()}"))):
+            raise OSError(f"cannot retire {entry.folder.path}")
+
     def begin(self, number: int | None = None) -> Entry:
         """A new entry to write into and then commit; by default it follows the latest."""
         if number is None:

@@ -1,6 +1,6 @@
-"""A Parquet table that a stream keeps current by upserts."""
+"""A Parquet table that a stream keeps current by upserts, at a cost that follows the changed rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,22 +8,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from prepcast.operators.ordering import first_per_key
+from prepcast.sources.buckets import BUCKET, in_buckets_of, write_bucketed
 from prepcast.sources.folders import Folder
 from prepcast.sources.journal import Entry, Journal
 from prepcast.sources.tables import read_parts
 
-# Every so many versions the whole table is written out, so that a read never opens more parts than this.
-VERSIONS_PER_SNAPSHOT = 32
+# Every 8th version merges the last 8, every 64th the last 64, and so on. After n versions a row has been rewritten,
+# and a read opens parts, in proportion to log n.
+VERSIONS_PER_MERGE = 8
 
 _VERSION = "_version"
 
 
+def _covers_from(version: int) -> int:
+    """The first of the versions whose changes this one holds."""
+    span = 1
+    while version and version % (span * VERSIONS_PER_MERGE) == 0:
+        span *= VERSIONS_PER_MERGE
+    return 0 if version == span > 1 else version - span + 1
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Each version holds only the rows it changed, and a reader takes the newest row of each key.
 
     Writing a version a second time changes nothing, so a micro-batch can be replayed. A key whose newest
-    row fails the SQL condition ``exists`` counts as deleted.
+    row fails the SQL condition ``exists`` counts as deleted. Versions that a merge has replaced are retired at
+    the next merge, so a DataFrame from ``read`` stays usable for at least ``VERSIONS_PER_MERGE`` further versions.
     """
 
     folder: Folder
@@ -32,20 +43,18 @@ class KeyedTable:
     exists: str = "true"
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The table, now or as it was ``before`` a version; with ``keys_of``, only the keys that those rows have."""
-        parts = []
-        for entry in Journal(self.folder).newest_first():
-            if before is None or entry.number < before:
-                is_snapshot = entry.manifest()["snapshot"]
-                parts.append(entry.folder / ("snapshot" if is_snapshot else "changed"))
-                if is_snapshot:
-                    break
+        """The table, now or as it was ``before`` a recent version.
+
+        With ``keys_of``, only the keys that those rows have are returned, and only their buckets are read.
+        """
+        parts = [self._part(entry) for entry in self._needed(before)]
         rows = self._stored(*parts)
-        if keys_of is not None:
-            rows = rows.join(keys_of.select(*self.keys), list(self.keys), "left_semi")
+        if parts and keys_of is not None:
+            wanted = keys_of.select(*self.keys)
+            rows = in_buckets_of(rows, wanted, self.keys).join(wanted, list(self.keys), "left_semi")
         if len(parts) > 1:
-            rows = first_per_key(rows, self.keys, [F.desc(_VERSION)])
-        return rows.where(self.exists).select(*self._columns)
+            rows = self._newest(rows)
+        return rows.where(self.exists).select(*StructType.fromDDL(self.schema).names)
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as they are stored."""
@@ -59,7 +68,7 @@ class KeyedTable:
         else:
             entry = journal.begin(version)
             self._write(rows, entry)
-        return self._stored(entry.folder / "changed").drop(_VERSION)
+        return self._stored(entry.folder / "changed").drop(_VERSION, BUCKET)
 
     def upsert_and_diff(self, rows: DataFrame, version: int) -> DataFrame:
         """Upsert, and return the new rows with ``sign`` 1 and those that they replace with ``sign`` -1."""
@@ -70,19 +79,37 @@ class KeyedTable:
     def is_started(self) -> bool:
         return Journal(self.folder).latest() is not None
 
-    @property
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+    def _needed(self, before: int | None) -> Iterator[Entry]:
+        """Newest first, the versions that no later one before ``before`` has merged."""
+        for entry in Journal(self.folder).newest_first():
+            if before is None or entry.number < before:
+                yield entry
+                before = _covers_from(entry.number)
+
+    def _part(self, entry: Entry) -> Folder:
+        return entry.folder / ("merged" if _covers_from(entry.number) < entry.number else "changed")
 
     def _stored(self, *parts: Folder) -> DataFrame:
-        return read_parts(self.folder.spark, [part.path for part in parts], f"{self.schema}, {_VERSION} BIGINT")
+        schema = f"{self.schema}, {_VERSION} BIGINT, {BUCKET} INT"
+        return read_parts(self.folder.spark, [part.path for part in parts], schema)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, [F.desc(_VERSION)])
 
     def _write(self, rows: DataFrame, entry: Entry) -> None:
-        stamp = F.lit(entry.number).cast("long")
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
-        changed = (entry.folder / "changed").write_table(typed.withColumn(_VERSION, stamp))
-        is_snapshot = entry.number > 0 and entry.number % VERSIONS_PER_SNAPSHOT == 0
-        if is_snapshot:
-            unchanged = self.read().join(changed, list(self.keys), "left_anti").withColumn(_VERSION, stamp)
-            (entry.folder / "snapshot").write_table(changed.where(self.exists).unionByName(unchanged))
-        entry.commit(snapshot=is_snapshot)
+        changed, first = entry.folder / "changed", _covers_from(entry.number)
+        write_bucketed(changed, typed.withColumn(_VERSION, F.lit(entry.number).cast("long")), self.keys, regroup=False)
+        if first < entry.number:
+            parts = (self._part(earlier) for earlier in self._needed(entry.number) if earlier.number >= first)
+            merged = self._newest(self._stored(changed, *parts))
+            # A deleted key must go on hiding its older rows for as long as there are any.
+            write_bucketed(self._part(entry), merged if first else merged.where(self.exists), self.keys)
+            self._retire_merged(up_to=entry.number - VERSIONS_PER_MERGE)
+        entry.commit()
+
+    def _retire_merged(self, up_to: int) -> None:
+        journal, needed = Journal(self.folder), set(self._needed(up_to + 1))
+        for entry in list(journal.newest_first()):
+            if entry.number <= up_to and entry not in needed:
+                journal.retire(entry)

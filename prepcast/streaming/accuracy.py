@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from prepcast.functions.times import start_of_hour
 from prepcast.functions.values import finite, flag, named, percent
 from prepcast.operators.accuracy import TOLERANCES, error
+from prepcast.sources.buckets import in_buckets_of
 from prepcast.sources.folders import Folder
 from prepcast.sources.keyed_table import KeyedTable
 from prepcast.sources.schemas import LABEL, PREDICTION
-from prepcast.sources.scratch import materialize, temporary_table
+from prepcast.sources.scratch import temporary_table
+from prepcast.streaming.outcomes import store_by_order
 from prepcast.streaming.running import LiveJob, on_changes
 from prepcast.streaming.totals import new_totals
 
@@ -34,7 +36,7 @@ def monitor_accuracy(log: DataFrame, orders: DataFrame, output: Folder, every: s
     A stateful query cannot re-plan a join. So the labels are joined to each stored micro-batch instead,
     where Spark knows the batch's size and splits an order that was predicted very often.
     """
-    labels, table = materialize(orders.select("order_id", F.col(LABEL).alias("actual"))), hourly_table(output)
+    labels, table = store_by_order(orders, F.col(LABEL).alias("actual")), hourly_table(output)
     amounts = {
         "n_predictions": F.lit(1),
         "total_error": error(),
@@ -50,8 +52,9 @@ def monitor_accuracy(log: DataFrame, orders: DataFrame, output: Folder, every: s
 
     def update(predictions: DataFrame, version: int) -> None:
         with temporary_table(output.spark, predictions) as stored:
-            matched = stored.join(labels, "order_id").select(*_KEYS, *named(amounts))
-            table.upsert(new_totals(table, matched, version).withColumns(metrics), version)
+            matched = stored.join(in_buckets_of(labels, stored, ["order_id"]), "order_id")
+            with new_totals(table, matched.select(*_KEYS, *named(amounts)), version) as totals:
+                table.upsert(totals.withColumns(metrics), version)
 
     usable = log.withColumn("predicted", finite(PREDICTION)).where(F.isnotnull("predicted"))
     fresh = usable.dropDuplicates(["log_seq"]).withColumn("hour_start", start_of_hour("predicted_at"))

@@ -8,13 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from prepcast.functions.values import fenced
 from prepcast.operators.cleaning import has_keys, parse_orders
-from prepcast.sources.folders import Folder
 from prepcast.sources.order_json import parse_order, raw_order_columns
-from prepcast.streaming.running import start
 
 
 def _with_order(feed: DataFrame) -> DataFrame:
@@ -26,22 +23,28 @@ def valid_messages(feed: DataFrame) -> DataFrame:
     return parse_orders(_with_order(feed).select("message_seq", *raw_order_columns(F.col("order"))).where(has_keys()))
 
 
-def invalid_messages(feed: DataFrame) -> DataFrame:
-    """All other messages, with the ``reason``."""
+def orders_and_rejects(feed: DataFrame, *aggregates: Column, count_once: bool = False) -> DataFrame:
+    """The ``aggregates`` of each order's valid messages, and a row for each other message, from one parse.
+
+    The struct ``rejected`` is null for an order, and otherwise has the message with the ``reason``. With
+    ``count_once``, the aggregates see a repeated message only once.
+    """
     reason = (
         F.when(F.isnull("payload") | ~F.col("payload").rlike(r"\S"), "empty")
         .when(F.isnull("order"), "malformed")
         .when(F.isnull("order.order_id"), "missing_order_id")
         .when(F.isnull("order.kitchen_id"), "missing_kitchen_id")
     )
-    return _with_order(feed).select(*feed.columns, reason.alias("reason")).where(F.isnotnull("reason"))
-
-
-def set_invalid_aside(feed: DataFrame, output: Folder, every: str | None) -> StreamingQuery:
-    """Append each invalid message once to the table ``rejected``."""
-    rejected = invalid_messages(feed).dropDuplicates(["message_seq"])
-    writer = rejected.writeStream.format("parquet").option("path", (output / "rejected").path)
-    return start(writer, output / "rejected-checkpoint", every)
+    rejected = F.when(F.isnotnull("reason"), F.struct("message_seq", "received_at", "payload", "reason"))
+    messages = parse_orders(
+        _with_order(feed)
+        .withColumn("reason", reason)
+        .select("message_seq", rejected.alias("rejected"), *raw_order_columns(F.col("order")))
+    )
+    if count_once:
+        messages = messages.dropDuplicates(["message_seq"])
+    groups = messages.groupBy("order_id", F.col("rejected.message_seq").alias("rejected_seq"))
+    return groups.agg(*aggregates, F.first("rejected").alias("rejected")).drop("rejected_seq")
 
 
 def from_first_message(fields: Sequence[str], among: Column | None = None) -> Column:

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepcast.functions.values import named
 from prepcast.sources.folders import Folder
 from prepcast.sources.keyed_table import KeyedTable
 from prepcast.sources.schemas import COMPLETED, LABEL, PLACED
-from prepcast.sources.scratch import materialize
 from prepcast.streaming.feed import from_first_message, valid_messages
-from prepcast.streaming.outcomes import first_outcomes, lessons
+from prepcast.streaming.outcomes import first_outcomes, lessons, store_by_order
 from prepcast.streaming.running import LiveJob, on_changes
 from prepcast.streaming.totals import new_totals
 
@@ -19,7 +17,7 @@ VOLUME_SLIDE = "15 minutes"
 
 def volume_table(output: Folder) -> KeyedTable:
     schema = "kitchen_id STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, n_orders BIGINT"
-    return KeyedTable(output / "volume", ["kitchen_id", "window_start"], schema)
+    return KeyedTable(output / "volume", ["kitchen_id", "window_start", "window_end"], schema)
 
 
 def queue_table(output: Folder) -> KeyedTable:
@@ -33,17 +31,28 @@ def mean_table(output: Folder) -> KeyedTable:
 
 
 def track_volume(feed: DataFrame, output: Folder, every: str | None = None) -> LiveJob[DataFrame]:
-    """Count each kitchen's distinct orders in sliding windows of the time they were placed."""
-    counts = (
+    """Count each kitchen's distinct orders in sliding windows of the time they were placed.
+
+    An order's windows are gathered inside each task first, so one that is sent very often shuffles a row per task
+    and has one row of state. The counts then change by the windows that are new to it.
+    """
+    windows = (
         valid_messages(feed)
         .select("kitchen_id", "order_id", F.window(PLACED, VOLUME_WINDOW, VOLUME_SLIDE))
-        .select("kitchen_id", "order_id", *named({f"window_{end}": F.col("window")[end] for end in ("start", "end")}))
-        .dropDuplicates()
-        .groupBy("kitchen_id", "window_start", "window_end")
-        .agg(F.count("*").alias("n_orders"))
+        .groupBy("kitchen_id", "order_id")
+        .agg(F.collect_set("window").alias("windows"))
     )
-    table = volume_table(output)
-    return LiveJob([on_changes(counts, table.upsert, output, every)], table.read)
+    schema = "kitchen_id STRING, order_id STRING, windows ARRAY<STRUCT<start: TIMESTAMP_NTZ, end: TIMESTAMP_NTZ>>"
+    counted, table = KeyedTable(output / "orders", ["kitchen_id", "order_id"], schema), volume_table(output)
+
+    def update(changed: DataFrame, version: int) -> None:
+        amounts = counted.upsert_and_diff(changed, version).select(
+            "kitchen_id", F.inline("windows").alias("window_start", "window_end"), F.col("sign").alias("n_orders")
+        )
+        with new_totals(table, amounts, version) as totals:
+            table.upsert(totals, version)
+
+    return LiveJob([on_changes(windows, update, output, every)], table.read)
 
 
 def track_queues(feed: DataFrame, output: Folder, every: str | None = None) -> LiveJob[DataFrame]:
@@ -74,20 +83,20 @@ def track_queues(feed: DataFrame, output: Folder, every: str | None = None) -> L
             .groupBy("kitchen_id")
             .agg(F.count("*").alias("n_open"), F.min(PLACED).alias("oldest_open_at"))
         )
-        totals = new_totals(queues, changes.select("kitchen_id", F.col("sign").alias("n_orders")), version)
-        queues.upsert(totals.join(waiting, "kitchen_id", "left").fillna({"n_open": 0}), version)
+        with new_totals(queues, changes.select("kitchen_id", F.col("sign").alias("n_orders")), version) as totals:
+            queues.upsert(totals.join(waiting, "kitchen_id", "left").fillna({"n_open": 0}), version)
 
     return LiveJob([on_changes(states, update, output, every)], queues.read)
 
 
 def track_means(feed: DataFrame, history: DataFrame, output: Folder, every: str | None = None) -> LiveJob[DataFrame]:
     """Start from the kitchen means of the clean ``history`` and add live orders to them as they finish."""
-    history, means = materialize(history.select("order_id", "kitchen_id", LABEL)), mean_table(output)
+    history, means = store_by_order(history, "kitchen_id", LABEL), mean_table(output)
 
     def add(amounts: DataFrame, version: int) -> None:
         mean = F.try_divide("total_seconds", F.col("n_history") + F.col("n_live"))
-        totals = new_totals(means, amounts.toDF("kitchen_id", "n_history", "n_live", "total_seconds"), version)
-        means.upsert(totals.withColumn("mean_seconds", mean), version)
+        with new_totals(means, amounts.toDF("kitchen_id", "n_history", "n_live", "total_seconds"), version) as totals:
+            means.upsert(totals.withColumn("mean_seconds", mean), version)
 
     def update(outcomes: DataFrame, version: int) -> None:
         live, sign = lessons(outcomes, version, history, output), F.col("sign")

@@ -13,8 +13,7 @@ from prepcast.models.model import PrepTimeModel
 from prepcast.models.moments import moments_of
 from prepcast.models.registry import Registry
 from prepcast.sources.folders import Folder
-from prepcast.sources.scratch import materialize
-from prepcast.streaming.outcomes import first_outcomes, lessons
+from prepcast.streaming.outcomes import first_outcomes, lessons, store_by_order
 from prepcast.streaming.running import LiveJob, on_changes
 
 _PROGRESS = "progress"
@@ -41,7 +40,7 @@ def keep_learning(
     The features stay as they were fitted. Orders of the clean ``history`` are not learnt when they come again.
     """
     registry = Registry(output)
-    first, known = registry.load(), materialize(history.select("order_id"))
+    first, known = registry.load(), store_by_order(history)
 
     def update(outcomes: DataFrame, batch: int) -> None:
         live = lessons(outcomes, batch, known, output)

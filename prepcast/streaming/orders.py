@@ -1,13 +1,16 @@
 """One current row, and one prediction, for each live order."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepcast.models.registry import load_model
 from prepcast.sources.folders import Folder
 from prepcast.sources.keyed_table import KeyedTable
-from prepcast.sources.schemas import COMPLETED, LABEL, PARSED_SCHEMA, PLACING_FIELDS, PREDICTION
-from prepcast.streaming.feed import first_messages, from_first_message, set_invalid_aside, valid_messages
+from prepcast.sources.schemas import COMPLETED, LABEL, ORDER_FEED_SCHEMA, PARSED_SCHEMA, PLACING_FIELDS, PREDICTION
+from prepcast.sources.scratch import temporary_table
+from prepcast.streaming.feed import from_first_message, orders_and_rejects
 from prepcast.streaming.running import LiveJob, on_changes
 
 
@@ -20,22 +23,38 @@ def prediction_table(output: Folder) -> KeyedTable:
     return KeyedTable(output / "predictions", ["order_id"], schema)
 
 
+def rejected_table(output: Folder) -> KeyedTable:
+    return KeyedTable(output / "rejected", ["message_seq"], f"{ORDER_FEED_SCHEMA}, reason STRING")
+
+
+def _upsert_both(
+    stream: DataFrame, finish: Callable[[DataFrame], DataFrame], table: KeyedTable, output: Folder, every: str | None
+) -> LiveJob[DataFrame]:
+    """Of each micro-batch of ``orders_and_rejects``, store the finished orders and set the invalid messages aside."""
+
+    def update(changed: DataFrame, version: int) -> None:
+        with temporary_table(output.spark, changed) as stored:
+            orders, rejects = stored.where(F.isnull("rejected")), stored.where(F.isnotnull("rejected"))
+            table.upsert(finish(orders), version)
+            rejected_table(output).upsert(rejects.select("rejected.*"), version)
+
+    return LiveJob([on_changes(stream, update, output, every)], table.read)
+
+
 def keep_orders_current(feed: DataFrame, output: Folder, every: str | None = None) -> LiveJob[DataFrame]:
     """An order's first message says what was ordered, and its first message with a label how it ended."""
-    orders = (
-        valid_messages(feed)
-        .dropDuplicates(["message_seq"])
-        .groupBy("order_id")
-        .agg(
-            from_first_message(PLACING_FIELDS).alias("placed"),
-            from_first_message([COMPLETED, LABEL], among=F.isnotnull(LABEL)).alias("finished"),
-            F.count("*").alias("n_messages"),
-        )
-        .select("order_id", "placed.*", "finished.*", "n_messages")
+
+    def flatten(orders: DataFrame) -> DataFrame:
+        return orders.select("order_id", "placed.*", "finished.*", "n_messages")
+
+    stream = orders_and_rejects(
+        feed,
+        from_first_message(PLACING_FIELDS).alias("placed"),
+        from_first_message([COMPLETED, LABEL], among=F.isnotnull(LABEL)).alias("finished"),
+        F.count("*").alias("n_messages"),
+        count_once=True,
     )
-    table = order_table(output)
-    upserting = on_changes(orders, table.upsert, output, every)
-    return LiveJob([upserting, set_invalid_aside(feed, output, every)], table.read)
+    return _upsert_both(stream, flatten, order_table(output), output, every)
 
 
 def score_live_orders(
@@ -45,7 +64,10 @@ def score_live_orders(
 
     If an earlier message turns up later, its quote replaces the stored one.
     """
-    model, table = load_model(saved_model), prediction_table(output)
-    orders = first_messages(valid_messages(feed), ["message_seq", *PLACING_FIELDS])
-    scoring = on_changes(model.quote(orders), table.upsert, output, every)
-    return LiveJob([scoring, set_invalid_aside(feed, output, every)], table.read)
+    model = load_model(saved_model)
+
+    def quote(orders: DataFrame) -> DataFrame:
+        return model.quote(orders.select("order_id", "first.*"))
+
+    stream = orders_and_rejects(feed, from_first_message(["message_seq", *PLACING_FIELDS]).alias("first"))
+    return _upsert_both(stream, quote, prediction_table(output), output, every)

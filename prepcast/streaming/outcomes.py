@@ -1,16 +1,24 @@
 """Finished live orders that may be learnt from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepcast.operators.cleaning import has_usable_label
 from prepcast.operators.lookups import unknown_to
+from prepcast.sources.buckets import in_buckets_of, write_bucketed
 from prepcast.sources.folders import Folder
 from prepcast.sources.keyed_table import KeyedTable
 from prepcast.sources.schemas import COMPLETED, LABEL, PARSED_SCHEMA, PLACING_FIELDS
+from prepcast.sources.scratch import scratch_folder
 from prepcast.streaming.feed import first_messages, valid_messages
 
 
+def store_by_order(history: DataFrame, *columns: Column | str) -> DataFrame:
+    """Store columns of the history so that a micro-batch reads only the buckets of its own orders."""
+    rows = history.select("order_id", *columns)
+    return write_bucketed(scratch_folder(history.sparkSession, "history"), rows, ["order_id"], regroup=False)
+
+
 def first_outcomes(feed: DataFrame) -> DataFrame:
     """Per order, its first message with a label, whether or not that label is usable."""
     return first_messages(valid_messages(feed).where(F.isnotnull(LABEL)), [*PLACING_FIELDS, COMPLETED, LABEL])
@@ -19,7 +27,7 @@ def first_outcomes(feed: DataFrame) -> DataFrame:
 def lessons(outcomes: DataFrame, version: int, history: DataFrame, output: Folder) -> DataFrame:
     """Record a micro-batch of ``first_outcomes``, and return the orders to learn (``sign`` 1) and to unlearn (-1).
 
-    An order is unlearnt when an earlier message of it turns up. Orders of the history are known already.
+    An order is unlearnt when an earlier message of it turns up. Orders of the stored history are known already.
     """
     changes = KeyedTable(output / "outcomes", ["order_id"], PARSED_SCHEMA).upsert_and_diff(outcomes, version)
-    return unknown_to(changes.where(has_usable_label()), history, "order_id")
+    return unknown_to(changes.where(has_usable_label()), in_buckets_of(history, changes, ["order_id"]), "order_id")

@@ -1,19 +1,19 @@
 """Stored sums that each micro-batch adds to."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepcast.sources.keyed_table import KeyedTable
+from prepcast.sources.scratch import temporary_table
 
 
-def new_totals(table: KeyedTable, amounts: DataFrame, version: int) -> DataFrame:
+@contextmanager
+def new_totals(table: KeyedTable, amounts: DataFrame, version: int) -> Iterator[DataFrame]:
     """For the keys in ``amounts``: each of their other columns, summed and added to what the table held before."""
-    stored = table.read(before=version).select(*amounts.columns)
-    sums = (F.sum(name).alias(name) for name in amounts.columns if name not in table.keys)
-    return (
-        amounts.withColumn("_touched", F.lit(True))
-        .union(stored.withColumn("_touched", F.lit(False)))
-        .groupBy(*table.keys)
-        .agg(*sums, F.bool_or("_touched").alias("_touched"))
-        .where("_touched")
-    )
+    sums = [F.sum(name).alias(name) for name in amounts.columns if name not in table.keys]
+    with temporary_table(table.folder.spark, amounts.groupBy(*table.keys).agg(*sums)) as added:
+        stored = table.read(before=version, keys_of=added).select(*added.columns)
+        yield added.union(stored).groupBy(*table.keys).agg(*sums)

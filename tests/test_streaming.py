@@ -20,9 +20,9 @@ from prepcast.streaming.accuracy import monitor_accuracy
 from prepcast.streaming.feed import first_messages, valid_messages
 from prepcast.streaming.kitchens import track_means, track_queues, track_volume
 from prepcast.streaming.learning import keep_learning, seed_online_model
-from prepcast.streaming.orders import keep_orders_current, score_live_orders
+from prepcast.streaming.orders import keep_orders_current, rejected_table, score_live_orders
 from tests.brute_force import PlainRidge
-from tests.support import assert_same_rows, column_by, rows_of, run_sql
+from tests.support import assert_same_rows, column_by, run_sql
 
 SCHEMAS = {"order_feed": ORDER_FEED_SCHEMA, "prediction_log": PREDICTION_LOG_SCHEMA}
 
@@ -136,7 +136,7 @@ def test_no_order_is_learnt_twice_and_superseded_ones_are_unlearnt(spark, ends,
 @pytest.mark.parametrize("job", ["orders", "scores"])
 def test_each_invalid_message_is_set_aside_once_with_its_reason(ends, odd_dir, job):
     _, output = ends[job].result()
-    reasons = column_by(rows_of((output / "rejected").read_table()), "message_seq", "reason")
+    reasons = column_by(rejected_table(output).read(), "message_seq", "reason")
     invalid = "SELECT message_seq FROM order_feed EXCEPT SELECT message_seq FROM messages"
     assert reasons.keys() == {row["message_seq"] for row in run_sql(odd_dir, f"WITH {streams_sql.MESSAGES} {invalid}")}
     assert set(reasons.values()) == {"empty", "malformed", "missing_order_id", "missing_kitchen_id"}
