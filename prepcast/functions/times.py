@@ -17,6 +17,11 @@ def parse_time(text: Column | str) -> Column:
     return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def whole_seconds(time: Column | str) -> Column:
+    """A time cut to whole seconds, counted from year 1. ``timestamp_diff`` would go by the session's time zone."""
+    return (as_column(time) - F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")).cast("long")
+
+
 def day_name(day_of_week: Column) -> Column:
     """The English name of a weekday counted from Monday as 0."""
     return constant(DAY_NAMES, "array<string>")[day_of_week]

@@ -28,6 +28,7 @@ CLEANING_RULES = (
     "completed_before_activated",
     "kept",
 )
+_STEPS = {rule: step for step, rule in enumerate(CLEANING_RULES, start=1)}
 
 
 def _raw_value(name: str) -> Column:
@@ -97,26 +98,39 @@ def count_faults(orders: DataFrame) -> DataFrame:
     return orders.agg(*named(fault_counts()))
 
 
+def _first_failed_step() -> Column:
+    """The number, from 1, of the rule that decides about a parsed row that is no later copy."""
+    return (
+        F.when(~has_keys(), _STEPS["null_key"])
+        .when(F.isnull(LABEL) | (F.col(LABEL) <= 0), _STEPS["nonpositive_prep"])
+        .when(~label_in_range(), _STEPS["prep_out_of_range"])
+        .when(completed_before_placed(), _STEPS["completed_before_activated"])
+        .otherwise(_STEPS["kept"])
+    )
+
+
+def rows_by_rule(raw: DataFrame, valid: DataFrame) -> dict[str, int]:
+    """The rows that each cleaning rule takes, for a caller who has the ``valid`` orders. This shuffles no rows."""
+    of_valid = valid.select(_first_failed_step().alias("step"))
+    of_raw = raw.select(F.when(has_keys(), _STEPS["duplicate"]).otherwise(_STEPS["null_key"]))
+    found = dict(of_valid.union(of_raw).groupBy("step").count().collect())
+    counts = {rule: found.get(step, 0) for rule, step in _STEPS.items()}
+    counts["duplicate"] -= sum(count for step, count in found.items() if step > _STEPS["duplicate"])
+    return counts
+
+
 def count_removals(raw: DataFrame) -> DataFrame:
     """Per cleaning rule, the rows it removes and the rows left after it.
 
     Each row is judged where it is read, so only the order id and a verdict are shuffled.
     """
     require_columns(raw.columns, (ARRIVAL, *ORDER_FIELDS))
-    step = {rule: place for place, rule in enumerate(CLEANING_RULES, start=1)}
-    verdict = (
-        F.when(~has_keys(), step["null_key"])
-        .when(F.isnull(LABEL) | (F.col(LABEL) <= 0), step["nonpositive_prep"])
-        .when(~label_in_range(), step["prep_out_of_range"])
-        .when(completed_before_placed(), step["completed_before_activated"])
-        .otherwise(step["kept"])
-    )
     # Rows without both ids form one group, in which every row is removed by the first rule.
     groups = (
         parse_orders(raw)
         .groupBy(F.when(has_keys(), F.col("order_id")))
-        .agg(F.min_by(verdict, ARRIVAL).alias("first"), (F.count("*") - 1).alias("n_later"))
-        .withColumn("later", F.least("first", F.lit(step["duplicate"])))
+        .agg(F.min_by(_first_failed_step(), ARRIVAL).alias("first"), (F.count("*") - 1).alias("n_later"))
+        .withColumn("later", F.least("first", F.lit(_STEPS["duplicate"])))
     )
 
     def rows_where(test) -> Column:
@@ -125,10 +139,10 @@ def count_removals(raw: DataFrame) -> DataFrame:
 
     def line(rule: str) -> Column:
         return record(
-            step=F.lit(step[rule]),
+            step=F.lit(_STEPS[rule]),
             rule=F.lit(rule),
-            n_rows=rows_where(lambda at: at == step[rule]),
-            n_left=rows_where(lambda at: at >= min(step[rule] + 1, step["kept"])),
+            n_rows=rows_where(lambda at: at == _STEPS[rule]),
+            n_left=rows_where(lambda at: at >= min(_STEPS[rule] + 1, _STEPS["kept"])),
         )
 
     return groups.agg(F.array(*map(line, CLEANING_RULES)).alias("lines")).select(F.inline("lines"))

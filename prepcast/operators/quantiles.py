@@ -6,7 +6,7 @@ those are sorted.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -79,8 +79,12 @@ class Distribution:
     def _quantiles(self, levels: Mapping[str, float]) -> DataFrame:
         in_block = Window.partitionBy(*self.keys, BLOCK).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
         first_position = F.col("_before") + F.sum("weight").over(in_block) - F.col("weight")
+        holding = self._blocks_holding(levels.values())
+        # There are no more block numbers than shuffle partitions.
+        nearby = self.rows.join(F.broadcast(holding.select(BLOCK).distinct()), BLOCK, "left_semi")
         return (
-            self._joined(self._blocks_holding(levels.values()))
+            replace(self, rows=nearby)
+            ._joined(holding)
             .withColumn("_first", first_position)
             .groupBy(*self.keys, "n_values", "_span")
             .agg(*(_interpolated(level).alias(name) for name, level in levels.items()))

@@ -1,42 +1,68 @@
 """Train, val and test splits of exact sizes, and time-ordered folds.
 
-Only the sort keys are ranked. The keys found at the cuts become literals, so that belonging to a split
-or fold is a comparison on each order's own row and the orders themselves are never sorted or joined.
+A sketch tells roughly where each cut lies, and only the sort keys near it are ranked. The keys found at the cuts
+become literals, so that belonging to a split or fold is a comparison on each order's own row and the orders
+themselves are never sorted or joined.
 """
 
 import math
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepcast.config import FOLDS, SEED, TEST_SHARE, TRAIN_SHARE, VAL_SHARE
 from prepcast.errors import InputError
+from prepcast.functions.times import whole_seconds
 from prepcast.functions.values import named, record
-from prepcast.operators.ordering import rank_rows
+from prepcast.operators.ordering import rank_rows, top_rows
 from prepcast.sources.schemas import PLACED
 from prepcast.sources.scratch import materialize
 
 SPLITS = ("train", "val", "test")
 
+# The stretches into which a sketch divides the orders. Its rank error is a tenth of one.
+_STRETCHES = 1000
+# Up to so many keys near the cuts are ranked in a single step.
+FEW_KEYS = 100_000
+
 
 class Lineup:
-    """Orders, stored once, with their ranks along a sort key whose ties fall to the lower ``order_id``."""
+    """Stored orders along a sort key whose ties fall to the lower ``order_id``.
+
+    ``rough_key`` is a number that never falls along that order.
+    """
 
-    def __init__(self, orders: DataFrame, sort_key: Mapping[str, Column]):
-        self.orders = materialize(orders)
+    def __init__(self, stored: DataFrame, sort_key: Mapping[str, Column], rough_key: Column):
+        self.orders, self._rough = stored, rough_key.cast("double")
         self._key = {**sort_key, "order_id": F.col("order_id")}
-        ranking = rank_rows(self.orders.select(*named(self._key)), list(self._key), "rank")
-        self.ranks, self.size = ranking.rows, ranking.size
+        levels = F.expr(f"array({', '.join(f'{level / _STRETCHES}D' for level in range(_STRETCHES + 1))})")
+        sketch = F.percentile_approx(self._rough, levels, 10 * _STRETCHES)
+        self.size, self._edges = stored.agg(F.count("*"), sketch).first()
+
+    def _surely_around(self, rank: int) -> tuple[float, float]:
+        low, high = (rank - 1) * _STRETCHES // self.size - 1, rank * _STRETCHES // self.size + 2
+        return self._edges[low] if low > 0 else -math.inf, self._edges[high] if high < _STRETCHES else math.inf
 
     def up_to(self, ranks: Iterable[int]) -> dict[int, Column]:
         """For each rank, the condition that an order is ranked there or before."""
         conditions = dict.fromkeys(ranks, F.lit(False))
-        types = dict(self.ranks.dtypes)
-        as_text = [F.col(name).cast("string") for name in self._key]
-        for row in self.ranks.where(F.col("rank").isin(*conditions)).select("rank", *as_text).collect():
-            last = record(**{name: F.lit(row[name]).cast(types[name]) for name in self._key})
-            conditions[row["rank"]] = record(**self._key) <= last
+        stretches = {rank: self._surely_around(rank) for rank in conditions if rank}
+        if not stretches:
+            return conditions
+        is_near = reduce(or_, (self._rough.between(*stretch) for stretch in stretches.values()))
+        passed_over = (F.count_if(~is_near & (self._rough < low)) for low, _ in stretches.values())
+        n_near, *skipped = self.orders.agg(F.count_if(is_near), *passed_over).first()
+        rank_at = {rank - count: rank for rank, count in zip(stretches, skipped)}
+
+        near, order = self.orders.where(is_near).select(*named(self._key)), list(self._key)
+        ranked = top_rows(near, order, n_near) if n_near <= FEW_KEYS else rank_rows(near, order, "position").rows
+        as_text, types = [F.col(name).cast("string") for name in order], dict(near.dtypes)
+        for row in ranked.where(F.col("position").isin(*rank_at)).select("position", *as_text).collect():
+            last = record(**{name: F.lit(row[name]).cast(types[name]) for name in order})
+            conditions[rank_at[row.position]] = record(**self._key) <= last
         return conditions
 
     def cut(self, train_end: int, val_end: int) -> DataFrame:
@@ -49,8 +75,9 @@ class Lineup:
 class Timeline(Lineup):
     """Orders by the time they were placed, those without one last, so that no model learns from the future."""
 
-    def __init__(self, orders: DataFrame):
-        super().__init__(orders, {"undated": F.isnull(PLACED), PLACED: F.col(PLACED)})
+    def __init__(self, orders: DataFrame, is_stored: bool = False):
+        key, seconds = {"undated": F.isnull(PLACED), PLACED: F.col(PLACED)}, whole_seconds(PLACED)
+        super().__init__(orders if is_stored else materialize(orders), key, F.coalesce(seconds, F.lit(math.inf)))
         self.n_train = math.floor(TRAIN_SHARE * self.size)
         self._val_end = math.floor((TRAIN_SHARE + VAL_SHARE) * self.size)
         self.split_sizes = dict(zip(SPLITS, (self.n_train, self._val_end - self.n_train, self.size - self._val_end)))
@@ -84,8 +111,9 @@ class Timeline(Lineup):
         ]
         rank = F.col("rank")
         role = F.when(rank <= F.col("start"), "train").otherwise("val")
+        ranked = rank_rows(self.orders.select(*named(self._key)), list(self._key), "rank").rows
         return (
-            self.ranks.select("order_id", rank, F.inline(F.array(*folds)))
+            ranked.select("order_id", rank, F.inline(F.array(*folds)))
             .where(rank <= F.col("end"))
             .select("fold", "order_id", rank.alias("time_rank"), role.alias("role"))
         )
@@ -98,7 +126,8 @@ def split_by_time(orders: DataFrame) -> DataFrame:
 
 def split_at_random(orders: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``split`` with exact sizes, drawn by a seeded hash of the id and thus the same on every run."""
-    lineup = Lineup(orders, {"draw": F.xxhash64(F.lit(seed), "order_id")})
+    draw = F.xxhash64(F.lit(seed), "order_id")
+    lineup = Lineup(materialize(orders), {"draw": draw}, draw)
     rest = lineup.size - math.ceil(TEST_SHARE * lineup.size)
     n_val = math.ceil(rest * (VAL_SHARE / (TRAIN_SHARE + VAL_SHARE)))
     return lineup.cut(rest - n_val, rest)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prepcast.errors import InputError
+from prepcast.operators import splits as splitting
 from prepcast.operators.splits import Timeline, split_at_random
 from prepcast.plans.intake import random_split
 from tests.support import column_by, rows_of
@@ -27,6 +28,16 @@ def test_cuts_follow_double_arithmetic_and_the_order_of_time(spark, count, sizes
     assert tuple(timeline.split_sizes.values()) == sizes
 
 
+@pytest.mark.parametrize("few_keys", [0, 100_000])
+def test_cuts_are_exact_among_many_orders_and_inside_one_crowded_instant(spark, monkeypatch, few_keys):
+    monkeypatch.setattr(splitting, "FEW_KEYS", few_keys)
+    second = F.when(F.col("id").between(30_000, 45_000), 30_000).otherwise(F.col("id"))
+    placed = F.timestamp_add("second", second, F.lit("2025-03-01").cast("timestamp_ntz")).alias("activated_at")
+    orders = spark.range(60_000).select(F.format_string("%05d", "id").alias("order_id"), placed).repartition(7)
+    ends = Timeline(orders).split().groupBy("split").agg(F.min("order_id"), F.max("order_id")).collect()
+    assert sorted(row[1:] for row in ends) == [("00000", "41999"), ("42000", "50999"), ("51000", "59999")]
+
+
 def test_the_number_of_folds_is_an_argument(spark):
     timeline = Timeline(orders_every_other_minute(spark, 20))
     folds = column_by(timeline.in_folds(3), "order_id", "fold")
