@@ -6,11 +6,13 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from prepcast.config import DRAWS, FOLDS
 from prepcast.errors import ModelError, PrepcastError
+from prepcast.jobs.evaluate import DIMENSIONS, evaluate_model
 from prepcast.jobs.explore import explore_orders
 from prepcast.jobs.ingest import OrderHistory
 from prepcast.jobs.prepare import prepare_data
@@ -18,9 +20,12 @@ from prepcast.jobs.retrain import retrain
 from prepcast.jobs.score import score_orders
 from prepcast.jobs.train import train_best_of, train_model, train_with_early_stopping, tune_model
 from prepcast.models.catalog import DEFAULT_TYPE, LEARNERS, learner_for
+from prepcast.models.early_stopping import PATIENCE
 from prepcast.models.registry import Registry
 from prepcast.models.tuning import Search
+from prepcast.operators.cleaning import clean_orders, valid_orders
 from prepcast.plans.catalog import QUERIES
+from prepcast.plans.streams import stream_score_orders
 from prepcast.session import build_session
 from prepcast.sources.folders import Folder
 from prepcast.sources.order_files import read_landed_files
@@ -54,7 +59,7 @@ def _train(spark: SparkSession, options: Namespace) -> object:
     elif options.tune:
         run = tune_model(**common, model_type=learner, search=Search(options.folds, options.draws))
     elif options.stop_early:
-        run = train_with_early_stopping(**common, learner=learner)
+        run = train_with_early_stopping(**common, learner=learner, patience=options.patience)
     else:
         run = train_model(**common, model_type=learner)
     return {"model_type": run.model.model_type, "version": run.version and run.version.number, **run.reports}
@@ -69,15 +74,32 @@ def _predict(spark: SparkSession, options: Namespace) -> object:
     return scored.report
 
 
+def _evaluate(spark: SparkSession, options: Namespace) -> object:
+    """Measure a saved model on labelled orders, overall and by group."""
+    dimensions = {column: column for column in options.by} if options.by else DIMENSIONS
+    orders = (clean_orders if options.clean else valid_orders)(_orders(spark, options))
+    evaluated = evaluate_model(options.models, orders, dimensions, version=options.version)
+    if options.output:
+        evaluated.rows.write.parquet(options.output)
+    return evaluated.report
+
+
+def _history(spark: SparkSession, options: Namespace) -> OrderHistory:
+    history = OrderHistory(Folder(spark, options.history))
+    if options.start_from and not history.runs():
+        history.start_from(read_orders(spark, options.start_from))
+    return history
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> object:
     """Merge the JSON files that have landed since the last run into the stored history."""
-    return OrderHistory(Folder(spark, options.history)).merge(read_landed_files(spark, options.files), options.strict)
+    return _history(spark, options).merge(read_landed_files(spark, options.files), strict=options.strict)
 
 
 def _retrain(spark: SparkSession, options: Namespace) -> object:
     """Ingest, retrain the model in service, and promote the result if it is better."""
-    history, registry = OrderHistory(Folder(spark, options.history)), Registry(Folder(spark, options.models))
-    return retrain(history, read_landed_files(spark, options.files), registry)
+    registry = Registry(Folder(spark, options.models))
+    return retrain(_history(spark, options), read_landed_files(spark, options.files), registry)
 
 
 def _versions(spark: SparkSession, options: Namespace) -> object:
@@ -102,7 +124,12 @@ def _query(spark: SparkSession, options: Namespace) -> object:
 
 def _stream(spark: SparkSession, options: Namespace) -> object:
     """Bring a live job up to date with the files that have arrived since it last ran."""
-    return {"job": options.name, "n_rows": QUERIES[options.name](spark, options.tables, options.output).count()}
+    job = QUERIES[options.name]
+    if options.models:
+        if job is not stream_score_orders:
+            raise ModelError(f"{options.name} takes no saved model")
+        job = partial(job, models=options.models)
+    return {"job": options.name, "n_rows": job(spark, options.tables, options.output).count()}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -116,6 +143,8 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", required=True, metavar="PATH", help=meaning)
         if "orders" in paths:
             subparser.add_argument("--format", choices=FORMATS, help="of the orders; by default told by the suffix")
+        if "history" in paths:
+            subparser.add_argument("--start-from", metavar="PATH", help="raw orders that a new history begins with")
         return subparser
 
     labelled = {"orders": "raw orders with labels", "output": "the folder for the results"}
@@ -133,6 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
     mode.add_argument("--stop-early", action="store_true", help="stop boosting when the val error no longer falls")
     train.add_argument("--folds", type=int, default=FOLDS, help="time-ordered folds of --tune")
     train.add_argument("--draws", type=int, default=DRAWS, help="settings that --tune tries")
+    train.add_argument("--patience", type=int, default=PATIENCE, help="trees without gain that end --stop-early")
     train.add_argument("--no-save", dest="save", action="store_false", help="only report; save no model")
 
     predict = command("predict", _predict, orders="raw orders to predict", **models)
@@ -140,6 +170,12 @@ def build_parser() -> argparse.ArgumentParser:
     predict.add_argument("--output", metavar="PATH", help="a new folder for JSON lines; by default a few are shown")
     predict.add_argument("--no-clip", dest="clip", action="store_false", help="keep unbelievable predictions")
 
+    evaluate = command("evaluate", _evaluate, orders=labelled["orders"], **models)
+    evaluate.add_argument("--version", type=int, help="by default that in service, or else the latest")
+    evaluate.add_argument("--by", nargs="+", metavar="COLUMN", help="by default kitchen_id, hour and num_items")
+    evaluate.add_argument("--any-label", dest="clean", action="store_false", help="keep unbelievable labels too")
+    evaluate.add_argument("--output", metavar="PATH", help="a new folder for the metrics of every group")
+
     command("ingest", _ingest, **landing).add_argument("--strict", action="store_true", help="fail on an unusable file")
     command("retrain", _retrain, **landing, **models)
 
@@ -150,6 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
     tables = {"tables": "the folder of the input tables"}
     stream = command("stream", _stream, **tables, output="the job's own folder, for its results and its progress")
     stream.add_argument("name", choices=[name for name in QUERIES if name.startswith("stream_")])
+    stream.add_argument("--models", metavar="PATH", help="the saved model that stream_score_orders quotes with")
 
     query = command("query", _query, **tables)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepcast.concurrency import run_concurrently
@@ -14,6 +14,7 @@ from prepcast.operators.ordering import first_per_key
 from prepcast.operators.splits import split_by_time
 from prepcast.sources.folders import Folder
 from prepcast.sources.journal import Journal
+from prepcast.sources.order_exports import read_exports
 from prepcast.sources.order_files import AUDIT_SCHEMA, unpack_files
 from prepcast.sources.schemas import PARSED_FIELDS, PARSED_SCHEMA
 from prepcast.sources.tables import read_parts
@@ -35,6 +36,11 @@ def load_files(files: DataFrame, output: Folder, strict: bool = False) -> DataFr
     return orders
 
 
+def load_export(spark: SparkSession, path: str) -> DataFrame:
+    """The parsed orders of one JSON export of any size and layout, with their ``record_no`` in it."""
+    return parse_orders(read_exports(spark, path)).drop("file_name")
+
+
 @dataclass(frozen=True)
 class OrderHistory:
     """A stored table that holds each order once, as it first arrived. Unusable labels are kept too.
@@ -76,7 +82,7 @@ class OrderHistory:
     def _pending(self, files: DataFrame) -> DataFrame:
         return files.join(self.files(), ["file_id", "file_name"], "left_anti")
 
-    def merge(self, files: DataFrame, n_runs: int = 1, strict: bool = False) -> list[dict]:
+    def merge(self, files: DataFrame, *, n_runs: int = 1, strict: bool = False) -> list[dict]:
         """Insert the unknown orders of the files that are not done yet, and report on each run.
 
         A backlog can be taken in ``n_runs`` of about equal size, oldest first, so that a stop costs only one

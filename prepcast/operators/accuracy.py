@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prepcast.config import TARGET_MAE_SECONDS
 from prepcast.functions.statistics import varies
-from prepcast.functions.values import finite, named, percent, reused
+from prepcast.functions.values import finite, named, percent, record, reused
 from prepcast.operators.predictions import quotes
 from prepcast.operators.quantiles import Distribution
 from prepcast.sources.schemas import LABEL, PLACED_LOCAL, PREDICTION
@@ -91,6 +91,18 @@ def accuracy_and_bias_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return accuracy_by(rows, keys, bias)
 
 
+def accuracy_by_dimension(rows: DataFrame, keys: Sequence[str], dimensions: Mapping[str, str]) -> DataFrame:
+    """Per group of the ``keys``, the metrics of ``all`` rows and by each named column in turn, in one pass.
+
+    ``n_zero_labels`` counts the orders that ``mape`` had to skip.
+    """
+    names = {"all": F.lit("all")} | {name: F.col(column).cast("string") for name, column in dimensions.items()}
+    groups = F.array(*(record(dimension=F.lit(dimension), group_name=name) for dimension, name in names.items()))
+    unfolded = rows.select(*keys, "order_id", "actual", "predicted", F.inline(groups))
+    zeros = {"n_zero_labels": F.count_if(F.col("actual") == 0)}
+    return accuracy_by(unfolded, [*keys, "dimension", "group_name"], zeros)
+
+
 def with_outcome(orders: DataFrame) -> DataFrame:
     """Add ``actual`` to clean orders, and the local ``hour`` and ``num_items`` that accuracy is broken down by."""
     return orders.withColumns({"actual": F.col(LABEL), "hour": F.hour(PLACED_LOCAL), "num_items": F.size("items")})

@@ -9,6 +9,7 @@ from prepcast.jobs.prepare import prepare_data
 from prepcast.jobs.score import check_new_orders
 from prepcast.operators import audits
 from prepcast.operators.cleaning import parse_orders, valid_orders
+from prepcast.operators.consistency import find_inconsistent
 from prepcast.operators.ordering import top_rows
 from prepcast.operators.splits import split_at_random
 from prepcast.plans.inputs import clean_history, history_timeline, landed_files, raw_history, raw_new_orders
@@ -32,7 +33,7 @@ def merge_order_files(spark: SparkSession, data_dir: str, n_runs: int = 2) -> Da
     """The stored history after the exports have been merged in, run by run. The first copy of an order wins."""
     history = OrderHistory(scratch_folder(spark, "history"))
     history.start_from(raw_history(spark, data_dir))
-    history.merge(landed_files(spark, data_dir), n_runs)
+    history.merge(landed_files(spark, data_dir), n_runs=n_runs)
     return history.orders()
 
 
@@ -73,6 +74,11 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.count_removals(raw_history(spark, data_dir))
 
 
+def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean orders whose label disagrees with their times, or whose local time with their kitchen's clock."""
+    return find_inconsistent(clean_history(spark, data_dir))
+
+
 def first_orders(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """A first look at the data: the clean orders that arrived first. Only their item lists are parsed."""
     first = F.broadcast(top_rows(clean_history(spark, data_dir).select(ARRIVAL), [ARRIVAL], top))

@@ -130,3 +130,17 @@ FROM clean ORDER BY ingest_seq LIMIT 10
 """
 
 TIME_SERIES_FOLDS = f"WITH {FOLDS} SELECT fold, order_id, time_rank, role FROM folds"
+
+INCONSISTENT_ORDERS = f"""WITH {CLEAN},
+gaps AS (
+    SELECT order_id, kitchen_id, date_diff('second', activated_at, activated_at_local) AS shift,
+           prep_time_seconds - date_diff('second', activated_at, cooking_or_pick_completed_at) AS label_gap_seconds
+    FROM clean
+),
+clocks AS (
+    SELECT DISTINCT ON (kitchen_id) kitchen_id, shift AS usual
+    FROM gaps WHERE shift IS NOT NULL GROUP BY kitchen_id, shift ORDER BY count(*) DESC, shift
+)
+SELECT order_id, kitchen_id, label_gap_seconds, shift - usual AS clock_gap_seconds,
+       abs(label_gap_seconds) > 1 IS TRUE AS bad_label, abs(clock_gap_seconds) > 3600 IS TRUE AS bad_clock
+FROM gaps LEFT JOIN clocks USING (kitchen_id) WHERE bad_label OR bad_clock"""

@@ -7,16 +7,19 @@ table or from ``read_landed_files``. A file is used whole or not at all.
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepcast.errors import InputError
 from prepcast.functions.strict_json import as_array_of_objects, field_names
 from prepcast.functions.values import constant
+from prepcast.sources.folders import Folder
 from prepcast.sources.order_json import parse_order_array, raw_order_columns
 from prepcast.sources.schemas import ORDER_FIELDS
 from prepcast.sources.scratch import materialize
+from prepcast.sources.tables import small_table
 
 AUDIT_COLUMNS = ("file_id", "file_name", "status", "n_records", "missing_fields")
 AUDIT_SCHEMA = "file_id BIGINT, file_name STRING, status STRING, n_records BIGINT, missing_fields ARRAY<STRING>"
@@ -28,16 +31,37 @@ _NAME_HASH_BITS = 20
 _FILES_NAMED_IN_ERROR = 5
 
 
+def _file_id(landed_millis: Column, name: Column) -> Column:
+    return (F.shiftleft(landed_millis, _NAME_HASH_BITS) + F.pmod(F.hash(name), 2**_NAME_HASH_BITS)).alias("file_id")
+
+
+def zero_byte_files(scan: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``file_name`` of each file that a scan has listed but passed over: those that ``found`` has no row of."""
+
+    def comparable(names: DataFrame) -> DataFrame:
+        return names.withColumn("file_name", F.regexp_replace("file_name", r"\A(\w+):///", "$1:/"))
+
+    listed = small_table(scan.sparkSession, zip(scan.inputFiles()), "file_name STRING")
+    return comparable(listed).join(comparable(found.select("file_name").distinct()), "file_name", "left_anti")
+
+
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """The files under a path, one per row. Ids follow the landing time and are the same on every read.
 
-    A file is opened only if its body is asked for and its id passes the filters.
+    A file is opened only if its body is asked for and its id passes the filters. A file of no bytes, such as a
+    failed upload, has an empty body.
     """
-    landed_at, name = F.col("_metadata.file_modification_time"), F.col("_metadata.file_path")
-    file_id = F.shiftleft(F.unix_millis(landed_at), _NAME_HASH_BITS) + F.pmod(F.hash(name), 2**_NAME_HASH_BITS)
-    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select(
-        file_id.alias("file_id"), name.alias("file_name"), F.col("content").cast("string").alias("body")
-    )
+
+    def landed_millis(uri: str) -> int:
+        system, location = Folder(spark, unquote(uri)).hadoop()
+        return system.getFileStatus(location).getModificationTime()
+
+    scan, name = spark.read.load(path, format="binaryFile", recursiveFileLookup=True), F.col("_metadata.file_path")
+    file_id = _file_id(F.unix_millis("_metadata.file_modification_time"), name)
+    files = scan.select(file_id, name.alias("file_name"), F.col("content").cast("string").alias("body"))
+    blank = [(landed_millis(uri), uri) for (uri,) in zero_byte_files(scan, files).collect()]
+    listed = small_table(spark, blank, "landed BIGINT, file_name STRING")
+    return files.union(listed.select(_file_id(F.col("landed"), F.col("file_name")), "file_name", F.lit("")))
 
 
 def _inspect(files: DataFrame, required: tuple[str, ...]) -> DataFrame:
@@ -87,11 +111,12 @@ class UnpackedFiles:
     def rejected(self) -> DataFrame:
         return self.audit.where(F.col("status") != "ok")
 
-    def require_all_usable(self) -> None:
-        first = self.rejected.orderBy("file_id", "file_name").take(_FILES_NAMED_IN_ERROR)
-        if first:
-            faults = (f"{file.file_name} ({' '.join([file.status, *file.missing_fields])})" for file in first)
-            raise InputError(f"unusable order files, starting with: {', '.join(faults)}")
+
+def refuse_files(rejected: DataFrame) -> None:
+    """Fail if there are any rejected files, naming the first few and their faults."""
+    if first := rejected.take(_FILES_NAMED_IN_ERROR):
+        faults = (f"{file.file_name} ({' '.join([file.status, *file.missing_fields])})" for file in first)
+        raise InputError(f"unusable order files, starting with: {', '.join(faults)}")
 
 
 def unpack_files(files: DataFrame, required: tuple[str, ...] = ORDER_FIELDS, strict: bool = False) -> UnpackedFiles:
@@ -106,5 +131,5 @@ def unpack_files(files: DataFrame, required: tuple[str, ...] = ORDER_FIELDS, str
         audit=rows.where(F.col("record_no").isNull() | (F.col("record_no") == 1)).select(*AUDIT_COLUMNS),
     )
     if strict:
-        unpacked.require_all_usable()
+        refuse_files(unpacked.rejected.orderBy("file_id", "file_name"))
     return unpacked

@@ -10,15 +10,24 @@ from prepcast.sources.schemas import NUMBER_FIELDS, ORDER_FIELDS
 # value arrives as its JSON text, so a real item array and one that is encoded as text look alike.
 _FIELDS = ", ".join(f"{name}: {'variant' if name in NUMBER_FIELDS else 'string'}" for name in ORDER_FIELDS)
 
+# Spark would respell such a number, reading the ids 1.10 and 1.1, or 12345e67 and 1.2345E71, alike.
+_TEXT_FIELDS = "|".join(name for name in ORDER_FIELDS if name not in NUMBER_FIELDS)
+_RESPELT = rf'("(?:{_TEXT_FIELDS})"[ \t\r\n]*+:[ \t\r\n]*+)(-?[0-9]++[.eE][-+.eE0-9]++|-0(?![0-9]))'
+
+
+def _numbers_as_written(text: Column) -> Column:
+    """In valid JSON, quote such numbers wherever they follow the name of a text field."""
+    return F.regexp_replace(text, _RESPELT, '$1"$2"')
+
 
 def parse_order(text: Column) -> Column:
     """One order object; null if the text is anything else."""
-    return F.when(is_object(text), F.from_json(text, f"struct<{_FIELDS}>", STRICT))
+    return F.when(is_object(text), F.from_json(_numbers_as_written(text), f"struct<{_FIELDS}>", STRICT))
 
 
 def parse_order_array(text: Column) -> Column:
     """The order objects of a text that is known to be an array of objects."""
-    return F.from_json(text, f"array<struct<{_FIELDS}>>", STRICT)
+    return F.from_json(_numbers_as_written(text), f"array<struct<{_FIELDS}>>", STRICT)
 
 
 def raw_order_columns(order: Column) -> list[Column]:

@@ -4,15 +4,15 @@ import json
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepcast.errors import InputError
-from prepcast.sources.order_files import read_landed_files, unpack_files
+from prepcast.sources.order_exports import read_exports
 from prepcast.sources.order_json import parse_order, raw_order_columns
 from prepcast.sources.schemas import ARRIVAL, ORDER_FIELDS
 from prepcast.sources.scratch import materialize, materialize_with_id
+from prepcast.sources.tables import naming_missing
 
 type OrderSource = DataFrame | str | os.PathLike | Mapping | Sequence[Mapping]
 
@@ -34,8 +34,8 @@ def read_orders(
     """Raw orders with the ``required`` fields and an ``ingest_seq`` that sorts them by arrival.
 
     Unless ``file_format`` says otherwise, a path is read by its suffix: ``.parquet`` as a table,
-    ``.jsonl`` as one object per line, and any other as whole JSON files of any layout. Use ``jsonl``
-    for very large files, since it lets many tasks share one. Empty or malformed input is an error.
+    ``.jsonl`` as one object per line, and any other as JSON files of any layout. Many tasks share a
+    large file either way, but ``jsonl`` takes fewer passes. Empty or malformed input is an error.
     """
     if isinstance(source, DataFrame):
         orders = source
@@ -50,19 +50,15 @@ def read_orders(
 
 
 def _read_path(spark: SparkSession, path: str, required: tuple[str, ...], file_format: str | None) -> DataFrame:
-    try:
+    with naming_missing(path):
         match file_format or path.rstrip("/").rpartition(".")[2]:
             case "parquet":
                 return _read_parquet(spark, path)
             case "jsonl":
                 return _read_lines(spark, path, required)
             case _:
-                records = unpack_files(read_landed_files(spark, path), required, strict=True).records
+                records = read_exports(spark, path, required)
                 return records.select(F.struct("file_name", "record_no").alias(ARRIVAL), *ORDER_FIELDS)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise InputError(f"no orders found at {path}") from error
-        raise
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:

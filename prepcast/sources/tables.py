@@ -1,16 +1,31 @@
 """Input tables that lie side by side in one folder as ``<name>.parquet``, each a file or a folder."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from prepcast.errors import InputError
+
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
+@contextmanager
+def naming_missing(path: str) -> Iterator[None]:
+    """Turn Spark's complaints about a path with nothing in it into an error for the user."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise InputError(f"no orders found at {path}") from error
+        raise
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -1,6 +1,7 @@
 """Whole runs: what they write, what they report, how they fail and how they resume."""
 
 import json
+from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -18,10 +19,11 @@ from prepcast.models.per_kitchen import KitchenModels
 from prepcast.models.registry import Registry, load_model
 from prepcast.plans import intake_sql
 from prepcast.plans.inputs import history_examples, landed_files, new_orders, raw_history, raw_new_orders
+from prepcast.plans.scoring import evaluate_saved_model
 from prepcast.sources.folders import Folder
 from prepcast.sources.journal import Entry
-from prepcast.sources.schemas import COMPLETED, LABEL, PREDICTION
-from tests.made_up import order
+from prepcast.sources.schemas import COMPLETED, LABEL, PLACED_LOCAL, PREDICTION
+from tests.made_up import order, raw_orders
 from tests.support import assert_same_rows, column_by, rows_of, run_sql
 
 
@@ -207,3 +209,56 @@ def test_the_command_line_resumes_a_live_job(command, small_dir, tmp_path):
     arguments = ("stream", "stream_kitchen_volume", "--tables", small_dir, "--output", tmp_path)
     assert command(*arguments) == command(*arguments)
     assert len(list((tmp_path / "volume").iterdir())) == 1
+
+
+def test_a_strict_ingest_names_the_bad_files_and_commits_nothing(spark, command, tmp_path):
+    (landing := tmp_path / "new files").mkdir()
+    # The cut-off file is made up for the test.
+    for name, body in {"good.json": json.dumps(order()), "cut.json": '{"order_id"', "no bytes.json": ""}.items():
+        (landing / name).write_text(body)
+    arguments, history = ("ingest", "--files", landing, "--history", tmp_path / "history"), tmp_path / "history"
+    complaint = command(*arguments, "--strict")
+    assert "cut.json (malformed)" in complaint and "bytes.json (empty)" in complaint
+    assert OrderHistory(Folder.at(spark, history)).runs() == []
+    assert command(*arguments) == [{"n_files": 3, "n_rejected_files": 2, "n_inserted": 1, "n_ignored": 0}]
+    assert command(*arguments) == []
+
+
+def test_retraining_from_the_command_line_includes_the_initial_export(run, command, odd_dir, plain, folder, tmp_path):
+    registry = Registry(folder / "models")
+    registry.promote(registry.save(run.model).number)
+    (landed := tmp_path / "late.json").write_text(json.dumps([order(f"late {n}") for n in range(10)]))
+    places = ("--files", landed, "--history", tmp_path / "history", "--models", tmp_path / "models")
+    _, candidate = command("retrain", *places, "--start-from", f"{odd_dir}/kitchen_orders.parquet")
+    assert candidate["n_train"] == int(0.7 * (len(plain.orders) + 10))
+
+
+def test_a_resumed_scoring_job_keeps_the_model_that_it_began_with(run, output, command, small_dir, folder):
+    arguments = ("stream", "stream_score_orders", "--tables", small_dir, "--output", folder.path)
+    assert command(*arguments, "--models", output) == command(*arguments)
+    assert len(Registry(folder / "model").versions()) == 1
+    assert load_model(folder / "model").regressor == run.model.regressor
+
+
+def test_a_saved_model_is_evaluated_on_held_out_orders_by_each_dimension(spark, odd_dir, plain):
+    groups = defaultdict(list)
+    for one in plain.only("val", "test"):
+        hour = one[PLACED_LOCAL] and one[PLACED_LOCAL].hour
+        names = {"all": "all", "kitchen": one["kitchen_id"], "hour": hour, "num_items": len(one["items"])}
+        for dimension, name in names.items():
+            if name is not None:
+                groups[one["split"], dimension, str(name)].append(one)
+    found = {row[:3]: row for row in evaluate_saved_model(spark, odd_dir).collect()}
+    assert {key: row.n_orders for key, row in found.items()} == {key: len(orders) for key, orders in groups.items()}
+    expected = {key: plain.ridge.errors(orders)["mae"] for key, orders in groups.items()}
+    assert {key: row.mae for key, row in found.items()} == pytest.approx(expected)
+
+
+def test_the_evaluate_command_counts_zero_labels_and_names_a_missing_column(spark, run, output, command, tmp_path):
+    raw_orders(spark, [order("a"), order("b", **{LABEL: 0.0})]).write.parquet(source := str(tmp_path / "a.parquet"))
+    arguments = ("evaluate", "--orders", source, "--models", output)
+    (overall,) = command(*arguments, "--any-label", "--by", "import_source")["overall"]
+    quote = Predictor(spark, run.model).predict_one(order(), clip=False)
+    assert (overall["n_orders"], overall["n_zero_labels"]) == (2, 1)
+    assert overall["mape"] == pytest.approx(abs(quote - 600) / 6)
+    assert "missing required columns: chef" in command(*arguments, "--by", "chef")

@@ -73,6 +73,11 @@ def test_a_very_long_item_list_is_read_whole(spark):
         ('{"ORDER_ID": "a"}', "order_id", None),
         ('{"order\\u005fid": "a"}', "order_id", "a"),
         ('{"order_id": 17}', "order_id", "17"),
+        ('{"order_id": 12345e67}', "order_id", "12345e67"),
+        ('{"order_id": -0, "kitchen_id" :\n1.10}', "kitchen_id", "1.10"),
+        ('{"order_id": -0, "kitchen_id": 1.10}', "order_id", "-0"),
+        ('{"order_id": "\\"kitchen_id\\": 1.50"}', "order_id", '"kitchen_id": 1.50'),
+        ('{"order_id": 1.e5}', "order_id", None),
         ('{"import_source": {"a": [1, 2]}}', "import_source", '{"a":[1,2]}'),
         ('{"obfuscated_item_names": ["a", null, 3]}', "items", ["a", "None", "3"]),
         ('{"obfuscated_item_names": "[\\"a\\"]"}', "items", ["a"]),

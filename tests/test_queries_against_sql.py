@@ -25,6 +25,7 @@ STATEMENTS = {
     "duplicate_orders": intake_sql.DUPLICATE_ORDERS,
     "quality_report": intake_sql.QUALITY_REPORT,
     "cleaning_report": intake_sql.CLEANING_REPORT,
+    "inconsistent_orders": intake_sql.INCONSISTENT_ORDERS,
     "first_orders": intake_sql.FIRST_ORDERS,
     "time_series_folds": intake_sql.TIME_SERIES_FOLDS,
     "temporal_features": features_sql.TEMPORAL_FEATURES,

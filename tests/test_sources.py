@@ -8,6 +8,7 @@ import pytest
 from prepcast.errors import InputError
 from prepcast.operators.cleaning import valid_orders
 from prepcast.sources import keyed_table
+from prepcast.sources.folders import Folder
 from prepcast.sources.journal import Journal
 from prepcast.sources.keyed_table import KeyedTable
 from prepcast.sources.orders import read_orders
@@ -55,6 +56,7 @@ def test_python_objects_are_orders_too(spark):
     ("name", "body", "complaint"),
     [
         ("a.json", "[]", r"a\.json \(empty\)"),
+        ("a.json", "", r"a\.json \(empty\)"),
         ("a.json", LINES[:-1], r"a\.json \(malformed\)"),
         ("a.json", LINES.replace("kitchen_id", "kitchen"), "missing_fields kitchen_id"),
         ("a.jsonl", "\n", "holds no orders"),
@@ -110,7 +112,7 @@ def test_a_journal_shows_only_committed_entries(folder):
 
 
 def test_a_keyed_table_upserts_deletes_and_survives_replays(spark, folder, monkeypatch):
-    monkeypatch.setattr(keyed_table, "VERSIONS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(keyed_table, "VERSIONS_PER_MERGE", 2)
     table = KeyedTable(folder, ["key"], "key STRING, n BIGINT", exists="n > 0")
 
     def upsert(version, **rows):
@@ -127,3 +129,35 @@ def test_a_keyed_table_upserts_deletes_and_survives_replays(spark, folder, monke
     assert not any("/000001-" in file for file in table.read().inputFiles())
     with pytest.raises(ValueError, match="ahead of its stream"):
         upsert(1, a=1)
+
+
+def rows_scanned(rows):
+    """Run a query without re-planning, and add up the rows that its Parquet scans decoded."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size()) if "parquet" in leaves.apply(at).nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_small_batch_reads_only_its_own_buckets_of_a_large_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(Folder.at(session, tmp_path), ["key"], "key STRING, n BIGINT")
+    table.upsert(session.range(400_000, numPartitions=1).selectExpr("string(id) AS key", "id AS n"), 1)
+    batch = small_table(session, [(str(n), 0) for n in range(0, 400_000, 20_000)], table.schema)
+    changes = table.upsert_and_diff(batch, 2)
+    assert 20 < rows_scanned(changes) < 25_000
+    assert sorted(row.n for row in changes.collect() if row.sign < 0) == list(range(0, 400_000, 20_000))
+    for size in (0, 500, 5000):
+        assert table.read(keys_of=session.range(size).selectExpr("string(id) AS key")).count() == size
+
+
+def test_merges_rewrite_only_recent_changes_and_old_versions_are_retired(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed_table, "VERSIONS_PER_MERGE", 2)
+    table = KeyedTable(folder, ["key"], "key STRING, n BIGINT", exists="n > 0")
+    for version, (key, n) in enumerate([("seed", 1), ("a", 1), ("b", 1), ("c", 1), ("b", 2), ("a", 0), ("d", 1)]):
+        table.upsert(small_table(spark, [(key, n)], table.schema), version)
+    assert column_by(table.read(), "key", "n") == {"seed": 1, "b": 2, "c": 1, "d": 1}
+    assert column_by((Journal(folder).latest().folder / "merged").read_table(), "key", "n") == {"a": 0, "d": 1}
+    assert [entry.number for entry in Journal(folder).newest_first()] == [6, 5, 4]
+    assert len((folder / "retired").names()) == 4
