@@ -1,38 +1,29 @@
-"""Banded alignment of two sequences, with one column of the band in the bits of an integer (Hyyrö, 2003)."""
+"""Banded alignment of two sequences, with a column of the band in the bits of an integer (Crochemore et al., 2001)."""
 
 from collections.abc import Hashable, Sequence
 
 
-def banded_edit_distance(first: Sequence[Hashable], second: Sequence[Hashable], budget: int) -> int | None:
-    """The fewest insertions, deletions and replacements between two sequences, or None if more than ``budget``.
+def can_align(first: Sequence[Hashable], second: Sequence[Hashable], matches: int) -> bool:
+    """Whether insertions and deletions can line up at least so many equal symbols of two sequences.
 
-    Only the diagonals that an alignment within the budget can reach are computed. ``rises`` and ``falls`` mark the
-    cells of the current column that cost one more, or one less, than the cell above.
+    Such an alignment skips only a few symbols of either, so only the diagonals within that reach are computed.
+    ``level`` marks the cells of the current column that have no more matches than the cell above.
     """
-    columns, rows = sorted((first, second), key=len)
-    distance = len(rows) - len(columns)
-    if distance > budget:
-        return None
-    slack = (budget - distance) // 2
-    ahead = distance + slack
-    band, newest, goal = (2 << (ahead + slack)) - 1, 1 << (ahead + slack), 1 << ahead
-    falls = (1 << slack) - 1
-    rises = band ^ falls
+    behind, ahead = len(first) - matches, len(second) - matches
+    if min(behind, ahead) < 0:
+        return False
+    newest = 1 << (behind + ahead)
+    band = level = 2 * newest - 1
+    passed = 0
     # Per symbol, the last row that had it, and which rows of the band had it at that time.
     occurrences: dict[Hashable, tuple[int, int]] = {}
-    for row in range(len(columns) + ahead):
-        if row < len(rows):
-            last, bits = occurrences.get(rows[row], (row, 0))
-            occurrences[rows[row]] = row, (bits >> (row - last)) | newest
-        if row < ahead:
-            continue
-        last, bits = occurrences.get(columns[row - ahead], (row, 0))
-        equal = bits >> (row - last)
-        free = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
-        if not free & goal:
-            distance += 1
-            if distance > budget:
-                return None
-        dearer = falls | (band ^ (free | rises))
-        rises, falls = (free & rises) | (band ^ ((free >> 1) | dearer)), (free >> 1) & dearer
-    return distance
+    for row in range(len(first) + ahead):
+        if row < len(second):
+            last, bits = occurrences.get(second[row], (row, 0))
+            occurrences[second[row]] = row, (bits >> (row - last)) | newest
+        if row >= ahead:
+            passed, level = passed + 1 - (level & 1), (level >> 1) | newest
+            last, bits = occurrences.get(first[row - ahead], (row, 0))
+            gains = level & (bits >> (row - last))
+            level = ((level + gains) | (level - gains)) & band
+    return passed + (band ^ level).bit_count() >= matches

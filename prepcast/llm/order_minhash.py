@@ -5,11 +5,11 @@ from functools import cached_property
 
 import numpy as np
 
-from prepcast.llm.alignment import banded_edit_distance
+from prepcast.llm.alignment import can_align
 from prepcast.llm.ragged import Ragged
 from prepcast.llm.words import GOLDEN, hash_grams, hash_words, mix
 
-# Keeps a share such as 1 - 0.8 of a whole number from falling just short of it.
+# Keeps a share such as 0.8 of 35 from coming out just above the whole number that it is.
 ROUNDING = 1e-9
 
 _RANKS_AT_ONCE = 2**22
@@ -27,11 +27,12 @@ def label_occurrences(shingles: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """Texts are near duplicates when their sequences of shingles have at least this edit ``similarity``.
+    """Texts are near duplicates when their sequences of shingles align with at least this ``similarity``.
 
-    That is 1 minus their edit distance over the longer length. Words are compared with A to Z in lower case. One
-    sketch of three shingles agrees for such a pair with a chance of about 0.3 or more, so that 32 sketches miss
-    about one in 70,000 pairs at the very threshold, and far fewer above it.
+    That is the share of matches among the matches, insertions and deletions of the best alignment. It equals the
+    Jaccard similarity if the shared shingles keep their order, and is lower if they do not. Words are compared with
+    A to Z in lower case. A sketch of three shingles agrees for half of the pairs at the very threshold, so that 32
+    sketches miss about one in a billion.
     """
 
     shingle_words: int = 5
@@ -64,11 +65,11 @@ class OrderMinHash:
             keys = keys * GOLDEN + sampled
         return keys.view(np.int64)
 
+    def matches_needed(self, length: int, other: int | np.ndarray) -> np.ndarray:
+        return np.ceil(self.similarity / (1 + self.similarity) * (length + other) - ROUNDING)
+
     def are_similar(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Align two shingle sequences, unless they share too few shingles for any alignment to succeed."""
-        longer = max(len(first), len(second))
-        budget = int((1 - self.similarity) * longer + ROUNDING)
+        needed = int(self.matches_needed(len(first), len(second)))
         shared = np.intersect1d(label_occurrences(first), label_occurrences(second), assume_unique=True)
-        if len(shared) < longer - budget:
-            return False
-        return banded_edit_distance(first.tolist(), second.tolist(), budget) is not None
+        return len(shared) >= needed and can_align(first.tolist(), second.tolist(), needed)

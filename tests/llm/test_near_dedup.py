@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from prepcast.llm.alignment import banded_edit_distance
+from prepcast.llm.alignment import can_align
 from prepcast.llm.components import connected_components
 from prepcast.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from prepcast.llm.order_minhash import OrderMinHash, label_occurrences
@@ -18,12 +18,11 @@ from tests.support import column_by
 METHOD = OrderMinHash()
 
 
-def edit_distance(first, second):
-    costs, second = np.arange(len(second) + 1), np.array(second)
-    for row, symbol in enumerate(first, 1):
-        costs = np.append(row, np.minimum(costs[1:] + 1, costs[:-1] + (second != symbol)))
-        costs = np.minimum.accumulate(costs - np.arange(len(costs))) + np.arange(len(costs))
-    return costs[-1]
+def longest_common_subsequence(first, second):
+    lengths = np.zeros(len(second) + 1, int)
+    for equal in np.equal.outer(first, second):
+        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + equal))
+    return lengths[-1]
 
 
 def classes_of(ids, links):
@@ -35,21 +34,20 @@ def classes_of(ids, links):
 
 
 def similar_pairs(rows):
-    """By the full edit distance of every two texts, unless the shingles that one lacks are too many edits already."""
+    """By the full alignment of every two texts, unless the shingles that one lacks are too many already."""
     words = [words_of(lower_ascii(text)) for _, text in rows]
     shingles = [[hash(tuple(found[at : at + 5])) for at in range(max(len(found) - 4, 1))] for found in words]
     sets = list(map(set, shingles))
     for a, b in combinations(range(len(rows)), 2):
-        budget = max(len(shingles[a]), len(shingles[b])) // 5
-        if len(sets[a] - sets[b]) <= budget and edit_distance(shingles[a], shingles[b]) <= budget:
+        total, at_most = len(shingles[a]) + len(shingles[b]), len(shingles[a]) - len(sets[a] - sets[b])
+        if 9 * at_most >= 4 * total and 9 * longest_common_subsequence(shingles[a], shingles[b]) >= 4 * total:
             yield rows[a][0], rows[b][0]
 
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.integers(0, 2), max_size=14), st.lists(st.integers(0, 2), max_size=14), st.integers(0, 15))
-def test_the_band_gives_the_full_edit_distance_up_to_the_budget(first, second, budget):
-    distance = edit_distance(first, second)
-    assert banded_edit_distance(first, second, budget) == (distance if distance <= budget else None)
+def test_the_band_decides_as_the_full_alignment_does(first, second, matches):
+    assert can_align(first, second, matches) == (longest_common_subsequence(first, second) >= matches)
 
 
 def test_repeated_shingles_are_labelled_by_their_occurrence():
@@ -68,8 +66,9 @@ def test_sketches_notice_the_order_of_the_same_paragraphs():
 
 def test_pairs_at_the_very_threshold_share_a_sketch():
     for seed in range(200):
-        text = prose(104, seed)
-        first, second = METHOD.shingles(as_bytes([text, edited(text, [10, 30, 50, 70], seed)]))
+        text = prose(94, seed)
+        first, second, beyond = METHOD.shingles(as_bytes([text, edited(text, [9, 30], 1), edited(text, [0, 9, 30], 1)]))
+        assert not METHOD.are_similar(first, beyond)
         assert METHOD.are_similar(first, second) and (METHOD.sketch(first) == METHOD.sketch(second)).any()
 
 
@@ -84,12 +83,12 @@ def test_components_of_a_shuffled_path_a_star_and_a_random_graph(spark):
 
 
 def test_classes_equal_those_of_all_pairs_in_large_and_mixed_buckets(spark):
-    chance, base, passage, edge = random.Random(2), prose(100, "base"), prose(110, "passage"), prose(104, "edge")
-    texts = [edited(base, chance.sample(range(100), chance.randint(2, 5)), number) for number in range(330)]
-    texts += [f"{passage} {prose(chance.randint(22, 40), number)}" for number in range(120)]
+    chance, base, passage, edge = random.Random(2), prose(100, "base"), prose(110, "passage"), prose(94, "edge")
+    texts = [edited(base, chance.sample(range(100), chance.choice([1, 2, 2, 2, 3])), n) for n in range(330)]
+    texts += [f"{passage} {prose(chance.randint(11, 30), number)}" for number in range(120)]
     texts += [edited(text, [120], "twin") for text in texts[-20:]]
     texts += [texts[5].upper(), texts[6].replace(" ", "\n"), *[texts[7]] * 30]
-    texts += [edge, edited(edge, [10, 30, 50, 70], 1), edited(edge, [0, 20, 40, 60, 80], 2)]
+    texts += [edge, edited(edge, [10, 30], 1), edited(edge, [0, 20, 40], 2)]
     rows = list(zip(chance.sample(range(10_000), len(texts)), texts))
     expected = classes_of(dict(rows), similar_pairs(rows))
     assert column_by(find_near_duplicates(documents(spark, rows)), "doc_id", "class_id") == expected
