@@ -20,9 +20,10 @@ from prepcast.llm.ragged import Ragged
 BAD, GOOD = 0, 1
 
 _CALIBRATE_ON_ONE_IN = 3
-# Examples that fill a dictionary only a few times over are too few to choose from, and are used as they are.
-_LEAST_FILLS = 4
-_LEAST_EXAMPLES = 16
+# Fewer examples or bytes are too few to choose from, and serve as a dictionary just as they are.
+_LEAST_EXAMPLES, _LEAST_BYTES = 16, 1024
+# A dictionary is made of the segments whose short matches are the most frequent.
+_SEGMENT_BYTES, _MATCH_BYTES = 256, 8
 # Added to every length, so that the chance byte or two of a very short text is no evidence.
 _DAMPING_BYTES = 64
 
@@ -73,12 +74,14 @@ class CompressionClassifier:
         return select_texts(docs).mapInArrow(score_batches, "doc_id long, margin double, score double")
 
 
-def _build_dictionary(examples: list[bytes], settings: CompressionSettings) -> bytes:
-    examples = [example for example in examples if len(example) >= 8]
-    if len(examples) < _LEAST_EXAMPLES or sum(map(len, examples)) < _LEAST_FILLS * settings.dictionary_bytes:
-        return b"\n".join(examples)
-    trained = zstandard.train_dictionary(settings.dictionary_bytes, examples, k=256, d=8, level=settings.level)
-    return trained.as_bytes()
+def _build_dictionaries(classes: list[list[bytes]], settings: CompressionSettings) -> list[bytes]:
+    """A dictionary per class, both of one size so that neither wins by having more room."""
+    classes = [[example for example in examples if len(example) >= _MATCH_BYTES] for examples in classes]
+    size = min(settings.dictionary_bytes, *(sum(map(len, examples)) for examples in classes))
+    if size < _LEAST_BYTES or min(map(len, classes)) < _LEAST_EXAMPLES:
+        return [b"\n".join(examples) for examples in classes]
+    cover = {"k": _SEGMENT_BYTES, "d": _MATCH_BYTES, "level": settings.level}
+    return [zstandard.train_dictionary(size, examples, **cover).as_bytes() for examples in classes]
 
 
 def fit_logistic_curve(margins: Sequence[np.ndarray], class_sizes: Sequence[int]) -> tuple[float, float]:
@@ -141,12 +144,12 @@ def fit_compression_classifier(
         .join(texts.select("doc_id"), "doc_id", "left_semi")
     )
     sizes = dict(labelled.groupBy("label").count().collect())
-    dictionaries, unseen = [], []
+    seen, unseen = [], []
     for examples in _sample(texts, labelled, settings):
         aside = len(examples) // _CALIBRATE_ON_ONE_IN
         unseen.append(examples[:aside])
-        dictionaries.append(_build_dictionary(examples[aside:], settings))
-    classifier = CompressionClassifier(*dictionaries, settings.level)
+        seen.append(examples[aside:])
+    classifier = CompressionClassifier(*_build_dictionaries(seen, settings), settings.level)
     margins = [classifier.margins(examples) for examples in unseen]
     slope, intercept = fit_logistic_curve(margins, [sizes.get(BAD, 0), sizes.get(GOOD, 0)])
     return replace(classifier, slope=slope, intercept=intercept)
