@@ -22,6 +22,7 @@ from prepcast.sources.scratch import materialize, materialize_with_id
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
+_MESSAGES_AT_ONCE = 512
 _LINK = ["conv_id", "call_id"]
 _EVENT = (
     "conv_id long, turn long, step int, kind string, call_id string, problems array<string>, json string, "
@@ -86,8 +87,9 @@ def _events(messages: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
 
     def unfold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            events = [event for message in batch.to_pylist() for event in _events_of(message, schemas)]
-            yield pa.RecordBatch.from_pylist(events, schema)
+            for start in range(0, len(batch), _MESSAGES_AT_ONCE):
+                some = batch.slice(start, _MESSAGES_AT_ONCE).to_pylist()
+                yield pa.RecordBatch.from_pylist([event for one in some for event in _events_of(one, schemas)], schema)
 
     return messages.mapInArrow(unfold, _EVENT)
 
