@@ -7,16 +7,20 @@ In every stage, a null text counts as empty, rows without a ``doc_id`` go, furth
 and an empty table gives an empty one.
 """
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from prepcast.llm.exact_dedup import drop_exact_duplicates
 from prepcast.llm.near_dedup import drop_near_duplicates
-from prepcast.llm.packing import pack_documents
+from prepcast.llm.packing import pack_documents, write_buckets
 from prepcast.llm.passage_dedup import remove_repeated_passages
 from prepcast.llm.quality_rules import keep_good_documents
 from prepcast.llm.queries import WORD_END_ID, WORD_TOKENIZER
 from prepcast.llm.tokens import tokenizer_file
-from prepcast.sources.scratch import materialize
+from prepcast.session import build_session
+from prepcast.sources.scratch import release_scratch, stored_step
 from prepcast.sources.tables import read_table
 
 
@@ -54,9 +58,30 @@ STAGES = [
 ]
 
 
+@stored_step
+def _apply(docs: DataFrame, stage: Callable[..., DataFrame], sf_dir: str) -> DataFrame:
+    return stage(docs.sparkSession, docs, sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table. Each result is written as Parquet and read again by the next."""
     rows = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+        rows = _apply(rows, stage, sf_dir)
     return rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--tables", required=True, metavar="PATH", help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="PATH", help="a new folder for the sequences, by length")
+    options = parser.parse_args()
+    with build_session() as spark:
+        try:
+            write_buckets(run(spark, options.tables), options.output)
+        finally:
+            release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
