@@ -19,12 +19,14 @@ _MAX_PARTITION_ROWS = 500_000
 
 
 def tree_values(scaler: Scaler) -> Column:
-    """The features as an array in which a missing value is the training mean.
+    """The features with their signs turned, as an array in which a missing value is the training mean.
 
-    Standardising would move no order across any split and is left out.
+    Neither the sign nor standardising changes which splits are possible. But Spark ML picks its candidates from the
+    lowest value up, and after a long run of zeros it would spend nearly all of them on the next few values. With the
+    zeros last, they are the even quantiles that they are meant to be.
     """
     means = doubles(scaler.means)
-    return F.transform(vector_to_array(F.col(RAW)), lambda value, at: F.nanvl(value, means[at]))
+    return F.transform(vector_to_array(F.col(RAW)), lambda value, at: 0.0 - F.nanvl(value, means[at]))
 
 
 def with_tree_features(rows: DataFrame, scaler: Scaler) -> DataFrame:

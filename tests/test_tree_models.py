@@ -191,7 +191,7 @@ def test_forests_can_be_tuned_too(spark, odd_dir):
 def test_trees_get_the_features_unrounded_and_sparse(examples):
     vectors = [row[TREE_FEATURES] for row in examples.for_trees.collect()]
     raw = np.array([row[RAW].toArray() for row in examples.train.collect()])
-    expected = np.where(np.isnan(raw), examples.features.scaler.means, raw)
+    expected = -np.where(np.isnan(raw), examples.features.scaler.means, raw)
     assert sorted(vector.toArray().tolist() for vector in vectors) == sorted(expected.tolist())
     assert np.mean([isinstance(vector, SparseVector) for vector in vectors]) > 0.9
 
