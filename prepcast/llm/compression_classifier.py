@@ -6,7 +6,8 @@ margin into a probability.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 
 from prepcast.llm.documents import select_texts
 from prepcast.llm.ragged import Ragged
+from prepcast.sources.folders import Folder
+from prepcast.sources.tables import small_table
 
 BAD, GOOD = 0, 1
 
+_SAVED = "bad_dictionary binary, good_dictionary binary, level int, slope double, intercept double"
 _CALIBRATE_ON_ONE_IN = 3
 # Fewer examples or bytes are too few to choose from, and serve as a dictionary just as they are.
 _LEAST_EXAMPLES, _LEAST_BYTES = 16, 1024
@@ -50,6 +54,14 @@ class CompressionClassifier:
     slope: float = 0.0
     intercept: float = 0.0
 
+    def save_to(self, folder: Folder) -> None:
+        """Write the classifier into a new folder, as a table of one row."""
+        folder.write_table(small_table(folder.spark, [asdict(self)], _SAVED))
+
+    @classmethod
+    def load_from(cls, folder: Folder) -> Self:
+        return cls(**folder.read_table().toArrow().to_pylist()[0])
+
     def margins(self, texts: Sequence[bytes] | Ragged) -> np.ndarray:
         bad, good = (
             zstandard.ZstdCompressor(self.level, zstandard.ZstdCompressionDict(content), write_dict_id=False)

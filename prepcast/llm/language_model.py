@@ -10,7 +10,7 @@ rest, among which no key is frequent, are joined. Words are told apart by 64-bit
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import pairwise
 from math import log, log10
 from typing import Self
@@ -25,11 +25,13 @@ from prepcast.llm.documents import select_texts
 from prepcast.llm.gru import END, Network, Trainer
 from prepcast.llm.ragged import Ragged, offsets_of, text_blocks
 from prepcast.llm.words import hash_words
+from prepcast.sources.folders import Folder
 from prepcast.sources.scratch import materialize, materialize_with_id
 
 _RARE, _FIRST_WORD = END + 1, END + 2
 _SMOOTHING = 0.5
 _WEIGHTS_PER_SLICE = 2**12
+_FILE = "language_model.json"
 
 
 @dataclass(frozen=True)
@@ -131,6 +133,7 @@ def _train_and_average(
 
 @dataclass(frozen=True)
 class LanguageModel:
+    settings: LanguageModelSettings
     counts: DataFrame
     frequent: _FrequentWords
     network: Network
@@ -138,10 +141,34 @@ class LanguageModel:
     n_words: int
     n_distinct_words: int
 
+    @classmethod
+    def untrained(cls, counts: DataFrame, n_texts: int, settings: LanguageModelSettings) -> Self:
+        """The model that follows from a stored table of word counts alone."""
+        n_words, n_distinct = counts.agg(F.sum("count"), F.count("*")).fillna(0).first()
+        frequent = _FrequentWords.of(counts, settings)
+        token_counts, listed_counts = np.zeros(settings.side**2), frequent.counts[: frequent.listed]
+        token_counts[[END, _RARE]] = n_texts + _SMOOTHING, n_words - listed_counts.sum() + _SMOOTHING
+        token_counts[_FIRST_WORD : _FIRST_WORD + frequent.listed] = listed_counts
+        network = Network.from_counts(token_counts, settings.side, settings.hidden, settings.seed)
+        return cls(settings, counts, frequent, network, n_texts, n_words, n_distinct)
+
     @property
     def train_tokens(self) -> int:
         return self.n_words + self.n_texts
 
+    def save_to(self, folder: Folder) -> None:
+        """Write the model into a new folder."""
+        (folder / "counts").write_table(self.counts)
+        weights = self.network.weights.tolist()
+        folder.write_json(_FILE, {"settings": asdict(self.settings), "n_texts": self.n_texts, "weights": weights})
+
+    @classmethod
+    def load_from(cls, folder: Folder) -> Self:
+        saved, counts = folder.read_json(_FILE), (folder / "counts").read_table()
+        model = cls.untrained(counts, saved["n_texts"], LanguageModelSettings(**saved["settings"]))
+        model.network.weights[:] = saved["weights"]
+        return model
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``n_tokens``, the ``n_known`` of them seen in training, and two log10 probabilities of the text.
 
@@ -214,16 +241,9 @@ def fit_language_model(docs: DataFrame, settings: LanguageModelSettings = Langua
     The counts do not depend on how the table is partitioned; the trained weights do, slightly.
     """
     texts = select_texts(docs)
-    counts = materialize(_count_words(texts))
-    n_texts, (n_words, n_distinct) = texts.count(), counts.agg(F.sum("count"), F.count("*")).fillna(0).first()
-    frequent = _FrequentWords.of(counts, settings)
-
-    token_counts, listed_counts = np.zeros(settings.side**2), frequent.counts[: frequent.listed]
-    token_counts[[END, _RARE]] = n_texts + _SMOOTHING, n_words - listed_counts.sum() + _SMOOTHING
-    token_counts[_FIRST_WORD : _FIRST_WORD + frequent.listed] = listed_counts
-    network = Network.from_counts(token_counts, settings.side, settings.hidden, settings.seed)
+    model = LanguageModel.untrained(materialize(_count_words(texts)), texts.count(), settings)
+    network, listed = model.network, model.frequent.words[: model.frequent.listed]
     luck = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.lit(2**32)) / 2**32
     for low, high in pairwise(sorted({0, *settings.averaged_after, 1})):
-        share = texts.where((luck >= low) & (luck < high))
-        network = _train_and_average(share, frequent.words[: frequent.listed], network, settings)
-    return LanguageModel(counts, frequent, network, n_texts, n_words, n_distinct)
+        network = _train_and_average(texts.where((luck >= low) & (luck < high)), listed, network, settings)
+    return replace(model, network=network)

@@ -42,6 +42,12 @@ def test_unusable_and_repeated_labels_change_nothing(spark):
     assert fit(spark, ROWS + ODD_ROWS + ROWS[:3], LABELS + noise) == fit(spark, ROWS[::-1], LABELS)
 
 
+def test_a_saved_classifier_loads_as_it_was(spark, folder):
+    classifier = fit(spark, ROWS, LABELS)
+    classifier.save_to(folder / "saved")
+    assert type(classifier).load_from(folder / "saved") == classifier
+
+
 def test_odd_rows_are_scored_by_their_text_alone(spark):
     trial = [(20, "first and then the second"), (21, "first!!! BUY NOW $$$ second")]
     scored = sorted(fit(spark, ROWS, LABELS).score(documents(spark, ODD_ROWS + trial)).collect())

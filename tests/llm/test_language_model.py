@@ -8,7 +8,7 @@ import pytest
 
 from prepcast.llm import gru
 from prepcast.llm.gru import END, Network
-from prepcast.llm.language_model import LanguageModelSettings, fit_language_model
+from prepcast.llm.language_model import LanguageModel, LanguageModelSettings, fit_language_model
 from prepcast.llm.queries import language_model_scores
 from prepcast.llm.ragged import Ragged
 from tests.llm.corpus import ODD_ROWS, ODD_WITH_ID, documents, lower_ascii, stored_rows, words_of
@@ -72,11 +72,12 @@ def test_the_gradient_equals_finite_differences(network):
     assert slope == pytest.approx(expected, abs=1e-7)
 
 
-def test_the_model_learns_an_order_of_words_that_counts_cannot_see(spark):
+def test_a_saved_model_has_learnt_an_order_of_words_that_counts_cannot_see(spark, folder):
     chance = random.Random(0)
     # The last word of each phrase follows from its first, two steps back.
     texts = [" ".join(chance.choices(["hot and soup", "cold and salad"], k=30)) for _ in range(400)]
-    model = fit_language_model(documents(spark, enumerate(texts)), SMALL)
+    fit_language_model(documents(spark, enumerate(texts)), SMALL).save_to(folder)
+    model = LanguageModel.load_from(folder)
     trial = [(0, "hot and soup cold and salad " * 15), (1, "hot and salad cold and soup " * 15)]
     right, wrong = sorted(rows_of(model.score(documents(spark, trial))), key=lambda row: row["doc_id"])
     assert right["base_score"] == pytest.approx(wrong["base_score"])
