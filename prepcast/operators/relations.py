@@ -21,16 +21,18 @@ def correlations(orders: DataFrame) -> DataFrame:
     """Pearson's coefficient for every ordered pair of six measures, each over the orders that have both. One pass."""
     measures = {**order_measures(), "hour": F.hour(PLACED_LOCAL), "day_of_week": F.weekday(PLACED_LOCAL)}
     pairs = list(combinations_with_replacement(sorted(measures), 2))
-    values = (record(pair=F.lit(place), x=F.col(a), y=F.col(b)) for place, (a, b) in enumerate(pairs))
+    lines = (
+        record(pair=F.lit(place), n_orders=F.regr_count(a, b), correlation=correlation(a, b))
+        for place, (a, b) in enumerate(pairs)
+    )
     results = (
         orders.select(*named({name: column.cast("double") for name, column in measures.items()}))
-        .select(F.inline(F.array(*values)))
-        .groupBy("pair")
-        .agg(F.regr_count("x", "y").alias("n_orders"), correlation("x", "y").alias("correlation"))
+        .agg(F.array(*lines).alias("lines"))
+        .select(F.inline("lines"))
     )
     cells = [(a, b, pairs.index((min(a, b), max(a, b)))) for a, b in product(measures, repeat=2)]
     matrix = small_table(orders.sparkSession, cells, "measure_a STRING, measure_b STRING, pair INT")
-    return matrix.join(results, "pair", "left").drop("pair").fillna({"n_orders": 0})
+    return matrix.join(results, "pair").drop("pair")
 
 
 def compare_sources(orders: DataFrame, first: str = "web", second: str = "app") -> DataFrame:

@@ -1,5 +1,7 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -28,6 +30,7 @@ def _shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise PrepcastError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         shared = tempfile.mkdtemp(prefix="prepcast-")
+        atexit.register(shutil.rmtree, shared, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared)
     return shared
