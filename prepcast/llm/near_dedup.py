@@ -1,13 +1,14 @@
 """Classes of near-duplicate documents, found by Order MinHash and verified by banded alignment.
 
-Documents with an equal sketch form a bucket. The classes are those that aligning all pairs of every bucket would
-give, but a bucket of any size is settled with few alignments:
+Documents with an equal sketch form a bucket. No link is lost that aligning all pairs of every bucket would
+find, but a bucket of any size is settled with few alignments:
 
 1. Documents of the same words are represented by one of them.
 2. Every member is aligned with the first of its bucket. A bucket whose members are now of one class is done.
 3. A member with too many shingles that no other class has cannot match outside its class, and leaves. That
    dissolves the large buckets which a common passage makes.
-4. Ever more of the members that remain act as pivots, and are aligned with those of other classes only.
+4. Of the members that remain, ever more of those outside their bucket's main class act as pivots. In tiles of
+   bounded size, they are aligned with the members of other classes with which they share enough shingles.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,11 +23,15 @@ from xxhash import xxh3_128_digest
 from prepcast.llm.components import connected_components
 from prepcast.llm.documents import broadcast_if_small, restore_rows, select_texts, whole_row
 from prepcast.llm.order_minhash import ROUNDING, OrderMinHash, label_occurrences
-from prepcast.llm.ragged import text_blocks
+from prepcast.llm.ragged import Ragged, text_blocks
 from prepcast.operators.lookups import Lookup
 from prepcast.operators.ordering import first_per_key
 from prepcast.sources.scratch import materialize, materialize_with_id, stored_step
 
+# The shingles on each side of a tile. A short text counts as more than it has, which bounds the texts as well.
+TILE_SHINGLES = 2**17
+_LEAST_WEIGHT = 128
+
 _MEMBERS_PER_SLICE = 256
 _PIVOT_GROWTH = 16
 
@@ -49,26 +54,19 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
     return materialize(lookup.attach(rows, salt_by=["doc_id"], how="inner"))
 
 
-def _slices() -> Column:
-    return F.ceil(F.col("size") / _MEMBERS_PER_SLICE)
-
-
-def _own_slice() -> Column:
-    return F.pmod(F.hash("doc_id"), _slices())
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs of ``pivot`` and ``doc_id`` that align. A pivot's text goes once to each slice of its bucket."""
+def _links_to_first(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The pairs of ``first`` and ``doc_id`` that align. The first's text goes once to each slice of its bucket."""
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, own, pivots in text_blocks(batches, ("text", "pivot_text")):
-            similar = map(method.are_similar, method.shingles(own), method.shingles(pivots))
-            yield block.select(["pivot", "doc_id"]).filter(list(similar))
+        for block, own, firsts in text_blocks(batches, ("text", "first_text")):
+            similar = map(method.are_similar, method.shingles(own), method.shingles(firsts))
+            yield block.select(["first", "doc_id"]).filter(list(similar))
 
-    pairs = pairs.groupBy("pivot", "doc_id").agg(F.max("size").alias("size")).withColumn("slice", _own_slice())
-    pivots = pairs.select("pivot", "slice").distinct().join(texts.toDF("pivot", "pivot_text"), "pivot")
-    both = pairs.join(pivots, ["pivot", "slice"]).join(texts, "doc_id").select("pivot", "doc_id", "pivot_text", "text")
-    return materialize(both.mapInArrow(align, "pivot long, doc_id long"))
+    own_slice = F.pmod(F.hash("doc_id"), F.ceil(F.max("size") / _MEMBERS_PER_SLICE))
+    pairs = members.groupBy("first", "doc_id").agg(own_slice.alias("slice"))
+    firsts = pairs.select("first", "slice").distinct().join(texts.toDF("first", "first_text"), "first")
+    both = pairs.join(firsts, ["first", "slice"]).join(texts, "doc_id").select("first", "doc_id", "first_text", "text")
+    return materialize(both.mapInArrow(align, "first long, doc_id long"))
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -76,16 +74,28 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _contested(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of the buckets that still hold more than one class."""
-    members = materialize(_with_class(members.select("key", "size", "doc_id"), classes))
-    mixed = members.groupBy("key").agg((F.min("class_id") < F.max("class_id")).alias("mixed"), F.count("*").alias("n"))
-    lookup = Lookup(materialize(mixed.where("mixed").drop("mixed")), ["key"], "n")
-    return lookup.attach(members, salt_by=["doc_id"], how="inner").drop("n")
+    """The members of the buckets that still hold more than one class.
+
+    Each gets its bucket's ``main_class``, the ``total`` of its members' ``weight``, and that ``outside`` this class.
+    """
+    members = materialize(_with_class(members.select("key", "first", "doc_id", "weight"), classes))
+    main, total = F.max(F.struct("weight", "class_id")), F.sum("weight")
+    buckets = (
+        members.groupBy("key", "class_id")
+        .agg(total.alias("weight"))
+        .groupBy("key")
+        .agg(main["class_id"].alias("main_class"), total.alias("total"), (total - main["weight"]).alias("outside"))
+        .where(F.col("outside") > 0)
+    )
+    return Lookup(materialize(buckets), ["key"], "total").attach(members, salt_by=["doc_id"], how="inner")
 
 
 @stored_step
 def _able_to_match(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The members whose shingles that no other class has, each of which costs an edit, fit in their budget."""
+    """The members that have enough shingles which some other class has too, as only those can be matched.
+
+    Their ``weight`` is what they take up of a tile.
+    """
 
     def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data in text_blocks(batches):
@@ -107,22 +117,39 @@ def _able_to_match(members: DataFrame, texts: DataFrame, method: OrderMinHash) -
         .join(shared.groupBy("id").count(), "id")
         .where(F.col("count") + ROUNDING >= method.similarity * F.col("length"))
     )
-    return members.join(able, "doc_id", "left_semi")
+    weight = F.greatest("length", F.lit(_LEAST_WEIGHT)).alias("weight")
+    return members.join(able, "doc_id").select("first", "doc_id", weight).distinct()
 
 
-def _pivot_pairs(members: DataFrame, is_pivot: Column) -> DataFrame:
-    """Each pivot with the members of its bucket that are of another class; two pivots meet only once."""
-    pivots = members.where(is_pivot).select(
-        "key",
-        F.col("doc_id").alias("pivot"),
-        F.col("class_id").alias("pivot_class"),
-        F.explode(F.sequence(F.lit(0), _slices() - 1)).alias("slice"),
-    )
-    return (
-        members.withColumn("slice", _own_slice())
-        .join(pivots, ["key", "slice"])
-        .where((F.col("class_id") != F.col("pivot_class")) & (~is_pivot | (F.col("pivot") < F.col("doc_id"))))
-    )
+def _link_tile(tile: pa.Table, method: OrderMinHash) -> pa.Table:
+    """Enough links to join every two classes of a tile of which a pivot and a member align."""
+    shingles = method.shingles(Ragged.from_arrow(tile["text"].combine_chunks()))
+    labelled = Ragged.from_rows([label_occurrences(found) for found in shingles])
+    distinct, numbers = np.unique(labelled.values, return_inverse=True)
+    classes, is_pivot, links = tile["class_id"].to_numpy().copy(), tile["is_pivot"].to_numpy(), []
+    for pivot in np.flatnonzero(is_pivot):
+        in_pivot = np.zeros(len(distinct), bool)
+        in_pivot[numbers[labelled.offsets[pivot] : labelled.offsets[pivot + 1]]] = True
+        needed = method.matches_needed(len(shingles[pivot]), labelled.lengths)
+        for member in np.flatnonzero(~is_pivot & (labelled.sum_by_row(in_pivot[numbers]) >= needed)):
+            if classes[member] != classes[pivot] and method.are_similar(shingles[pivot], shingles[member]):
+                links.append((classes[pivot], classes[member]))
+                classes[classes == classes[member]] = classes[pivot]
+    return pa.table(dict(zip(("one", "other"), np.array(links, np.int64).reshape(-1, 2).T)))
+
+
+def _links_to_pivots(members: DataFrame, is_pivot: Column, quota: float, method: OrderMinHash) -> DataFrame:
+    """Cut each bucket's members, and its pivots, into slices of bounded weight. Every two such slices make a tile."""
+    rows, columns = (F.ceil(weight / TILE_SHINGLES) for weight in (F.col("total"), F.least("outside", F.lit(quota))))
+
+    def dealt(side: DataFrame, own: tuple[str, Column], across: tuple[str, Column]) -> DataFrame:
+        own_slice, all_slices = F.pmod(F.hash("doc_id"), own[1]), F.explode(F.sequence(F.lit(0), across[1] - 1))
+        return side.select("key", "class_id", "text", own_slice.alias(own[0]), all_slices.alias(across[0]))
+
+    as_members = dealt(members, ("row", rows), ("column", columns)).withColumn("is_pivot", F.lit(False))
+    as_pivots = dealt(members.where(is_pivot), ("column", columns), ("row", rows)).withColumn("is_pivot", F.lit(True))
+    tiles = as_members.unionByName(as_pivots).groupBy("key", "row", "column")
+    return materialize(tiles.applyInArrow(lambda tile: _link_tile(tile, method), "one long, other long"))
 
 
 @stored_step
@@ -136,19 +163,18 @@ def _classes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     candidates = broadcast_if_small(materialize(members.select("doc_id").distinct()))
     texts = materialize(texts.join(candidates, "doc_id", "left_semi"))
 
-    links = _verified(members.where(is_later).withColumnRenamed("first", "pivot"), texts, method)
-    classes = connected_components(links.union(copies))
-    members = _contested(members.where(is_later & (F.col("size") > 2)), classes)
-    members = _able_to_match(members, texts, method)
-    # A document has the same luck in all its buckets, so they ask for the same alignments.
-    luck = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
-    for step in count(1):
-        members = _contested(members, classes)
-        is_pivot = luck * F.col("size") < float(_PIVOT_GROWTH**step)
-        pivots, others = members.agg(F.count_if(is_pivot), F.count_if(~is_pivot)).first()
-        if pivots and (links := _verified(_pivot_pairs(members, is_pivot), texts, method)).count():
+    classes = connected_components(_links_to_first(members.where(is_later), texts, method).union(copies))
+    others = members.where(is_later & (F.col("size") > 2)).withColumn("weight", F.lit(1))
+    members = _able_to_match(_contested(others, classes), texts, method)
+    # Buckets with the same first member have mostly the same others, so they are settled as one.
+    members = members.withColumn("key", F.col("first"))
+    is_outside, luck = F.col("class_id") != F.col("main_class"), F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
+    for quota in (float(TILE_SHINGLES * _PIVOT_GROWTH**step) for step in count()):
+        members, is_pivot = _contested(members, classes), is_outside & (luck * F.col("outside") < quota)
+        pivots, waiting = members.agg(F.count_if(is_pivot), F.count_if(is_outside & ~is_pivot)).first()
+        if pivots and (links := _links_to_pivots(members.join(texts, "doc_id"), is_pivot, quota, method)).count():
             classes = connected_components(classes.union(links))
-        if others < 2:
+        if not waiting:
             return classes
         members = members.where(~is_pivot)
 

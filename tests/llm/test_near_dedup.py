@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from prepcast.llm import near_dedup
 from prepcast.llm.alignment import can_align
 from prepcast.llm.components import connected_components
 from prepcast.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -82,7 +83,8 @@ def test_components_of_a_shuffled_path_a_star_and_a_random_graph(spark):
     assert column_by(found, "doc_id", "class_id") == expected
 
 
-def test_classes_equal_those_of_all_pairs_in_large_and_mixed_buckets(spark):
+def test_classes_equal_those_of_all_pairs_in_large_and_mixed_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", 4000)
     chance, base, passage, edge = random.Random(2), prose(100, "base"), prose(110, "passage"), prose(94, "edge")
     texts = [edited(base, chance.sample(range(100), chance.choice([1, 2, 2, 2, 3])), n) for n in range(330)]
     texts += [f"{passage} {prose(chance.randint(11, 30), number)}" for number in range(120)]
