@@ -66,7 +66,7 @@ def val_error(model, examples, metric="mae"):
     return model.outcomes(only(examples.rows, "val")).agg(*mean_metrics(metric)).first()[0]
 
 
-def test_the_defaults_are_the_agreed_settings():
+def test_the_defaults_are_the_agreed_settings(spark):
     boosted, leafwise = Boosted().estimator(), Leafwise().estimator()
     assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getMinInstancesPerNode()) == (300, 7, 3)
     assert (boosted.getSubsamplingRate(), boosted.getFeatureSubsetStrategy(), boosted.getSeed()) == (0.8, "0.8", 42)
