@@ -104,9 +104,11 @@ def test_classes_of_the_stored_documents_equal_those_of_all_pairs(spark, small_d
 
 
 def test_of_odd_rows_one_per_class_stays_unchanged(spark):
-    docs = documents(spark, [*ODD_ROWS, (50, edited(dict(ODD_ROWS)[7], range(0, 30_000, 40), "long"))])
+    # With every 40th word replaced, the long text keeps a similarity of 0.78; with every 50th, of 0.82.
+    copies = [(every, edited(dict(ODD_ROWS)[7], range(0, 30_000, every), every)) for every in (40, 50)]
+    docs = documents(spark, ODD_ROWS + copies)
     kept = drop_near_duplicates(docs).collect()
-    assert sorted(row.doc_id for row in kept) == sorted(dict(ODD_ROWS).keys() - {None, 2, 3, 5})
+    assert sorted(row.doc_id for row in kept) == sorted(dict(ODD_ROWS + copies).keys() - {None, 2, 3, 5, 50})
     assert set(kept) <= set(docs.collect())
 
 
