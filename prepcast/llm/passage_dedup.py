@@ -26,6 +26,7 @@ from prepcast.llm.ragged import Ragged, text_blocks
 from prepcast.llm.suffixes import match_suffixes, select_anchors
 from prepcast.llm.words import hash_words, word_bounds
 from prepcast.operators.lookups import Lookup
+from prepcast.operators.ordering import first_per_key
 from prepcast.sources.scratch import materialize, stored_step
 
 MIN_WORDS = 50
@@ -89,7 +90,8 @@ def _suffixes(texts: DataFrame, repeated: DataFrame, min_words: int) -> DataFram
             )
 
     schema = "doc_id long, variant long, start long, end long, position long, key long, slices int, context binary"
-    return texts.join(broadcast_if_small(repeated, 12 * F.size("keys")), "doc_id").mapInArrow(extract, schema)
+    affected = texts.join(broadcast_if_small(repeated.select("doc_id")), "doc_id", "left_semi")
+    return affected.join(repeated, "doc_id").mapInArrow(extract, schema)
 
 
 def _match_bucket(bucket: pa.Table, min_words: int) -> pa.Table:
@@ -120,9 +122,21 @@ def _match_bucket(bucket: pa.Table, min_words: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Per text, the ascending ``starts`` and ``ends`` of its spans once those that touch or overlap are joined."""
+    earlier = Window.partitionBy(*TEXT_KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.col("reach").isNull() | (F.col("start") > F.col("reach"))
+    starts, ends = (F.sort_array(F.collect_list(F.when(opens, F.col(name)))) for name in ("start", "reach"))
+    return (
+        spans.withColumn("reach", F.max("end").over(earlier))
+        .groupBy(*TEXT_KEY)
+        .agg(starts.alias("starts"), F.array_append(ends, F.max("end")).alias("ends"))
+    )
+
+
 @stored_step
 def _repeated_spans(texts: DataFrame, min_words: int, slice_size: int) -> DataFrame:
-    """For each text with repeats, the ``starts`` and ``ends`` of spans that may overlap, in ascending order."""
+    """For each text with repeats, the ``starts`` and ``ends`` of the spans of words to remove."""
     repeated, total = _repeated_anchors(texts, min_words, slice_size)
     own_slice = F.pmod(F.xxhash64("doc_id", "position"), F.col("slices"))
     bucket = F.pmod(F.xxhash64("key", own_slice), F.lit(total // (_SLICES_PER_BUCKET * SUFFIXES_PER_SLICE) + 1))
@@ -134,22 +148,13 @@ def _repeated_spans(texts: DataFrame, min_words: int, slice_size: int) -> DataFr
             lambda rows: _match_bucket(rows, min_words), "doc_id long, variant long, start long, end long, window long"
         )
     )
-    age = F.rank().over(Window.partitionBy("window").orderBy(*TEXT_KEY, "start"))
-    across_slices = found.where(F.col("window").isNotNull()).withColumn("age", age).where(F.col("age") > 1)
-    return (
-        found.where(F.col("window").isNull())
-        .union(across_slices.drop("age"))
-        .groupBy(*TEXT_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        .select(*TEXT_KEY, F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
-    )
+    finalists, place = found.where(F.col("window").isNotNull()), [*TEXT_KEY, "start"]
+    across_slices = finalists.join(first_per_key(finalists, ["window"], place), place, "left_anti")
+    return _merged(found.where(F.col("window").isNull()).unionByName(across_slices))
 
 
 def cut_spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> dict:
-    """Merge spans of words that touch, and cut them out along with the white space that follows them."""
-    reach = np.maximum.accumulate(ends)
-    gaps = starts[1:] > reach[:-1]
-    starts, ends = starts[np.append(True, gaps)], reach[np.append(gaps, True)]
+    """Cut out separate, ascending spans of words, along with the white space that follows them."""
     word_starts, _ = word_bounds(Ragged(np.frombuffer(text, np.uint8), np.array([0, len(text)])))
     at = np.append(word_starts, len(text))
     pieces = (text[low:high] for low, high in zip([0, *at[ends]], [*at[starts], len(text)]))
