@@ -18,11 +18,11 @@ from prepcast.llm.documents import TEXT_KEY, broadcast_if_small, keyed_texts
 from prepcast.llm.ragged import BLOCK_BYTES, Ragged, offsets_of, slices_by_size, text_blocks
 from prepcast.llm.tokens import ID_TYPE, Encoder, SharedEncoder, share_encoder
 from prepcast.operators.lookups import Lookup
-from prepcast.operators.ordering import first_per_key
 from prepcast.sources.folders import PathLike
-from prepcast.sources.scratch import materialize
+from prepcast.sources.scratch import materialize, stored_step
 
 MEAN_CHUNK_BYTES = 512
+USES_PER_SLICE = 512
 
 
 def _chunks(texts: DataFrame, mean_bytes: int) -> DataFrame:
@@ -44,6 +44,20 @@ def _chunks(texts: DataFrame, mean_bytes: int) -> DataFrame:
     return texts.mapInArrow(cut, "doc_id long, variant long, start long, end long, digest binary")
 
 
+@stored_step
+def _uses_of_shared_chunks(texts: DataFrame, mean_bytes: int) -> DataFrame:
+    """The rows of those chunks that several documents have, with their number of ``slices`` and ``is_first``."""
+    chunks, place = materialize(_chunks(texts, mean_bytes)), F.struct(*TEXT_KEY, "start")
+    shared = (
+        chunks.groupBy("digest")
+        .agg(F.min(place).alias("first"), F.max("doc_id").alias("last_doc_id"), F.count("*").alias("uses"))
+        .where(F.col("first.doc_id") < F.col("last_doc_id"))
+    )
+    found = Lookup(materialize(shared), ["digest"], "uses").attach(chunks, salt_by=["doc_id", "start"], how="inner")
+    facts = {"slices": F.ceil(F.col("uses") / USES_PER_SLICE), "is_first": place == F.col("first")}
+    return found.withColumns(facts).select(*chunks.columns, *facts).distinct()
+
+
 def _listed_chunks(block: pa.RecordBatch, data: Ragged) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
     """The entries of a block's ``chunks`` lists, and where in the block's bytes each begins and ends."""
     entries = block["chunks"].flatten()
@@ -51,25 +65,32 @@ def _listed_chunks(block: pa.RecordBatch, data: Ragged) -> tuple[pa.StructArray,
     return entries, bases + entries.field("start").to_numpy(), bases + entries.field("end").to_numpy()
 
 
-def _encode_shared(texts: DataFrame, chunks: DataFrame, encoder: SharedEncoder) -> DataFrame:
-    """The ``ids`` of each ``digest`` that several documents have, and its number of ``uses``."""
+def _supplies(texts: DataFrame, uses: DataFrame, encoder: SharedEncoder) -> DataFrame:
+    """Per text, its shared ``chunks`` in order with their ids. Each is encoded once, where it is first used.
+
+    The ids of a much-used chunk are copied to several slices, among which its uses are dealt out.
+    """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data in text_blocks(batches):
             entries, starts, ends = _listed_chunks(block, data)
             ids = encoder().encode(Ragged.gather(data.values, starts, ends)).to_binary(ID_TYPE)
-            yield pa.record_batch({"digest": entries.field("digest"), "uses": entries.field("uses"), "ids": ids})
-
-    first_use = F.min(F.struct(*TEXT_KEY, "start", "end"))
-    shared = (
-        chunks.groupBy("digest")
-        .agg(first_use.alias("first"), F.max("doc_id").alias("last_doc_id"), F.count("*").alias("uses"))
-        .select("digest", "uses", "last_doc_id", "first.*")
-        .where(F.col("doc_id") < F.col("last_doc_id"))
+            yield pa.record_batch({"digest": entries.field("digest"), "slices": entries.field("slices"), "ids": ids})
+
+    duty = F.collect_list(F.struct("start", "end", "digest", "slices")).alias("chunks")
+    duties = broadcast_if_small(materialize(uses.where("is_first").groupBy(*TEXT_KEY).agg(duty)), 64 * F.size("chunks"))
+    encoded = (
+        texts.join(duties, TEXT_KEY)
+        .mapInArrow(encode, "digest binary, slices long, ids binary")
+        .select("digest", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "ids")
+        .dropDuplicates(["digest", "slice"])
+    )
+    return (
+        uses.withColumn("slice", F.pmod(F.xxhash64("doc_id", "start"), F.col("slices")))
+        .join(encoded, ["digest", "slice"])
+        .groupBy(*TEXT_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "ids"))).alias("chunks"))
     )
-    duties = shared.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("start", "end", "digest", "uses")).alias("chunks"))
-    on_duty = texts.join(broadcast_if_small(materialize(duties), 64 * F.size("chunks")), TEXT_KEY)
-    return on_duty.mapInArrow(encode, "digest binary, uses long, ids binary")
 
 
 def _assemble(encoder: Encoder, block: pa.RecordBatch, data: Ragged) -> tuple[Ragged, np.ndarray]:
@@ -97,16 +118,9 @@ def encode_documents(
     without an id are left out, other columns are ignored, and an empty table gives an empty result.
     """
     texts, encoder = keyed_texts(docs), share_encoder(docs.sparkSession, tokenizer)
-    chunks = materialize(_chunks(texts, mean_chunk_bytes))
-    shared = Lookup(materialize(_encode_shared(texts, chunks, encoder)), ["digest"], "uses")
-    uses = shared.attach(chunks, salt_by=["doc_id"], how="inner")
+    uses = _uses_of_shared_chunks(texts, mean_chunk_bytes)
     sharing = broadcast_if_small(materialize(uses.select(*TEXT_KEY).distinct()))
-    supplies = (
-        first_per_key(uses.repartition(*TEXT_KEY), [*TEXT_KEY, "start"], ["end"])
-        .groupBy(*TEXT_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "ids"))).alias("chunks"))
-    )
-    supplied = texts.join(sharing, TEXT_KEY, "left_semi").join(supplies, TEXT_KEY)
+    supplied = texts.join(sharing, TEXT_KEY, "left_semi").join(_supplies(texts, uses, encoder), TEXT_KEY)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data in text_blocks(batches):

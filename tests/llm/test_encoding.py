@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
+from prepcast.llm import chunk_encoding
 from prepcast.llm.chunk_encoding import decode_documents, encode_documents
 from prepcast.llm.chunks import chunk_edges, repair_joins
 from prepcast.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, encoding_round_trip
@@ -71,7 +72,8 @@ def test_a_passage_is_cut_alike_wherever_it_stands():
 
 
 @both_tokenizers
-def test_odd_and_shared_texts_make_the_round_trip_of_the_library(spark, name):
+def test_odd_and_shared_texts_make_the_round_trip_of_the_library(spark, name, monkeypatch):
+    monkeypatch.setattr(chunk_encoding, "USES_PER_SLICE", 8)
     shared = " ".join([prose(150, "shared"), dict(ODD_ROWS)[6]] * 2)
     rows = [*ODD_ROWS, *((100 + n, f"{prose(n, n)}{shared}{prose(n % 3, -n)}") for n in range(30)), (100, shared)]
     encoded = encode_documents(documents(spark, rows), tokenizer_file(name), decode=True, mean_chunk_bytes=64)
