@@ -101,7 +101,7 @@ def _sweep(orders: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     }
     moments = F.array(*(event(moment) for moment in Moment if moment in used))
     events = (
-        orders.where(F.isnotnull(PLACED))
+        materialize(orders.where(F.isnotnull(PLACED)).select("order_id", "kitchen_id", LABEL, PLACED, COMPLETED))
         .withColumns(facts)
         .select("order_id", "kitchen_id", LABEL, *facts, F.inline(moments))
         .where(F.isnotnull("at"))

@@ -1,7 +1,7 @@
 """Ranks and running totals over a whole table, without sending it through one task.
 
 A window over an entire table, or over one very large group, runs in a single task. Here rows are cut
-into consecutive blocks by a range partitioning on the full sort key. Blocks are of even size however
+into consecutive blocks at sampled values of the full sort key. Blocks are of even size however
 the data is skewed; each is worked on alone, and only one summary row per block is brought together.
 """
 
@@ -18,6 +18,8 @@ from prepcast.sources.scratch import materialize
 
 BLOCK = "_block"
 
+_SAMPLED_KEYS_PER_BLOCK = 100
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key.
@@ -43,6 +45,29 @@ def into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
 
 
+def with_block_number(rows: DataFrame, order: Sequence[str], blocks: int) -> DataFrame:
+    """Like ``into_blocks``, but without moving the rows: each finds its block by a binary search among the cuts.
+
+    The sample goes by the keys' hashes, so a repeated task numbers its rows as before.
+    """
+    key, sample = F.struct(*order), F.col("sample")
+    is_sampled = F.pmod(F.xxhash64(*order), F.lit(max(1, rows.count()))) < _SAMPLED_KEYS_PER_BLOCK * blocks
+
+    def first_key(block: Column) -> Column:
+        return F.get(sample, (block / blocks * F.size(sample)).cast("int"))
+
+    cuts = (
+        rows.where(is_sampled)
+        .agg(F.sort_array(F.collect_set(key)).alias("sample"))
+        .select(F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), first_key))
+    )
+    rows = rows.withColumn(BLOCK, F.lit(0))
+    for bit in reversed(range((blocks - 1).bit_length())):
+        later = F.col(BLOCK) + 2**bit
+        rows = rows.withColumn(BLOCK, F.when(key >= F.get(cuts.scalar(), later), later).otherwise(F.col(BLOCK)))
+    return rows
+
+
 def _by_block(summaries: list[Row], name: str) -> list:
     """A field of the per-block summaries as a list by block number, 0 for empty blocks."""
     values = {summary[BLOCK]: summary[name] for summary in summaries}
@@ -70,23 +95,24 @@ def rank_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Rank
 def running_totals(rows: DataFrame, order: Sequence[str], amounts: Sequence[str], keep: Column) -> DataFrame:
     """Replace each of the ``amounts`` by its total up to and including the row, and return the rows to ``keep``.
 
-    Amounts must not be null, and should be integers or decimals so that no rounding error builds up.
+    Amounts must not be null, and should be integers or decimals so that no rounding error builds up. The rows are
+    counted, sampled and then shuffled once, so they should come from a stored table.
     """
-    in_block = Window.partitionBy(BLOCK).orderBy(*order)
+    blocks, in_block = shuffle_partitions(rows.sparkSession), Window.partitionBy(BLOCK).orderBy(*order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {name: F.sum(name).over(so_far) for name in amounts}
     local = materialize(
-        into_blocks(rows, order)
+        with_block_number(rows, order, blocks)
         # Left to itself, the window would hash the block numbers and give some tasks several blocks.
-        .repartitionById(shuffle_partitions(rows.sparkSession), F.col(BLOCK))
+        .repartitionById(blocks, F.col(BLOCK))
         .withColumns({**totals, "_closes": F.lead(BLOCK).over(in_block).isNull()})
         .where(keep | F.col("_closes"))
     )
-    blocks = local.where("_closes").select(BLOCK, *amounts).collect()
+    ends = local.where("_closes").select(BLOCK, *amounts).collect()
     types = dict(local.dtypes)
 
     def carried_in(name: str) -> Column:
-        return constant(list(accumulate(_by_block(blocks, name), initial=0)), f"array<{types[name]}>")[F.col(BLOCK)]
+        return constant(list(accumulate(_by_block(ends, name), initial=0)), f"array<{types[name]}>")[F.col(BLOCK)]
 
     whole = {name: F.col(name) + carried_in(name) for name in amounts}
     return local.where(keep).withColumns(whole).drop(BLOCK, "_closes")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from prepcast.operators import lookups
 from prepcast.operators.lookups import Lookup
-from prepcast.operators.ordering import BLOCK, rank_rows, running_totals
+from prepcast.operators.ordering import BLOCK, rank_rows, running_totals, with_block_number
 from prepcast.operators.quantiles import Distribution
 from prepcast.plans.streams_sql import MESSAGES
 from prepcast.sources.schemas import PREDICTION
@@ -81,6 +81,14 @@ def test_running_totals_carry_over_from_block_to_block(skewed):
     assert found == {n: n * (n + 1) // 2 for n in range(3, 4000, 74)}
 
 
+@pytest.mark.parametrize("blocks", [1, 5, 200])
+def test_blocks_are_even_and_in_order_however_hot_a_key(skewed, blocks):
+    rows = rows_of(with_block_number(skewed, ["key", "order_id"], blocks))
+    numbers = [row[BLOCK] for row in sorted(rows, key=lambda row: (row["key"], row["order_id"]))]
+    assert numbers == sorted(numbers)
+    assert np.bincount(numbers) == pytest.approx([4000 / blocks] * blocks, rel=0.3)
+
+
 @pytest.mark.parametrize("counted", [True, False])
 def test_quantiles_are_exact(skewed, counted):
     levels = {"lowest": 0.0, "low": 0.25, "middle": 0.5, "high": 0.95, "highest": 1.0}
