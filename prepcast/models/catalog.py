@@ -3,9 +3,10 @@
 from dataclasses import fields
 
 from prepcast.errors import ModelError
+from prepcast.models.forest import Forest
 from prepcast.models.interfaces import Learner
 from prepcast.models.linear import Lasso, Ridge
-from prepcast.models.trees import Boosted, Forest, Leafwise
+from prepcast.models.trees import Boosted, Leafwise
 
 LEARNERS = {kind.model_type: kind for kind in (Ridge, Lasso, Forest, Boosted, Leafwise)}
 

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Mapping, Sequence
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 
@@ -40,7 +40,16 @@ class Learner(ABC):
 
     @property
     def family(self) -> Hashable:
-        """Equal for settings that differ only in their ``passes``, if the longest fit contains all the others."""
+        """Equal for settings whose models can all be taken from one fit."""
+        return self
+
+    @property
+    def identity(self) -> Hashable:
+        """Equal for settings that a search counts as one."""
+        return self
+
+    def covering(self, family: Sequence[Self]) -> Self:
+        """The setting whose fit contains those of a family, of which this one has the most ``passes``."""
         return self
 
     @abstractmethod
@@ -48,7 +57,7 @@ class Learner(ABC):
         """Learn from the training rows."""
 
     def part_of(self, longer: Regressor) -> Regressor:
-        """What ``fit`` would give, taken from a fit of the same family with at least as many passes."""
+        """What ``fit`` would give, taken from a fit that covers it."""
         return longer
 
     @abstractmethod

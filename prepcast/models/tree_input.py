@@ -1,4 +1,4 @@
-"""The rows that trees are grown on and applied to."""
+"""The rows that boosted trees are grown on and applied to."""
 
 import math
 

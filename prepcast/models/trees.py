@@ -1,17 +1,14 @@
-"""Random forests and gradient-boosted trees, grown by Spark ML."""
+"""Gradient-boosted trees, grown by Spark ML."""
 
 import math
 from collections.abc import Hashable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import ClassVar
 
-import numpy as np
 from pyspark import SparkContext
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from prepcast.concurrency import map_concurrently
 from prepcast.config import SEED
 from prepcast.features.feature_set import FittedFeatures
 from prepcast.models.examples import Examples
@@ -20,46 +17,22 @@ from prepcast.models.tree_input import TREE_FEATURES, with_tree_features
 from prepcast.sources.folders import Folder
 from prepcast.sources.schemas import LABEL
 
-# The deepest tree that Spark ML grows; it stands for "no limit".
-DEPTH_LIMIT = 30
-
-_GROVES = 8
-# What one task of a grove may hold in histograms; those of all groves can meet on one executor.
-_HISTOGRAM_MB = 64
-_FILE = "members.json"
+_FOLDER = "trees"
 
 
 @dataclass(frozen=True)
-class TreeEnsemble(Regressor):
-    """The weighted mean of one or more of Spark ML's tree models."""
-
-    members: list[GBTRegressionModel] | list[RandomForestRegressionModel]
-    shares: list[float]
+class BoostedTrees(Regressor):
+    trees: GBTRegressionModel
 
     def predict(self, rows: DataFrame, features: FittedFeatures, name: str) -> DataFrame:
-        rows = with_tree_features(rows, features.scaler)
-        parts = [f"_member_{place}" for place in range(len(self.members))]
-        for member, part in zip(self.members, parts):
-            rows = member.transform(rows, {member.predictionCol: part})
-        mean = sum(share * F.col(part) for share, part in zip(self.shares, parts))
-        # A mean lies between its parts; this removes the last bit of floating-point error where they all agree.
-        bounded = F.greatest(F.array_min(F.array(*parts)), F.least(F.array_max(F.array(*parts)), mean))
-        return rows.withColumn(name, bounded).drop(TREE_FEATURES, *parts)
+        rows = with_tree_features(rows.drop(name), features.scaler)
+        return self.trees.transform(rows, {self.trees.predictionCol: name}).drop(TREE_FEATURES).withMetadata(name, {})
 
     def importances(self) -> list[float]:
-        total = np.dot(self.shares, [member.featureImportances.toArray() for member in self.members])
-        return (total / (total.sum() or 1.0)).tolist()
+        return self.trees.featureImportances.toArray().tolist()
 
     def save_to(self, folder: Folder) -> None:
-        places = range(len(self.members))
-        map_concurrently(folder.spark, lambda place: self.members[place].save((folder / str(place)).path), places)
-        folder.write_json(_FILE, {"shares": self.shares})
-
-
-def _load_ensemble(folder: Folder, kind: type) -> TreeEnsemble:
-    shares = folder.read_json(_FILE)["shares"]
-    members = map_concurrently(folder.spark, lambda place: kind.load((folder / str(place)).path), range(len(shares)))
-    return TreeEnsemble(members, shares)
+        self.trees.save((folder / _FOLDER).path)
 
 
 def _first_trees(boosted: GBTRegressionModel, count: int) -> GBTRegressionModel:
@@ -73,49 +46,6 @@ def _first_trees(boosted: GBTRegressionModel, count: int) -> GBTRegressionModel:
     return GBTRegressionModel(part).setFeaturesCol(TREE_FEATURES)
 
 
-@dataclass(frozen=True)
-class Forest(Learner):
-    """Deep trees on resampled rows, averaged; every feature is eligible at every split."""
-
-    model_type: ClassVar = "forest"
-    grid: ClassVar = {"n_trees": (100, 200, 300), "max_depth": (10, 15, 20, DEPTH_LIMIT), "min_leaf_orders": (1, 2, 4)}
-
-    n_trees: int = 200
-    max_depth: int = 15
-    min_leaf_orders: int = 2
-    seed: int = SEED
-
-    @property
-    def passes(self) -> int:
-        return self.n_trees * self.max_depth
-
-    def fit(self, examples: Examples) -> TreeEnsemble:
-        """Grow the trees in several groves side by side, each on all rows.
-
-        Spark ML ships a forest's unfinished trees with every task, so one large forest is much slower.
-        """
-        rows, groves = examples.for_trees, np.array_split(range(self.n_trees), min(self.n_trees, _GROVES))
-
-        def grow(trees: np.ndarray) -> RandomForestRegressionModel:
-            return RandomForestRegressor(
-                featuresCol=TREE_FEATURES,
-                labelCol=LABEL,
-                numTrees=len(trees),
-                maxDepth=self.max_depth,
-                minInstancesPerNode=self.min_leaf_orders,
-                featureSubsetStrategy="all",
-                cacheNodeIds=True,
-                maxMemoryInMB=_HISTOGRAM_MB,
-                seed=int(np.random.default_rng([self.seed, trees[0]]).integers(2**31)),
-            ).fit(rows)
-
-        members = map_concurrently(rows.sparkSession, grow, groves)
-        return TreeEnsemble(members, [len(trees) / self.n_trees for trees in groves])
-
-    def load(self, folder: Folder) -> TreeEnsemble:
-        return _load_ensemble(folder, RandomForestRegressionModel)
-
-
 @dataclass(frozen=True)
 class Boosted(Learner):
     """Gradient-boosted trees on squared error: the default model."""
@@ -151,6 +81,10 @@ class Boosted(Learner):
         """Boosting only ever adds trees, so a long fit passes through every shorter one."""
         return self.learning_rate, self.depth, self.min_leaf_orders, self.row_share, self.feature_share, self.seed
 
+    @property
+    def identity(self) -> Hashable:
+        return self.family, self.n_trees
+
     def estimator(self) -> GBTRegressor:
         return GBTRegressor(
             featuresCol=TREE_FEATURES,
@@ -165,14 +99,14 @@ class Boosted(Learner):
             seed=self.seed,
         )
 
-    def fit(self, examples: Examples) -> TreeEnsemble:
-        return TreeEnsemble([self.estimator().fit(examples.for_trees)], [1.0])
+    def fit(self, examples: Examples) -> BoostedTrees:
+        return BoostedTrees(self.estimator().fit(examples.for_trees))
 
-    def part_of(self, longer: TreeEnsemble) -> TreeEnsemble:
-        return replace(longer, members=[_first_trees(longer.members[0], self.n_trees)])
+    def part_of(self, longer: BoostedTrees) -> BoostedTrees:
+        return BoostedTrees(_first_trees(longer.trees, self.n_trees))
 
-    def load(self, folder: Folder) -> TreeEnsemble:
-        return _load_ensemble(folder, GBTRegressionModel)
+    def load(self, folder: Folder) -> BoostedTrees:
+        return BoostedTrees(GBTRegressionModel.load((folder / _FOLDER).path))
 
 
 @dataclass(frozen=True)

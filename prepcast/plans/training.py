@@ -17,12 +17,13 @@ from prepcast.models.catalog import MAIN_TYPES
 from prepcast.models.early_stopping import CURVE_SCHEMA, PATIENCE
 from prepcast.models.ensemble import average_models, fit_side_by_side
 from prepcast.models.examples import Examples
+from prepcast.models.forest import Forest
 from prepcast.models.interfaces import Learner
 from prepcast.models.linear import Lasso, Ridge
 from prepcast.models.model import PrepTimeModel
 from prepcast.models.per_kitchen import KitchenModels
 from prepcast.models.registry import Registry
-from prepcast.models.trees import Boosted, Forest, Leafwise
+from prepcast.models.trees import Boosted, Leafwise
 from prepcast.models.tuning import Search
 from prepcast.operators.splits import only
 from prepcast.plans.inputs import (
@@ -89,6 +90,13 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, n_folds: int = FOLDS,
     return _trial_table(spark, run, f"draw INT, {settings}, row_share DOUBLE, feature_share DOUBLE")
 
 
+def tune_random_forest(spark: SparkSession, data_dir: str, n_folds: int = FOLDS, **search: object) -> DataFrame:
+    """The same search over forest settings, with each fold's error. A null ``max_depth`` means no limit."""
+    run = _run(tune_model, spark, data_dir, Forest(), Search(n_folds, **search))
+    settings = "n_trees INT, max_depth INT, min_split_orders INT, min_leaf_orders INT"
+    return _trial_table(spark, run, f"draw INT, {settings}, fold_mae ARRAY<DOUBLE>")
+
+
 def compare_models(spark: SparkSession, data_dir: str, model_types: Sequence[str | Learner] = MAIN_TYPES) -> DataFrame:
     """Ridge, forest and boosted trees on the same val split; only the best is saved."""
     comparison = _run(train_best_of, spark, data_dir, model_types).reports["comparison"]

@@ -1,6 +1,6 @@
 """The tree models at full size, on held-out orders. They take minutes each.
 
-The default model is always tested; ``pytest -m slow`` runs the others.
+The default model and the forest are always tested; ``pytest -m slow`` runs the others.
 """
 
 import numpy as np
@@ -35,7 +35,7 @@ def error_of_kitchen_means(history, *splits):
     [
         "train_boosted_trees",
         pytest.param("train_leafwise_boosting", marks=slow),
-        pytest.param("train_random_forest", marks=slow),
+        "train_random_forest",
         pytest.param("ensemble_predictions", marks=slow),
     ],
 )
@@ -63,6 +63,7 @@ def test_boosting_gains_before_it_stops(answer, history):
 
 
 @slow
-def test_the_tuned_model_beats_the_kitchen_means_across_folds(answer, medium_dir):
+@pytest.mark.parametrize("name", ["tune_random_forest", "tune_boosted_trees"])
+def test_the_tuned_model_beats_the_kitchen_means_across_folds(answer, medium_dir, name):
     bar = np.mean([row["mae"] for row in run_sql(medium_dir, BASELINE_BACKTEST)])
-    assert min(row["cv_mae"] for row in answer("tune_boosted_trees")) < bar
+    assert min(row["cv_mae"] for row in answer(name)) < bar

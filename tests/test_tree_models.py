@@ -17,12 +17,13 @@ from prepcast.models import shapley
 from prepcast.models.catalog import learner_for
 from prepcast.models.early_stopping import best_round
 from prepcast.models.ensemble import fit_side_by_side
+from prepcast.models.forest import Forest
 from prepcast.models.linear import Ridge
 from prepcast.models.model import PrepTimeModel
 from prepcast.models.registry import Registry
 from prepcast.models.shapley import shapley_values, tree_groups
 from prepcast.models.tree_input import TREE_FEATURES, tree_values
-from prepcast.models.trees import Boosted, Forest, Leafwise
+from prepcast.models.trees import Boosted, Leafwise
 from prepcast.models.tuning import Search
 from prepcast.operators.accuracy import mean_metrics
 from prepcast.operators.splits import Timeline, only
@@ -40,6 +41,7 @@ LEAFWISE = Leafwise(n_trees=3, max_leaves=4, learning_rate=0.3)
 def answers(spark, odd_dir):
     settings = {
         "tune_boosted_trees": {"n_folds": 2, "n_draws": 3, "grid": {"n_trees": (1, 3), "max_depth": (1, 2)}},
+        "tune_random_forest": {"n_folds": 2, "n_draws": 3, "grid": {"n_trees": (1, 3), "max_depth": (1, None)}},
         "compare_models": {"model_types": ["ridge", FOREST, BOOSTED]},
         "ensemble_predictions": {"model_types": ["ridge", FOREST, BOOSTED]},
         "train_random_forest": {"learner": FOREST},
@@ -71,7 +73,7 @@ def test_the_defaults_are_the_agreed_settings(spark):
     assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getMinInstancesPerNode()) == (300, 7, 3)
     assert (boosted.getSubsamplingRate(), boosted.getFeatureSubsetStrategy(), boosted.getSeed()) == (0.8, "0.8", 42)
     assert (leafwise.getMaxDepth(), leafwise.getMinInstancesPerNode(), leafwise.getSubsamplingRate()) == (5, 20, 1.0)
-    assert asdict(Forest()) == {"n_trees": 200, "max_depth": 15, "min_leaf_orders": 2, "seed": 42}
+    assert asdict(Forest()) == {"n_trees": 200, "max_depth": 15, "min_split_orders": 2, "min_leaf_orders": 2, "seed": 42}
 
 
 def test_unknown_types_and_settings_are_refused():
@@ -162,7 +164,7 @@ def test_the_saved_model_is_the_best_prefix_of_a_curve_that_rose_on_the_way(spar
     (best,) = (row for row in curve if row["is_best"])
     errors, loaded = [row["val_rmse"] for row in curve], Predictor.load(spark, tmp_path).model
     assert len(curve) == best["n_trees"] + 4 and np.diff(errors[: best["n_trees"]]).max() > 0
-    assert loaded.learner.n_trees == loaded.regressor.members[0].getNumTrees == best["n_trees"]
+    assert loaded.learner.n_trees == loaded.regressor.trees.getNumTrees == best["n_trees"]
     assert val_error(loaded, history_examples(spark, small_dir), "rmse") == pytest.approx(min(errors))
 
 
@@ -213,8 +215,9 @@ def test_a_search_draws_different_settings_from_the_grid_repeatably():
     assert [learner.alpha for learner in Search().candidates(Ridge())] == [0.1, 1, 10, 100]
 
 
-def test_only_the_best_setting_is_refitted(answers):
-    rows = answers["tune_boosted_trees"].result()
+@pytest.mark.parametrize("name", ["tune_boosted_trees", "tune_random_forest"])
+def test_only_the_best_setting_is_refitted(answers, name):
+    rows = answers[name].result()
     assert [row["draw"] for row in rows] == [1, 2, 3]
     best = [min(rows, key=lambda row: row["cv_mae"])]
     assert [row for row in rows if row["is_best"]] == best == [row for row in rows if row["val_mae"] is not None]
@@ -245,7 +248,7 @@ def shapley_by_definition(nodes, values):
 
 def test_shapley_values_match_their_definition(spark, answers, models, odd_dir):
     model, rows = models["boosted"], answers["tree_shapley_values"].result()
-    (boosted,) = model.regressor.members
+    boosted = model.regressor.trees
     trees = [(nodes, boosted.treeWeights[tree]) for tree, nodes in next(tree_groups(spark, boosted)).items()]
     vectors = model.features.with_raw_vector(new_orders(spark, odd_dir))
     seen = column_by(vectors.select("order_id", tree_values(model.features.scaler).alias("seen")), "order_id", "seen")
