@@ -11,7 +11,7 @@ from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -107,39 +107,47 @@ def _links(events: DataFrame) -> Lookup:
     return Lookup(materialize(links.withColumn("uses", F.col("calls") + F.col("results"))), _LINK, "uses")
 
 
-def _linked(events: DataFrame) -> DataFrame:
-    """Move each result behind its call, and add the problems that only linking shows."""
-    links, is_call, is_result = _links(events), F.col("kind") == "call", F.col("kind") == "result"
-    needs = events.select("event", "conv_id", "turn", F.explode("needs").alias("call_id"))
-    has_conversation = F.col("conv_id").isNotNull()
-    met = (
-        links.attach(needs.where(has_conversation), salt_by=["event"], how="inner")
-        .where(F.col("first_call.turn") < F.col("turn"))
-        .groupBy("event")
-        .agg(F.count("*").alias("needs_met"))
-    )
-    can_link = has_conversation & F.col("call_id").isNotNull()
-    joined = (
-        links.attach(events.where(can_link), salt_by=["event"])
-        .unionByName(events.where(~can_link), allowMissingColumns=True)
-        .join(met, "event", "left")
-        .fillna(0, ["calls", "results", "needs_met"])
-    )
+def _findings(events: DataFrame) -> DataFrame:
+    """By event, the place of the call that a result answers, and the problems that only linking shows.
+
+    An event mentions its own identifier and those that it needs. Only these are looked up, without any text.
+    """
+    identifiers = F.array_prepend(F.coalesce("needs", F.array()), F.col("call_id"))
+    mentions = events.select("event", "conv_id", "turn", "kind", F.posexplode(identifiers).alias("nth", "call_id"))
+    can_link = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    is_need, is_result = F.col("nth") > 0, F.col("kind") == "result"
+    is_call = ~is_need & ~is_result
     found = {
         "duplicate_call": is_call & (F.col("calls") > 1),
         "missing_result": is_call & (F.col("results") == 0),
-        "unknown_dependency": is_call & (F.col("needs_met") < F.size("needs")),
+        "unknown_dependency": is_need & ~F.coalesce(F.col("first_call.turn") < F.col("turn"), F.lit(False)),
         "duplicate_result": is_result & (F.col("results") > 1),
         "orphan_result": is_result & (F.col("calls") == 0),
     }
-    problems = F.array_compact(F.array(*(F.when(holds, name) for name, holds in found.items())))
+    problems = F.array_compact(F.array(*(F.when(F.bool_or(holds), name) for name, holds in found.items())))
+    place = (F.max(F.when(is_result, F.col(f"first_call.{name}"))).alias(f"call_{name}") for name in ("turn", "step"))
+    return (
+        _links(events)
+        .attach(mentions.where(can_link), salt_by=["event"])
+        .unionByName(mentions.where(~can_link), allowMissingColumns=True)
+        .fillna(0, ["calls", "results"])
+        .where(F.greatest(is_result, *found.values()))
+        .groupBy("event")
+        .agg(problems.alias("link_problems"), *place)
+    )
 
-    def moved(name: str, distance: int) -> Column:
-        return F.when(is_result & (F.col("calls") > 0), F.col(f"first_call.{name}") + distance).otherwise(F.col(name))
 
-    return joined.withColumns(
-        {"turn": moved("turn", 0), "step": moved("step", 1), "problems": F.concat("problems", problems)}
-    )
+def _linked(events: DataFrame) -> DataFrame:
+    """Move each result behind its call and add the findings. Calls and results are shuffled once, messages never."""
+    is_message, is_answer = F.col("kind") == "message", F.col("call_step").isNotNull()
+    changes = {
+        "turn": F.when(is_answer, F.col("call_turn")).otherwise(F.col("turn")),
+        "step": F.when(is_answer, F.col("call_step") + 1).otherwise(F.col("step")),
+        "problems": F.concat("problems", F.coalesce("link_problems", F.array())),
+    }
+    linkable = events.where(~is_message)
+    linked = linkable.join(_findings(linkable), "event", "left").withColumns(changes)
+    return linked.select(*events.columns).union(events.where(is_message))
 
 
 def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
