@@ -24,8 +24,10 @@ _BOUNDS = {
     "minItems": ((list,), operator.ge),
     "maxItems": ((list,), operator.le),
 }
-_CHECKED = {"type", "enum", "const", "pattern", "anyOf", "items", "properties", "required", "additionalProperties"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+# Keywords that hold one further schema, a list of them, or a mapping from names to them.
+_ONE, _LISTED, _NAMED = ("items", "additionalProperties", "not"), ("allOf", "anyOf", "oneOf"), ("properties", "$defs")
+_CHECKED = {"type", "enum", "const", "pattern", "required", "uniqueItems", "$ref", *_ONE, *_LISTED, *_NAMED}
+_ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "examples", "format", "deprecated"}
 
 
 def canonical_json(value: object) -> str:
@@ -59,19 +61,51 @@ def read_json(text: str) -> object:
     return value
 
 
-def require_supported(schema: Schema) -> None:
-    """Refuse a schema with a keyword that ``violations`` would overlook."""
+def _type_names(schema: Mapping) -> list[str]:
+    return [schema["type"]] if isinstance(schema.get("type"), str) else schema.get("type", [])
+
+
+def _referred(reference: str, root: Mapping) -> Schema:
+    targets = {"#": root, **{f"#/$defs/{name}": inner for name, inner in root.get("$defs", {}).items()}}
+    if reference not in targets:
+        raise InputError(f"{reference} is neither the schema itself nor one of its $defs")
+    return targets[reference]
+
+
+def _refuse_circles(schema: Schema, root: Mapping, followed: tuple[str, ...] = ()) -> None:
+    """A schema may refer to itself for a part of a value, but not for the same value again."""
     if isinstance(schema, bool):
         return
-    if unknown := schema.keys() - _CHECKED - _BOUNDS.keys() - _ANNOTATIONS:
-        raise InputError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
-    single = [schema[keyword] for keyword in ("items", "additionalProperties") if keyword in schema]
-    for inner in (*single, *schema.get("anyOf", ()), *schema.get("properties", {}).values()):
-        require_supported(inner)
+    if (reference := schema.get("$ref")) in followed:
+        raise InputError(f"{reference} is defined by itself")
+    if reference is not None:
+        _refuse_circles(_referred(reference, root), root, (*followed, reference))
+    for inner in (schema.get("not", True), *(option for keyword in _LISTED for option in schema.get(keyword, ()))):
+        _refuse_circles(inner, root, followed)
 
 
-def _failed_keywords(value: object, schema: Mapping) -> Iterator[str]:
-    names = [schema["type"]] if isinstance(schema.get("type"), str) else schema.get("type")
+def require_supported(schema: Schema, root: Mapping | None = None) -> None:
+    """Refuse a schema with a keyword that ``violations`` would overlook, or on which it would fail."""
+    if isinstance(schema, bool):
+        return
+    if unknown := schema.keys() - _CHECKED - _BOUNDS.keys() - _ANNOTATIONS:
+        raise InputError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
+    if unknown := set(_type_names(schema)) - {"number", *_TYPES}:
+        raise InputError(f"unknown types: {', '.join(sorted(unknown))}")
+    _refuse_circles(schema, root or schema)
+    for inner in (
+        *(schema.get(keyword, True) for keyword in _ONE),
+        *(option for keyword in _LISTED for option in schema.get(keyword, ())),
+        *(named for keyword in _NAMED for named in schema.get(keyword, {}).values()),
+    ):
+        require_supported(inner, root or schema)
+
+
+def _failed_keywords(value: object, schema: Mapping, root: Mapping) -> Iterator[str]:
+    def fits(option: Schema) -> bool:
+        return not any(violations(value, option, root=root))
+
+    names = _type_names(schema)
     if names and not any(type(value) in ((int, float) if name == "number" else (_TYPES[name],)) for name in names):
         yield "type"
     for keyword, options in (("enum", schema.get("enum")), ("const", [schema.get("const")])):
@@ -84,22 +118,33 @@ def _failed_keywords(value: object, schema: Mapping) -> Iterator[str]:
                 yield keyword
     if "pattern" in schema and isinstance(value, str) and not re.search(schema["pattern"], value):
         yield "pattern"
-    if "anyOf" in schema and all(any(violations(value, option)) for option in schema["anyOf"]):
+    if schema.get("uniqueItems") and isinstance(value, list) and len(set(map(canonical_json, value))) < len(value):
+        yield "uniqueItems"
+    if "anyOf" in schema and not any(map(fits, schema["anyOf"])):
         yield "anyOf"
+    if "oneOf" in schema and sum(map(fits, schema["oneOf"])) != 1:
+        yield "oneOf"
+    if "not" in schema and fits(schema["not"]):
+        yield "not"
 
 
-def violations(value: object, schema: Schema, path: str = "$") -> Iterator[str]:
-    """Each place where a value breaks its schema, with the keyword that it breaks."""
+def violations(value: object, schema: Schema, path: str = "$", root: Mapping | None = None) -> Iterator[str]:
+    """Each place where a value breaks its schema, with the keyword that it breaks. References lead into ``root``."""
     if schema is False:
         yield f"{path}: not allowed"
     if isinstance(schema, bool):
         return
-    yield from (f"{path}: {keyword}" for keyword in _failed_keywords(value, schema))
+    root = root or schema
+    yield from (f"{path}: {keyword}" for keyword in _failed_keywords(value, schema, root))
+    if "$ref" in schema:
+        yield from violations(value, _referred(schema["$ref"], root), path, root)
+    for part in schema.get("allOf", ()):
+        yield from violations(value, part, path, root)
     if isinstance(value, list):
         for index, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{index}]")
+            yield from violations(item, schema.get("items", True), f"{path}[{index}]", root)
     if isinstance(value, dict):
         yield from (f"{path}.{name}: required" for name in schema.get("required", ()) if name not in value)
         others = schema.get("additionalProperties", True)
         for name in sorted(value):
-            yield from violations(value[name], schema.get("properties", {}).get(name, others), f"{path}.{name}")
+            yield from violations(value[name], schema.get("properties", {}).get(name, others), f"{path}.{name}", root)

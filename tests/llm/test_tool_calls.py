@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prepcast.errors import InputError
-from prepcast.llm.argument_schemas import canonical_json, read_json, require_supported, violations
+from prepcast.llm.argument_schemas import MAX_DEPTH, canonical_json, read_json, require_supported, violations
 from prepcast.llm.tool_calls import TOOL_CALLS, link_tool_calls, order_calls
 from prepcast.sources.tables import small_table
 
@@ -131,6 +131,12 @@ def test_equal_values_have_one_spelling():
         ({"minItems": 1}, [0], [], "$: minItems"),
         ({"pattern": "^a"}, "ab", "ba", "$: pattern"),
         ({"anyOf": [{"type": "string"}, {"minimum": 1}]}, 1, 0, "$: anyOf"),
+        ({"oneOf": [{"type": "integer"}, {"minimum": 1}]}, 0, 1, "$: oneOf"),
+        ({"allOf": [{"type": "integer"}, {"minimum": 1}]}, 1, 0, "$: minimum"),
+        ({"not": {"type": "null"}}, 0, None, "$: not"),
+        ({"uniqueItems": True}, [1, True], [{"a": 1, "b": 2}, {"b": 2, "a": 1}], "$: uniqueItems"),
+        ({"$defs": {"size": {"maximum": 9}}, "items": {"$ref": "#/$defs/size"}}, [9], [1, 10], "$[1]: maximum"),
+        ({"type": "array", "items": {"$ref": "#"}}, [[], [[]]], [[1]], "$[0][0]: type"),
         ({"items": SCHEMAS["cook"]}, [], [{"dish": "a", "servings": 0}], "$[0].servings: minimum"),
         (SCHEMAS["cook"], {"dish": ""}, {"dish": "", "salt": 1}, "$.salt: not allowed"),
     ],
@@ -139,6 +145,22 @@ def test_each_keyword_of_a_schema_is_enforced(schema, good, bad, expected):
     assert (list(violations(good, schema)), list(violations(bad, schema))) == ([], [expected])
 
 
-def test_a_keyword_that_would_not_be_enforced_is_refused():
-    with pytest.raises(InputError, match="oneOf"):
-        require_supported({"properties": {"a": {"items": {"oneOf": []}}}})
+def test_a_recursive_schema_checks_the_deepest_arguments_that_are_read():
+    schema = {"anyOf": [{"type": "integer"}, {"type": "array", "items": {"$ref": "#"}}]}
+    require_supported(schema)
+    good, bad = (read_json("[" * (MAX_DEPTH - 1) + core + "]" * (MAX_DEPTH - 1)) for core in ("1", "1.5"))
+    assert (list(violations(good, schema)), list(violations(bad, schema))) == ([], ["$: anyOf"])
+
+
+@pytest.mark.parametrize(
+    ("inner", "complaint"),
+    [
+        ({"patternProperties": {}}, "patternProperties"),
+        ({"type": "float"}, "float"),
+        ({"$ref": "#/$defs/absent"}, "absent"),
+        ({"$ref": "#/$defs/circle"}, "defined by itself"),
+    ],
+)
+def test_a_schema_that_would_not_be_enforced_is_refused(inner, complaint):
+    with pytest.raises(InputError, match=complaint):
+        require_supported({"properties": {"a": {"items": inner}}, "$defs": {"circle": {"allOf": [inner]}}})
