@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from prepcast.llm.chunks import chunk_edges, repair_joins
-from prepcast.llm.documents import TEXT_KEY, broadcast_if_small, keyed_texts
+from prepcast.llm.documents import TEXT_KEY, keyed_texts
+from prepcast.llm.findings import join_findings, sift
 from prepcast.llm.ragged import BLOCK_BYTES, Ragged, offsets_of, slices_by_size, text_blocks
 from prepcast.llm.tokens import ID_TYPE, Encoder, SharedEncoder, share_encoder
 from prepcast.operators.lookups import Lookup
@@ -78,9 +79,9 @@ def _supplies(texts: DataFrame, uses: DataFrame, encoder: SharedEncoder) -> Data
             yield pa.record_batch({"digest": entries.field("digest"), "slices": entries.field("slices"), "ids": ids})
 
     duty = F.collect_list(F.struct("start", "end", "digest", "slices")).alias("chunks")
-    duties = broadcast_if_small(materialize(uses.where("is_first").groupBy(*TEXT_KEY).agg(duty)), 64 * F.size("chunks"))
+    duties = materialize(uses.where("is_first").groupBy(*TEXT_KEY).agg(duty))
     encoded = (
-        texts.join(duties, TEXT_KEY)
+        join_findings(texts, duties, TEXT_KEY, "inner", 64 * F.size("chunks"))
         .mapInArrow(encode, "digest binary, slices long, ids binary")
         .select("digest", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "ids")
         .dropDuplicates(["digest", "slice"])
@@ -119,8 +120,8 @@ def encode_documents(
     """
     texts, encoder = keyed_texts(docs), share_encoder(docs.sparkSession, tokenizer)
     uses = _uses_of_shared_chunks(texts, mean_chunk_bytes)
-    sharing = broadcast_if_small(materialize(uses.select(*TEXT_KEY).distinct()))
-    supplied = texts.join(sharing, TEXT_KEY, "left_semi").join(_supplies(texts, uses, encoder), TEXT_KEY)
+    sharing, others = sift(texts, materialize(uses.select(*TEXT_KEY).distinct()), TEXT_KEY)
+    supplied = sharing.join(_supplies(texts, uses, encoder), TEXT_KEY, "left")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data in text_blocks(batches):
@@ -128,7 +129,7 @@ def encode_documents(
             encoded = pa.record_batch({"doc_id": block["doc_id"], "ids": ids.to_lists(), "reused_bytes": reused_bytes})
             yield encoded.append_column("decoded", encoder().decode(ids)) if decode else encoded
 
-    everything = supplied.unionByName(texts.join(sharing, TEXT_KEY, "left_anti"), allowMissingColumns=True)
+    everything = supplied.unionByName(others, allowMissingColumns=True)
     return everything.mapInArrow(encode, "doc_id long, ids array<int>, reused_bytes long" + decode * ", decoded string")
 
 

@@ -9,15 +9,11 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepcast.operators.lookups import BROADCAST_LIMIT_BYTES
-
 WORD = r"[^\x20\x09-\x0D]+"
 
 # What a finding about a text is filed under. The variant keeps different texts apart that share an id.
 TEXT_KEY = ["doc_id", "variant"]
 
-_ROW_BYTES = 48
-
 
 def select_texts(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id`` and a ``text`` that is never null, followed by ``more``."""
@@ -56,12 +52,3 @@ def lower_ascii(text: Column) -> Column:
 def in_fold(fold: int, folds: int = 5) -> Column:
     """Whether a document belongs to a fold, by the checksum of its id in decimal digits."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
-
-
-def broadcast_if_small(stored: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
-    """Measure a stored table and mark it for broadcast if it is small, which spares the texts joined to it a shuffle.
-
-    ``payload_bytes`` is the size of a row's arrays. A larger table is returned as it is, for an ordinary join.
-    """
-    size = stored.agg(F.sum(F.lit(payload_bytes).cast("long") + _ROW_BYTES)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from prepcast.llm.components import connected_components
-from prepcast.llm.documents import broadcast_if_small, restore_rows, select_texts, whole_row
+from prepcast.llm.documents import restore_rows, select_texts, whole_row
+from prepcast.llm.findings import join_findings
 from prepcast.llm.order_minhash import ROUNDING, OrderMinHash, label_occurrences
 from prepcast.llm.ragged import Ragged, text_blocks
 from prepcast.operators.lookups import Lookup
@@ -160,8 +161,8 @@ def _classes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     copies = _shared(sketches.select("doc_id", "digest"), "digest").where(is_later).select("doc_id", "first")
     entries = sketches.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
     members = _shared(entries, "key")
-    candidates = broadcast_if_small(materialize(members.select("doc_id").distinct()))
-    texts = materialize(texts.join(candidates, "doc_id", "left_semi"))
+    candidates = materialize(members.select("doc_id").distinct())
+    texts = materialize(join_findings(texts, candidates, ["doc_id"], "inner"))
 
     classes = connected_components(_links_to_first(members.where(is_later), texts, method).union(copies))
     others = members.where(is_later & (F.col("size") > 2)).withColumn("weight", F.lit(1))

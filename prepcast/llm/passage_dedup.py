@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepcast.errors import InputError
-from prepcast.llm.documents import TEXT_KEY, broadcast_if_small, keyed_texts, restore_rows, whole_row
+from prepcast.llm.documents import TEXT_KEY, keyed_texts, restore_rows, whole_row
+from prepcast.llm.findings import join_findings, sift
 from prepcast.llm.ragged import Ragged, text_blocks
 from prepcast.llm.suffixes import match_suffixes, select_anchors
 from prepcast.llm.words import hash_words, word_bounds
@@ -90,8 +91,7 @@ def _suffixes(texts: DataFrame, repeated: DataFrame, min_words: int) -> DataFram
             )
 
     schema = "doc_id long, variant long, start long, end long, position long, key long, slices int, context binary"
-    affected = texts.join(broadcast_if_small(repeated.select("doc_id")), "doc_id", "left_semi")
-    return affected.join(repeated, "doc_id").mapInArrow(extract, schema)
+    return sift(texts, repeated, ["doc_id"]).suspects.join(repeated, "doc_id").mapInArrow(extract, schema)
 
 
 def _match_bucket(bucket: pa.Table, min_words: int) -> pa.Table:
@@ -183,7 +183,7 @@ def _with_cuts(docs: DataFrame, min_words: int, slice_size: int, *more: Column)
     # Marked so that a filter on its result is not pushed down, which would run it twice.
     cut = F.arrow_udf(_cut_texts, returns).asNondeterministic()
     affected = F.when(F.col("starts").isNotNull(), F.col("text").cast("binary"))
-    joined = keyed_texts(docs, *more).join(broadcast_if_small(spans, 16 * F.size("starts")), TEXT_KEY, "left")
+    joined = join_findings(keyed_texts(docs, *more), spans, TEXT_KEY, "left", 16 * F.size("starts"))
     return joined.withColumn("cut", cut(affected, "starts", "ends"))
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepcast.functions.values import let
-from prepcast.llm.documents import TEXT_KEY, WORD, broadcast_if_small, keyed_texts, restore_rows, whole_row
+from prepcast.llm.documents import TEXT_KEY, WORD, keyed_texts, restore_rows, whole_row
+from prepcast.llm.findings import join_findings
 from prepcast.operators.lookups import Lookup
 from prepcast.sources.scratch import materialize, stored_step
 
@@ -118,7 +119,8 @@ def _removals(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _judge(docs: DataFrame, rules: QualityRules, *more: Column) -> DataFrame:
     texts = keyed_texts(docs, F.xxhash64(F.col(rules.host_column).cast("string")).alias("host"), *more)
-    removals = broadcast_if_small(_removals(texts, rules), 16 + 4 * F.size("removed_lines"))
+    removals = _removals(texts, rules)
+    marked = join_findings(texts, removals, [*TEXT_KEY, "host"], "left", 16 + 4 * F.size("removed_lines"))
 
     def without_removed(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
@@ -136,8 +138,7 @@ def _judge(docs: DataFrame, rules: QualityRules, *more: Column) -> DataFrame:
         "new_text": F.when(removed > 0, let(F.split("text", "\n"), without_removed)),
     }
     return (
-        texts.select("*", F.inline_outer(_measures(F.col("text"))))
-        .join(removals, [*TEXT_KEY, "host"], "left")
+        marked.select("*", F.inline_outer(_measures(F.col("text"))))
         .withColumns(verdict)
         .drop("variant", "host", "removed_lines", "removed_words")
     )
