@@ -14,8 +14,8 @@ from prepcast.operators.ordering import first_per_key
 from prepcast.operators.splits import split_by_time
 from prepcast.sources.folders import Folder
 from prepcast.sources.journal import Journal
-from prepcast.sources.order_exports import read_exports
-from prepcast.sources.order_files import AUDIT_SCHEMA, unpack_files
+from prepcast.sources.order_exports import read_exports, unpack_files
+from prepcast.sources.order_files import AUDIT_SCHEMA
 from prepcast.sources.schemas import PARSED_FIELDS, PARSED_SCHEMA
 from prepcast.sources.tables import read_parts
 

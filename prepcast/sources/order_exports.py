@@ -2,17 +2,21 @@
 
 from functools import reduce
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepcast.functions.values import named
 from prepcast.sources.json_objects import split_objects
-from prepcast.sources.order_files import refuse_files, zero_byte_files
+from prepcast.sources.order_files import AUDIT_COLUMNS, UnpackedFiles, refuse_files, unpack_whole_files, zero_byte_files
 from prepcast.sources.order_json import parse_order, raw_order_columns
 from prepcast.sources.schemas import ORDER_FIELDS
-from prepcast.sources.scratch import stored_step
-from prepcast.sources.tables import naming_missing
+from prepcast.sources.scratch import materialize, stored_step
+from prepcast.sources.tables import literal_path, naming_missing, small_table
+
+# A landed file of more bytes is shared by several tasks.
+WHOLE_FILE_BYTES = 32 * 2**20
 
 
 @stored_step
@@ -34,7 +38,7 @@ def _parsed_objects(fragments: DataFrame, required: tuple[str, ...]) -> DataFram
 
 
 def _verdicts(objects: DataFrame, required: tuple[str, ...]) -> DataFrame:
-    """Per file, its ``status`` and its ``missing_fields``."""
+    """Per file, its ``status``, ``n_records`` and ``missing_fields``."""
     is_rest, n_records = F.col("is_rest"), F.count("*") - 1
 
     def is_punctuated(first: str, between: str, last: str) -> Column:
@@ -53,9 +57,10 @@ def _verdicts(objects: DataFrame, required: tuple[str, ...]) -> DataFrame:
         .when(F.size(absent) > 0, "missing_fields")
         .otherwise("ok")
     )
-    judged = objects.groupBy("file_name").agg(status.alias("status"), absent.alias("absent"))
+    judged = objects.groupBy("file_name").agg(status.alias("status"), absent.alias("absent"), n_records.alias("n"))
+    counted = F.when(F.col("status").isin("ok", "missing_fields"), F.col("n")).otherwise(0)
     missing = F.when(F.col("status") == "missing_fields", F.col("absent")).otherwise(F.array())
-    return judged.select("file_name", "status", missing.alias("missing_fields"))
+    return judged.select("file_name", "status", counted.alias("n_records"), missing.alias("missing_fields"))
 
 
 def read_exports(spark: SparkSession, path: str, required: tuple[str, ...] = ORDER_FIELDS) -> DataFrame:
@@ -67,6 +72,32 @@ def read_exports(spark: SparkSession, path: str, required: tuple[str, ...] = ORD
     with naming_missing(path):
         fragments = spark.read.text(path, lineSep="}", recursiveFileLookup=True)
     objects = _parsed_objects(fragments, required)
-    blank = zero_byte_files(fragments, objects).select("file_name", F.lit("empty"), F.array())
+    blank = zero_byte_files(fragments, objects).select("file_name", F.lit("empty"), F.lit(0), F.array())
     refuse_files(_verdicts(objects, required).union(blank).where(F.col("status") != "ok").orderBy("file_name"))
     return objects.where(~F.col("is_rest")).select("file_name", "record_no", *ORDER_FIELDS)
+
+
+def _unpack_by_size(files: DataFrame, required: tuple[str, ...]) -> UnpackedFiles:
+    spark, is_large = files.sparkSession, F.col("n_bytes") > WHOLE_FILE_BYTES
+    small = unpack_whole_files(files.where(~is_large), required)
+    if not (large := files.where(is_large).select("file_id", "file_name").collect()):
+        return small
+    ids = small_table(spark, large, "file_id BIGINT, file_name STRING")
+    fragments = spark.read.text([literal_path(unquote(file.file_name)) for file in large], lineSep="}")
+    objects = _parsed_objects(fragments, required)
+    audit = materialize(_verdicts(objects, required).join(ids, "file_name").select(*AUDIT_COLUMNS))
+    # No more rows than the list of paths, which Spark's reader holds in one place anyway.
+    usable = F.broadcast(audit.where(F.col("status") == "ok"))
+    records = objects.where(~F.col("is_rest")).join(usable, "file_name").select(*small.records.columns)
+    return UnpackedFiles(small.records.union(records), small.audit.union(audit))
+
+
+def unpack_files(files: DataFrame, required: tuple[str, ...] = ORDER_FIELDS, strict: bool = False) -> UnpackedFiles:
+    """Parse and store the files. Unusable ones give no records, or an error that names them if ``strict``.
+
+    Files that have ``n_bytes``, as those of ``read_landed_files`` do, may be of any size.
+    """
+    unpacked = _unpack_by_size(files, required) if "n_bytes" in files.columns else unpack_whole_files(files, required)
+    if strict:
+        refuse_files(unpacked.rejected.orderBy("file_id", "file_name"))
+    return unpacked

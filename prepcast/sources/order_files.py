@@ -46,7 +46,7 @@ def zero_byte_files(scan: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files under a path, one per row. Ids follow the landing time and are the same on every read.
+    """The files under a path, one per row, with their ``n_bytes``. Ids follow the landing time and never change.
 
     A file is opened only if its body is asked for and its id passes the filters. A file of no bytes, such as a
     failed upload, has an empty body.
@@ -58,10 +58,11 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
 
     scan, name = spark.read.load(path, format="binaryFile", recursiveFileLookup=True), F.col("_metadata.file_path")
     file_id = _file_id(F.unix_millis("_metadata.file_modification_time"), name)
-    files = scan.select(file_id, name.alias("file_name"), F.col("content").cast("string").alias("body"))
+    body, size = F.col("content").cast("string").alias("body"), F.col("_metadata.file_size").alias("n_bytes")
+    files = scan.select(file_id, name.alias("file_name"), body, size)
     blank = [(landed_millis(uri), uri) for (uri,) in zero_byte_files(scan, files).collect()]
     listed = small_table(spark, blank, "landed BIGINT, file_name STRING")
-    return files.union(listed.select(_file_id(F.col("landed"), F.col("file_name")), "file_name", F.lit("")))
+    return files.union(listed.select(_file_id(F.col("landed"), F.col("file_name")), "file_name", F.lit(""), F.lit(0)))
 
 
 def _inspect(files: DataFrame, required: tuple[str, ...]) -> DataFrame:
@@ -119,17 +120,14 @@ def refuse_files(rejected: DataFrame) -> None:
         raise InputError(f"unusable order files, starting with: {', '.join(faults)}")
 
 
-def unpack_files(files: DataFrame, required: tuple[str, ...] = ORDER_FIELDS, strict: bool = False) -> UnpackedFiles:
-    """Parse and store the files. Unusable ones give no records, or an error that names them if ``strict``."""
+def unpack_whole_files(files: DataFrame, required: tuple[str, ...] = ORDER_FIELDS) -> UnpackedFiles:
+    """Parse each file as one value, and store the result. Unusable files give no records."""
     rows = materialize(
         _inspect(files, required)
         .select(*AUDIT_COLUMNS, F.posexplode_outer("records").alias("at", "order"))
         .select(*AUDIT_COLUMNS, (F.col("at") + 1).alias("record_no"), *raw_order_columns(F.col("order")))
     )
-    unpacked = UnpackedFiles(
+    return UnpackedFiles(
         records=rows.where(F.col("status") == "ok").select("file_id", "file_name", "record_no", *ORDER_FIELDS),
         audit=rows.where(F.col("record_no").isNull() | (F.col("record_no") == 1)).select(*AUDIT_COLUMNS),
     )
-    if strict:
-        refuse_files(unpacked.rejected.orderBy("file_id", "file_name"))
-    return unpacked

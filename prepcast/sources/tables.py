@@ -26,6 +26,11 @@ def naming_missing(path: str) -> Iterator[None]:
         raise
 
 
+def literal_path(path: str) -> str:
+    """The pattern that matches just this path, as Spark's readers take every path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -35,8 +40,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) ->
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the path of a single file, but takes a pattern that matches just that path.
-    escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    return reader.parquet(f"{escaped}/{{{name}.parquet}}")
+    return reader.parquet(f"{literal_path(str(data_dir))}/{{{name}.parquet}}")
 
 
 def spread(scan: DataFrame) -> DataFrame:

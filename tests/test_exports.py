@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from prepcast.errors import InputError
-from prepcast.jobs.ingest import load_export
+from prepcast.jobs.ingest import OrderHistory, load_export
 from prepcast.sources import json_objects, order_exports
+from prepcast.sources.folders import Folder
 from prepcast.sources.order_files import audit_files, read_landed_files
 from prepcast.sources.schemas import RAW_ITEMS
 from tests.made_up import order
@@ -61,6 +62,36 @@ def test_files_are_judged_as_if_they_were_read_whole(spark, tmp_path, monkeypatc
     assert faults(*refused) == faults(whole.where("status <> 'ok'"))
 
 
+@pytest.fixture
+def landing(tmp_path):
+    bodies = {
+        "large [1] 50% é.json": json.dumps(ORDERS),
+        "cut off.json": json.dumps(ORDERS)[:-20],
+        "partial.json": json.dumps([{"order_id": "x" * 100}] * 30),
+        "small.json": json.dumps(order("small")),
+        "failed.json": "",
+    }
+    (tmp_path / "landing").mkdir()
+    for name, body in bodies.items():
+        (tmp_path / "landing" / name).write_bytes(body.encode())
+    return str(tmp_path / "landing")
+
+
+def test_large_landed_files_are_merged_like_small_ones_but_never_read_whole(
+    spark, in_small_splits, landing, tmp_path, monkeypatch
+):
+    whole = order_exports.unpack_files(read_landed_files(spark, landing))
+    monkeypatch.setattr(order_exports, "WHOLE_FILE_BYTES", 2000)
+    in_small_splits.conf.set("spark.sql.sources.binaryFile.maxLength", 2000)
+    files = read_landed_files(in_small_splits, landing)
+    shared = order_exports.unpack_files(files)
+    assert sorted(shared.audit.collect()) == sorted(whole.audit.collect())
+    assert sorted(shared.records.collect()) == sorted(whole.records.collect())
+    history = OrderHistory(Folder.at(in_small_splits, tmp_path / "history"))
+    assert history.merge(files) == [{"n_files": 5, "n_rejected_files": 3, "n_inserted": 41, "n_ignored": 0}]
+    assert history.merge(files) == []
+
+
 def test_a_missing_export_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="nowhere.json"):
         load_export(spark, str(tmp_path / "nowhere.json"))
