@@ -57,3 +57,10 @@ def test_each_tree_draws_its_share_of_the_orders_and_each_node_of_the_features(e
 def test_a_setting_out_of_range_is_refused(examples):
     with sparse_fits(), pytest.raises(ModelError, match="out of range"):
         replace(EXACT, row_share=1.5).fit(examples)
+
+
+def test_importances_are_those_of_spark_ml_and_zero_for_a_constant_feature(examples):
+    expected = EXACT.fit(examples).importances()
+    with sparse_fits():
+        found = EXACT.fit(examples).importances()
+    assert found == pytest.approx(expected, abs=1e-5) and found[-1] == 0 and sum(found) == pytest.approx(1)
