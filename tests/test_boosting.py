@@ -64,3 +64,13 @@ def test_importances_are_those_of_spark_ml_and_zero_for_a_constant_feature(examp
     with sparse_fits():
         found = EXACT.fit(examples).importances()
     assert found == pytest.approx(expected, abs=1e-5) and found[-1] == 0 and sum(found) == pytest.approx(1)
+
+
+def test_leafwise_trees_use_all_orders_and_keep_their_limits_on_leaves(examples, monkeypatch):
+    grown = []
+    monkeypatch.setattr(trees, "as_model", lambda spark, estimator, nodes, *rest: grown.extend(nodes))
+    with sparse_fits():
+        trees.Leafwise().fit(examples)
+    sizes = [nodes["orders"][nodes["code"] < 0] for nodes in grown]
+    assert len(sizes) == 300 and {leaves.sum() for leaves in sizes} == {examples.features.scaler.n_rows}
+    assert 8 < max(map(len, sizes)) <= 32 and min(map(min, sizes)) == 20
