@@ -2,11 +2,12 @@
 
 A task that starts in the middle of a file cannot know whether it is inside a string, or how deep in objects. So each
 block first reports what it does to both, for either case. Running totals over these few rows tell every block how
-it begins, and a second pass cuts it behind each brace that closes an outermost object. Python only finds the cuts;
-the text between them is parsed by Spark.
+it begins, and a second pass cuts it behind each brace that closes an outermost object. Whole objects of a block
+may be read there and then; the text of all others is left for Spark to parse.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -14,12 +15,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from prepcast.sources.scratch import materialize, materialize_with_id
 
 BLOCK_BYTES = 2**21
 
 _CLOSE = b"}"
+_CODEC = "zstd"
+
+# Given the texts of some objects, a value for each, or null for those that it leaves unread.
+Reader = Callable[[list[bytes]], pa.Array]
 
 
 def _structure(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -43,21 +49,34 @@ def _join_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 **{name: batch[name].take(starts) for name in ("file_name", "file_size", "split")},
                 "place": (number << 32) + starts,
                 **dict(zip(("quotes", "if_outside", "if_inside"), np.array(effects, np.int64).T)),
-                "block": blocks,
+                "size": list(map(len, blocks)),
+                "block": [pa.compress(block, _CODEC, asbytes=True) for block in blocks],
             }
         )
 
 
-def _cut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_whole(read: Reader, pieces: list[bytes]) -> dict:
+    """Read all pieces but the first and last. An object that was read keeps only its braces and one line break."""
+    starts = [piece.find(b"{") for piece in pieces[1:-1]]
+    values, texts = read([piece[start:] for piece, start in zip(pieces[1:], starts)]), pieces.copy()
+    for at in np.flatnonzero(values.is_valid()).tolist():
+        piece, start = pieces[at + 1], starts[at]
+        texts[at + 1] = piece[:start] + (b"{}" if piece.find(b"\n", start) < 0 else b"{\n}")
+    unread = pa.nulls(1, values.type)
+    return {"text": pa.array(texts, pa.binary()), "value": pa.concat_arrays([unread, values, unread])[: len(pieces)]}
+
+
+def _cut_blocks(read: Reader, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut each block into pieces that end with an outermost object, and the piece that is left after them."""
     for batch in batches:
         for row in batch.to_pylist():
-            block = row["block"][: row["bytes_left"]]
+            block = pa.decompress(row["block"], row["size"], _CODEC, asbytes=True)[: row["bytes_left"]]
             braces, steps, odd, _ = _structure(block)
             braces, steps = (found[odd == row["in_string"]] for found in (braces, steps))
             ends = braces[(steps < 0) & (row["depth"] + np.cumsum(steps) == 0)] + 1
             pieces = [block[start:end] for start, end in pairwise([0, *ends, len(block)])]
-            yield pa.record_batch({"id": [row["id"]] * len(pieces), "piece": np.arange(len(pieces)), "text": pieces})
+            places = {"id": np.full(len(pieces), row["id"]), "piece": np.arange(len(pieces))}
+            yield pa.record_batch(places | _read_whole(read, pieces))
 
 
 def _before(amount: Column | str) -> Column:
@@ -66,11 +85,12 @@ def _before(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
-def split_objects(fragments: DataFrame) -> DataFrame:
+def split_objects(fragments: DataFrame, read: Reader, value_type: pa.DataType) -> DataFrame:
     """Given files read as text with ``}`` for a line end, each one's ``text`` up to the end of object ``record_no``.
 
     A text begins where the one before it ended. The last of a file, with ``is_rest``, is what follows all objects.
-    A file whose quotes or braces do not pair up has only such a row, with a null text.
+    A file whose quotes or braces do not pair up has only such a row, with a null text. An object that has a
+    ``value`` from ``read`` is empty in the text.
     """
     source = F.col("_metadata")
     listed = fragments.select(
@@ -80,9 +100,7 @@ def split_objects(fragments: DataFrame) -> DataFrame:
         F.col("value").cast("binary"),
     )
     schema = "file_name string, file_size long, split long, place long, quotes long, if_outside long, if_inside long"
-    blocks = materialize_with_id(
-        listed.mapInArrow(_join_blocks, f"{schema}, block binary").withColumn("size", F.length("block"))
-    )
+    blocks = materialize_with_id(listed.mapInArrow(_join_blocks, f"{schema}, size long, block binary"))
 
     whole_file, step = Window.partitionBy("file_name"), F.col("step")
     # The reader does not tell whether a file ended with a brace, so its last block may have one byte too many.
@@ -97,7 +115,8 @@ def split_objects(fragments: DataFrame) -> DataFrame:
         .withColumn("is_sound", is_complete & pairs_up)
     )
     sound = blocks.select("id", "block").join(states.where("is_sound"), "id")
-    pieces = materialize(sound.mapInArrow(_cut_blocks, "id long, piece long, text binary"))
+    of_pieces = f"id long, piece long, text binary, value {from_arrow_type(value_type).simpleString()}"
+    pieces = materialize(sound.mapInArrow(partial(_cut_blocks, read), of_pieces))
 
     counted = states.join(pieces.groupBy("id").agg(F.max("piece").alias("ends")), "id").withColumns(
         {"earlier": _before("ends"), "total": F.sum("ends").over(whole_file)}
@@ -109,9 +128,6 @@ def split_objects(fragments: DataFrame) -> DataFrame:
     keys, is_whole = ["file_name", "record_no", "is_rest"], (F.col("piece") > 0) & (F.col("piece") < F.col("ends"))
     in_order = F.sort_array(F.collect_list(F.struct("split", "place", F.col("text").cast("string").alias("text"))))
     unsound = states.where(~F.col("is_sound")).select("file_name", F.lit(1), F.lit(True), F.lit(None)).distinct()
-    return (
-        numbered.where(is_whole)
-        .select(*keys, F.col("text").cast("string"))
-        .union(numbered.where(~is_whole).groupBy(*keys).agg(F.concat_ws("", in_order["text"])))
-        .union(unsound)
-    )
+    joined = numbered.where(~is_whole).groupBy(*keys).agg(F.concat_ws("", in_order["text"]))
+    whole = numbered.where(is_whole).select(*keys, F.col("text").cast("string"), "value")
+    return whole.union(joined.union(unsound).withColumn("value", F.lit(None)))

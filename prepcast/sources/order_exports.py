@@ -1,6 +1,6 @@
 """JSON exports of any size, read by the same whole-file rules as ``order_files`` but never held as one value."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 from urllib.parse import unquote
 
@@ -11,6 +11,7 @@ from prepcast.functions.values import named
 from prepcast.sources.json_objects import split_objects
 from prepcast.sources.order_files import AUDIT_COLUMNS, UnpackedFiles, refuse_files, unpack_whole_files, zero_byte_files
 from prepcast.sources.order_json import parse_order, raw_order_columns
+from prepcast.sources.plain_objects import PLAIN_ORDER, read_plain_orders
 from prepcast.sources.schemas import ORDER_FIELDS
 from prepcast.sources.scratch import materialize, stored_step
 from prepcast.sources.tables import literal_path, naming_missing, small_table
@@ -22,19 +23,21 @@ WHOLE_FILE_BYTES = 32 * 2**20
 @stored_step
 def _parsed_objects(fragments: DataFrame, required: tuple[str, ...]) -> DataFrame:
     """Each object's raw order fields, and what the layout of its file is judged by."""
-    text, order = F.col("text"), F.col("order")
+    text, order, plain = F.col("text"), F.col("order"), F.col("value")
     lead = F.when(F.col("is_rest"), text).otherwise(F.substring_index(text, "{", 1))
-    parts = split_objects(fragments).withColumn("lead", lead).withColumn("text", F.substr(text, F.length("lead") + 1))
+    objects = split_objects(fragments, partial(read_plain_orders, required), PLAIN_ORDER)
+    parts = objects.withColumn("lead", lead).withColumn("text", F.substr(text, F.length("lead") + 1))
     # A null is either written or absent. Only an object that has one is read again to tell which.
-    is_complete = reduce(and_, (order[name].isNotNull() for name in required))
+    is_complete = plain.isNotNull() | reduce(and_, (order[name].isNotNull() for name in required))
     facts = {
         "punctuation": F.translate("lead", " \t\r\n", ""),
         "has_own_line": (F.col("lead").contains("\n") | (F.col("record_no") == 1)) & ~text.contains("\n"),
-        "is_object": order.isNotNull(),
+        "is_object": plain.isNotNull() | order.isNotNull(),
         "names": F.when(is_complete, F.lit(list(required))).otherwise(F.json_object_keys(text)),
     }
-    parsed = parts.withColumn("order", parse_order(text))
-    return parsed.select("file_name", "record_no", "is_rest", *named(facts), *raw_order_columns(order))
+    parsed = parts.withColumn("order", F.when(plain.isNull(), parse_order(text)))
+    fields = {name: F.coalesce(plain[name], field) for name, field in zip(ORDER_FIELDS, raw_order_columns(order))}
+    return parsed.select("file_name", "record_no", "is_rest", *named(facts | fields))
 
 
 def _verdicts(objects: DataFrame, required: tuple[str, ...]) -> DataFrame:
