@@ -11,7 +11,7 @@ from prepcast.concurrency import run_concurrently
 from prepcast.operators.cleaning import has_keys, has_usable_label, parse_orders, valid_orders
 from prepcast.operators.lookups import unknown_to
 from prepcast.operators.ordering import first_per_key
-from prepcast.operators.splits import split_by_time
+from prepcast.operators.splits import Timeline
 from prepcast.sources.folders import Folder
 from prepcast.sources.journal import Journal
 from prepcast.sources.order_exports import read_exports, unpack_files
@@ -61,7 +61,7 @@ class OrderHistory:
 
     def split(self) -> DataFrame:
         """The clean orders among them, split afresh by time."""
-        return split_by_time(self.orders().where(has_usable_label()))
+        return Timeline(self.orders().where(has_usable_label()), is_stored=True).split()
 
     def files(self) -> DataFrame:
         """The files that are done, with the ``status`` that tells why one was set aside."""

@@ -16,6 +16,7 @@ from prepcast.models.registry import Registry
 from prepcast.operators.accuracy import mean_metrics
 from prepcast.operators.splits import only
 from prepcast.sources.schemas import LABEL
+from prepcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +42,7 @@ def retrain(history: OrderHistory, files: DataFrame, registry: Registry) -> list
     def fit_candidate() -> tuple[PrepTimeModel, dict]:
         examples = Examples.of(orders, FeatureSet(current.features.extractors))
         model = PrepTimeModel.fit(examples, current.learner)
-        return model, metrics_by_split(model.outcomes(examples.rows))
+        return model, metrics_by_split(materialize(model.outcomes(examples.rows)))
 
     current_val, (candidate, metrics) = run_concurrently(registry.folder.spark, try_current, fit_candidate)
     candidate_val = metrics.get("val", current_val)
