@@ -1,10 +1,15 @@
 """A vector for every item, such that items ordered in similar company lie close together.
 
 Items start at random. In each step a basket takes the mean of its items, and an item the mean of its
-baskets (the propagation of Rychalska et al., 2021). Both are joins and sums, so neither item pairs nor
-a table of all vectors are ever held in one place, however many items there are.
+baskets (the propagation of Rychalska et al., 2021). Baskets are cut into blocks of bounded size. A block is
+sent the vector of each of its items once and returns one sum for each, so the vectors of baskets are never
+shuffled, and neither item pairs nor a table of all vectors are ever held in one place.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +26,47 @@ DIMENSIONS = 32
 # With fewer steps the random start still shows; with more, the items of one menu become indistinguishable.
 STEPS = 5
 
+# The items, over all its baskets, that a block has on average at most.
+BLOCK_MEMBERS = 1_000_000
+
+
+def _lay_out(block: pa.Table) -> pa.Table:
+    """Per item of a block, the numbers of its ``baskets`` there and how often each was ``ordered``."""
+    baskets = block["basket"].combine_chunks()
+    items = baskets.flatten().dictionary_encode()
+    numbers = baskets.value_parent_indices().to_numpy()[np.argsort(items.indices.to_numpy(), kind="stable")]
+    offsets = np.append(0, np.cumsum(np.bincount(items.indices))).astype(np.int32)
+    columns = {
+        "block": pa.repeat(block["block"][0], len(items.dictionary)),
+        "item": items.dictionary,
+        "baskets": pa.ListArray.from_arrays(offsets, numbers.astype(np.int32)),
+        "ordered": pa.ListArray.from_arrays(offsets, block["n"].to_numpy()[numbers]),
+    }
+    return pa.table(columns)
+
+
+def _in_blocks(baskets: DataFrame) -> tuple[DataFrame, int]:
+    """The laid out blocks and their number. Baskets that sort next to each other share items, so a block has few."""
+    n_members = baskets.agg(F.sum(F.size("basket"))).first()[0] or 0
+    n_blocks = max(baskets.sparkSession.sparkContext.defaultParallelism, math.ceil(n_members / BLOCK_MEMBERS))
+    ranged = baskets.where(F.size("basket") > 0).select("basket", "n").repartitionByRange(n_blocks, "basket")
+    by_block = ranged.withColumn("block", F.spark_partition_id()).groupBy("block")
+    schema = "block int, item string, baskets array<int>, ordered array<long>"
+    return materialize(by_block.applyInArrow(_lay_out, schema)), n_blocks
+
+
+def _propagate(block: pa.Table) -> pa.Table:
+    """For each item of a block, the sum of its baskets' means over all their orders."""
+    baskets, ordered, vectors = (block[name].combine_chunks() for name in ("baskets", "ordered", "vector"))
+    item_of, basket_of = baskets.value_parent_indices().to_numpy(), baskets.flatten().to_numpy().astype(np.intp)
+    # Drinks and cutlery go with everything, so the more common an item is, the less it says.
+    weights = (1 / np.sqrt(block["n_orders"].to_numpy()))[item_of]
+    shares = ordered.flatten().to_numpy() / np.bincount(basket_of, weights)[basket_of]
+    axes = vectors.flatten().to_numpy().reshape(len(block), -1).T.copy()
+    sums = [np.bincount(item_of, shares * np.bincount(basket_of, weights * axis[item_of])[basket_of]) for axis in axes]
+    summed = pa.FixedSizeListArray.from_arrays(np.column_stack(sums).ravel(), len(axes)).cast(vectors.type)
+    return block.select(["item", "n_orders"]).append_column("vector", summed)
+
 
 def _unit_vectors(items: DataFrame) -> DataFrame:
     length = F.sqrt(array_total(F.transform("vector", lambda value: value * value)))
@@ -33,22 +79,20 @@ def learn_item_vectors(
 ) -> DataFrame:
     """Every item, however rare, with its ``n_orders`` and a ``vector`` of length 1."""
     baskets = distinct_baskets(orders)
-    members = baskets.select("id", "n", F.explode("basket").alias("item"))
+    blocks, n_blocks = _in_blocks(baskets)
     axes = F.sequence(F.lit(1), F.lit(dimensions))
     draws = F.transform(axes, lambda axis: F.xxhash64(F.lit(seed), "item", axis).cast("double"))
     vectors = _unit_vectors(orders_per_item(baskets).withColumn("vector", draws))
-    weighted_sum = F.array(*(F.sum(F.col("weight") * F.col("vector")[at]) for at in range(dimensions))).alias("vector")
+    total = F.array(*(F.sum(F.col("vector")[at]) for at in range(dimensions))).alias("vector")
     for _ in range(steps):
         vectors = _unit_vectors(
             Lookup(vectors, ["item"], "n_orders")
-            .attach(members, salt_by=["id"], how="inner")
-            # Drinks and cutlery go with everything, so the more common an item is, the less it says.
-            .withColumn("weight", 1 / F.sqrt("n_orders"))
-            .groupBy("id", "n")
-            .agg(weighted_sum, F.collect_list("item").alias("items"), F.sum("weight").alias("total"))
-            .select("n", "vector", (F.col("n") / F.col("total")).alias("weight"), F.explode("items").alias("item"))
-            .groupBy("item")
-            .agg(F.sum("n").alias("n_orders"), weighted_sum)
+            .attach(blocks, salt_by=["block"], how="inner")
+            .repartition(n_blocks, "block")
+            .groupBy("block")
+            .applyInArrow(_propagate, "item string, n_orders long, vector array<double>")
+            .groupBy("item", "n_orders")
+            .agg(total)
         )
     return vectors
 

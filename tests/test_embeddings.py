@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from prepcast.errors import InputError
+from prepcast.models import embeddings
 from prepcast.models.embeddings import learn_item_vectors, similar_items
+from prepcast.operators import lookups
 from prepcast.operators.splits import only
 from prepcast.plans.inputs import split_history
 from prepcast.plans.items import item_embeddings
@@ -39,3 +41,17 @@ def test_items_that_later_share_an_order_lie_closer_than_others(spark, medium_di
     together = [np.dot(vectors[a], vectors[b]) for a, b in pairs]
     by_chance = [np.dot(vectors[a], vectors[dice.choice(pairs)[1]]) for a, _ in pairs]
     assert np.greater(together, by_chance).mean() > 0.7
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_step_over_blocks_of_baskets_is_the_step_over_all(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(embeddings, "BLOCK_MEMBERS", 20)
+    monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    dice, menu = random.Random(2), list("abcdefghij")
+    baskets = [(dice.choices(menu, k=dice.randrange(5)), 600.0) for _ in range(200)]
+    orders = small_table(spark, baskets, "items ARRAY<STRING>, prep_time_seconds DOUBLE")
+    start, found = (column_by(learn_item_vectors(orders, 4, steps), "item", "vector") for steps in (0, 1))
+    holds = np.array([[item in items for item in menu] for items, _ in baskets if items])
+    weights = holds / np.sqrt(holds.sum(axis=0))
+    sums = holds.T @ (weights / weights.sum(axis=1, keepdims=True)) @ [start[item] for item in menu]
+    assert np.array([found[item] for item in menu]) == pytest.approx(sums / np.linalg.norm(sums, axis=1)[:, None])
