@@ -28,3 +28,11 @@ def test_subtracted_histograms_give_the_subtree_of_sorted_entries(limits, sorted
     monkeypatch.setattr(samples, "SORTED_ORDERS", sorted_orders)
     (sample, entries), rules = drawn(500), Splitter(QUESTIONS.sides, *limits)
     assert np.array_equal(grow_subtree(rules, sample, 1), rules.grow(sample.sums, *entries, depth=1))
+
+
+def test_an_order_is_shuffled_in_eleven_bytes_and_two_per_entry():
+    sample, _ = drawn(500)
+    row = pa.table(sample.as_row(3))
+    assert row.nbytes < 11 * 500 + 2 * len(sample.codes) + 64
+    again = Sample.from_rows(row, QUESTIONS.sides)
+    assert all(np.array_equal(vars(again)[name], array) for name, array in vars(sample).items())
