@@ -36,3 +36,26 @@ def test_an_order_is_shuffled_in_eleven_bytes_and_two_per_entry():
     assert row.nbytes < 11 * 500 + 2 * len(sample.codes) + 64
     again = Sample.from_rows(row, QUESTIONS.sides)
     assert all(np.array_equal(vars(again)[name], array) for name, array in vars(sample).items())
+
+
+@pytest.mark.parametrize("step", [2, 9])
+def test_a_node_is_counted_alike_by_code_and_a_large_one_without_copying_its_entries(step, monkeypatch):
+    (sample, (owners, codes)), expected = drawn(500), np.zeros((len(QUESTIONS.sides), 3), np.int64)
+    np.add.at(expected, codes[owners % step == 0], sample.sums.T[owners[owners % step == 0]])
+    if step == 2:
+        monkeypatch.setattr(Sample, "take", None)
+    histogram = samples.empty_histogram(QUESTIONS.sides)
+    samples.ByCode.of(sample).add_to(histogram, sample, np.arange(0, 500, step))
+    used, sums = samples.used_cells(histogram)
+    assert np.array_equal(used, np.flatnonzero(expected[:, 0])) and np.array_equal(sums.T, expected[used])
+
+
+def test_entries_that_no_split_can_use_are_not_carried_down_a_subtree(monkeypatch):
+    random, rules, carried = np.random.default_rng(1), Splitter(QUESTIONS.sides, None, 2, 1), []
+    codes = np.column_stack([np.full(200, 5), random.integers(60, 63, 200), random.integers(120, 180, 200)])
+    sums = np.stack([*np.ones((2, 200), np.int64), random.integers(60_000, 7_000_000, 200)])
+    sample, grow = Sample.of(sums, np.full(200, 3), codes.ravel()), Splitter.grow
+    expected = rules.grow(sums, *sample.sorted_entries(), 0)
+    monkeypatch.setattr(Splitter, "grow", lambda *given: carried.extend(given[3]) or grow(*given))
+    assert np.array_equal(grow_subtree(rules, sample, 0), expected)
+    assert set(codes.ravel()) - set(carried) == {5, 60}
